@@ -60,3 +60,37 @@ def pct_ratio(num, den) -> Column:
 def round_half_up(c, digits: int = 2) -> Column:
     """Round half away from zero (Spark's ``round``) to ``digits`` decimals."""
     return F.round(_col(c), digits)
+
+
+def month_index(month, first) -> Column:
+    """Whole months from ``first`` to ``month`` (both month ends)."""
+    return F.months_between(_col(month), _col(first)).cast("int")
+
+
+def dense_by_month(entries, first, length, zero, value_field: str = "value", month_field: str = "month_end") -> Column:
+    """Values of ``entries`` (array of structs with a month end and a value) laid out as a
+    dense array of ``length`` months starting at ``first``; missing months
+    hold ``zero`` and entries outside the span are ignored.
+
+    Built in one pass over the sorted entries (gaps filled with
+    ``array_repeat``), so looking a month up afterwards is a constant-time
+    index instead of a scan of a map.
+    """
+    first, length = _col(first), _col(length)
+    indexed = F.array_sort(
+        F.filter(
+            F.transform(
+                _col(entries),
+                lambda e: F.struct(month_index(e[month_field], first).alias("i"), e[value_field].alias("v")),
+            ),
+            lambda e: (e["i"] >= 0) & (e["i"] < length),
+        )
+    )
+    previous = F.slice(F.concat(F.array(F.lit(-1)), F.transform(indexed, lambda e: e["i"])), 1, F.size(indexed))
+    pieces = F.zip_with(
+        indexed,
+        previous,
+        lambda cur, prev: F.concat(F.array_repeat(zero, cur["i"] - prev - 1), F.array(cur["v"])),
+    )
+    body = F.flatten(pieces)
+    return F.concat(body, F.array_repeat(zero, length - F.size(body)))

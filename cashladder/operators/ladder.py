@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cashladder.config import MARKET_BROADCAST_ROWS
 from cashladder.functions import month_start_sequence
+from cashladder.functions.columns import dense_by_month, month_index
 from cashladder.operators.cashflows import AMOUNT
 from cashladder.operators.joins import bounded_join
 
@@ -57,30 +58,32 @@ def ladder_frame(monthly: DataFrame, keys: list[str], pad_months: int = 1) -> Da
     Columns: keys, ``ladder`` (array of month_end/total_pay_val from the first
     month to ``pad_months`` past the last, gaps 0), ``months``, ``total``,
     ``mean_pay_val``, ``first_month``, ``last_month`` (padding included).
+    The month values are laid out densely in one pass over the key's
+    (bounded) monthly entries.
     """
+    zero = F.lit(0).cast(AMOUNT)
     per_key = monthly.groupBy(*keys).agg(
         F.min("month_end").alias("first_month"),
-        F.max("month_end").alias("__last_paid"),
-        F.map_from_entries(F.collect_list(F.struct("month_end", "total_pay_val"))).alias("__by_month"),
+        F.last_day(F.add_months(F.max("month_end"), pad_months)).alias("last_month"),
+        F.collect_list(F.struct("month_end", F.col("total_pay_val").alias("value"))).alias("__entries"),
         F.sum("total_pay_val").cast(AMOUNT).alias("total"),
     )
-    calendar = month_start_sequence(F.col("first_month"), F.add_months(F.col("__last_paid"), pad_months))
-    ladder = F.transform(
-        calendar,
-        lambda m: F.struct(
-            m.alias("month_end"),
-            F.coalesce(F.element_at(F.col("__by_month"), m), F.lit(0).cast(AMOUNT)).cast(AMOUNT).alias("total_pay_val"),
-        ),
+    framed = (
+        per_key.withColumn("months", (month_index("last_month", "first_month") + 1).cast("bigint"))
+        .withColumn("__values", dense_by_month("__entries", "first_month", F.col("months").cast("int"), zero))
+        .withColumn("__calendar", month_start_sequence(F.col("first_month"), F.col("last_month")))
     )
-    framed = per_key.withColumn("ladder", ladder)
+    # arrays_zip evaluates each array once; a lambda indexing into a column
+    # would let the optimizer inline (and re-evaluate) the array per month.
+    ladder = F.arrays_zip(F.col("__calendar"), F.col("__values")).cast(f"array<{LADDER_ENTRY}>")
     return framed.select(
         *keys,
-        "ladder",
-        F.size("ladder").cast("bigint").alias("months"),
+        ladder.alias("ladder"),
+        "months",
         "total",
-        (F.col("total").cast("double") / F.size("ladder")).alias("mean_pay_val"),
+        (F.col("total").cast("double") / F.col("months")).alias("mean_pay_val"),
         "first_month",
-        F.element_at("ladder", -1)["month_end"].alias("last_month"),
+        "last_month",
     )
 
 

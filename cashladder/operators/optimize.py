@@ -2,11 +2,11 @@
 
 Both are iterative per (portfolio, auction) pair, which Spark's built-in
 operators cannot express, so they run as grouped ``applyInPandas``.  Spark
-first builds, per pair and offer, one row holding the month arrays the search
-needs (baseline values and the value of one bond of the offer, over the
-pair's projection months); a group is therefore one pair's offers, bounded by
-the auction's offer list, and the arrays are bounded by the payment
-calendar.  Different pairs run in parallel on different tasks.
+first builds, with joins, one row per pair, offer and month of the pair's
+projection holding the baseline value and the value of one bond of the
+offer; a group is therefore one pair's offers times its months, bounded by
+the auction's offer list and the payment calendar.  Different pairs run in
+parallel on different tasks.
 """
 
 from __future__ import annotations
@@ -16,41 +16,33 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashladder.config import LOOKUP_BROADCAST_ROWS, PURCHASE_MAX, PURCHASE_STEP
-from cashladder.functions import month_start_sequence
-from cashladder.operators.joins import bounded_join
-from cashladder.operators.scenarios import auction_flow_span, offer_month_values
+from cashladder.config import PURCHASE_MAX, PURCHASE_STEP
+from cashladder.operators.scenarios import pair_offer_months
 
 def _search_rows(pairs: DataFrame, offers: DataFrame, auction_flows: DataFrame, frame: DataFrame) -> DataFrame:
-    """One row per pair (with a ladder) and offer, carrying double arrays over the pair's months.
-
-    The months are those of the pair's all-zero projection except its final
-    padding month: from the earlier of the baseline's and the auction's first
-    month to the later of their last months.
-    """
-    po = bounded_join(
-        pairs.select("portfolio_id", "auction_id").distinct(),
-        offers.select("auction_id", "offer_pos", "isin"),
-        ["auction_id"], "inner", LOOKUP_BROADCAST_ROWS, spread_by=["portfolio_id"],
-    )
-    po = po.join(offer_month_values(auction_flows), ["auction_id", "isin"], "left")
-    po = po.join(auction_flow_span(auction_flows), ["auction_id"], "left")
-    f = frame.select(
-        "portfolio_id", F.col("ladder").alias("__base"), F.col("mean_pay_val").alias("target"),
-        F.col("first_month").alias("__first_b"), F.col("last_month").alias("__last_b"),
+    """Long rows per pair (with a ladder), offer and month of the pair's zero-amount
+    projection without its final padding month: baseline and one-bond values."""
+    rows = pair_offer_months(pairs, offers, auction_flows, frame, pad_months=0)
+    return rows.filter(F.col("target").isNotNull()).select(
+        "portfolio_id", "auction_id", "isin", "offer_pos", "has_flows", "target", "month_end",
+        F.col("base").cast("double").alias("base"), F.col("unit").cast("double").alias("unit"),
     )
-    po = po.join(f, ["portfolio_id"], "inner")
-    months = month_start_sequence(F.least("__first_b", "__first_a"), F.greatest("__last_b", "__last_a"))
-    base_map = F.map_from_entries("__base")
-    return po.select(
-        "portfolio_id", "auction_id", "isin", "offer_pos",
-        F.col("unit").isNotNull().alias("has_flows"),
-        "target",
-        F.transform(months, lambda m: F.coalesce(F.element_at(base_map, m), F.lit(0)).cast("double")).alias("base"),
-        F.transform(
-            months, lambda m: F.coalesce(F.element_at(F.col("unit"), m), F.lit(0)).cast("double")
-        ).alias("unit"),
+
+
+def _pivot(pdf: pd.DataFrame):
+    """Per pair: offers in order, the baseline by month and each offer's one-bond values."""
+    months, m_idx = np.unique(pdf["month_end"].to_numpy(), return_inverse=True)
+    positions, p_idx = np.unique(pdf["offer_pos"].to_numpy(), return_inverse=True)
+    units = np.zeros((len(positions), len(months)))
+    units[p_idx, m_idx] = pdf["unit"].to_numpy(dtype=float)
+    base = np.zeros(len(months))
+    base[m_idx] = pdf["base"].to_numpy(dtype=float)
+    offers = (
+        pdf.drop_duplicates("offer_pos")
+        .sort_values("offer_pos")[["portfolio_id", "auction_id", "isin", "offer_pos", "has_flows"]]
+        .reset_index(drop=True)
     )
+    return offers, base, list(units), float(pdf["target"].iloc[0])
 
 
 GREEDY_SCHEMA = "portfolio_id long, auction_id long, isin string, amount long, shortfall double"
@@ -62,12 +54,9 @@ def _shortfall(totals: np.ndarray, target: float) -> float:
 
 def greedy_amounts(pdf: pd.DataFrame, budget: int, step: int = PURCHASE_STEP, cap: int = PURCHASE_MAX) -> pd.DataFrame:
     """Greedy search for one pair: add ``step`` bonds of the offer that lowers the shortfall most."""
-    pdf = pdf.sort_values("offer_pos", kind="stable").reset_index(drop=True)
-    base = np.asarray(pdf["base"].iloc[0], dtype=float)
-    target = float(pdf["target"].iloc[0])
-    units = [np.asarray(u, dtype=float) for u in pdf["unit"]]
-    eligible = list(pdf["has_flows"])
-    amounts = [0] * len(pdf)
+    offers, base, units, target = _pivot(pdf)
+    eligible = list(offers["has_flows"])
+    amounts = [0] * len(offers)
     totals = base.copy()
     current = _shortfall(totals, target)
     spent = 0
@@ -87,9 +76,9 @@ def greedy_amounts(pdf: pd.DataFrame, budget: int, step: int = PURCHASE_STEP, ca
         spent += step
     return pd.DataFrame(
         {
-            "portfolio_id": pdf["portfolio_id"],
-            "auction_id": pdf["auction_id"],
-            "isin": pdf["isin"],
+            "portfolio_id": offers["portfolio_id"],
+            "auction_id": offers["auction_id"],
+            "isin": offers["isin"],
             "amount": pd.array(amounts, dtype="int64"),
             "shortfall": current,
         }
@@ -121,12 +110,11 @@ SMOOTHING_SCHEMA = (
 
 def smoothing_amounts(pdf: pd.DataFrame, budget: float, step: int = PURCHASE_STEP, cap: int = PURCHASE_MAX) -> pd.DataFrame:
     """Budgeted search for one pair: add ``step`` bonds of the offer that most reduces the spread."""
-    pdf = pdf.sort_values("offer_pos", kind="stable").reset_index(drop=True)
-    base = np.asarray(pdf["base"].iloc[0], dtype=float)
-    units = [np.asarray(u, dtype=float) for u in pdf["unit"]]
-    costs = [float(c) if c is not None and not pd.isna(c) else None for c in pdf["unit_cost"]]
-    eligible = [bool(h) and c is not None and c > 0 for h, c in zip(pdf["has_flows"], costs)]
-    amounts = [0] * len(pdf)
+    offers, base, units, _ = _pivot(pdf)
+    cost_by_pos = pdf.drop_duplicates("offer_pos").set_index("offer_pos")["unit_cost"]
+    costs = [None if pd.isna(cost_by_pos[p]) else float(cost_by_pos[p]) for p in offers["offer_pos"]]
+    eligible = [bool(h) and c is not None and c > 0 for h, c in zip(offers["has_flows"], costs)]
+    amounts = [0] * len(offers)
     totals = base.copy()
     before = float(np.std(totals)) if len(totals) else 0.0
     current = before
@@ -147,10 +135,10 @@ def smoothing_amounts(pdf: pd.DataFrame, budget: float, step: int = PURCHASE_STE
         current = float(np.std(totals))
     return pd.DataFrame(
         {
-            "portfolio_id": pdf["portfolio_id"],
-            "auction_id": pdf["auction_id"],
-            "isin": pdf["isin"],
-            "offer_pos": pd.array(pdf["offer_pos"], dtype="int32"),
+            "portfolio_id": offers["portfolio_id"],
+            "auction_id": offers["auction_id"],
+            "isin": offers["isin"],
+            "offer_pos": pd.array(offers["offer_pos"], dtype="int32"),
             "amount": pd.array(amounts, dtype="int64"),
             "cost": [a * (c or 0.0) for a, c in zip(amounts, costs)],
             "spread_before": before,

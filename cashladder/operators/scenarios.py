@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cashladder.config import LOOKUP_BROADCAST_ROWS, MARKET_BROADCAST_ROWS, PURCHASE_MAX, PURCHASE_STEP
 from cashladder.functions import month_start_sequence
+from cashladder.functions.columns import dense_by_month, month_index
 from cashladder.operators.cashflows import AMOUNT
 from cashladder.operators.joins import bounded_join
 
@@ -100,18 +101,25 @@ def projection_frame(scenarios: DataFrame, frame: DataFrame, flows: DataFrame) -
     )
     per_key = monthly.groupBy(*SCENARIO).agg(
         F.min("month_end").alias("__first"),
-        F.max("month_end").alias("__last"),
-        F.map_from_entries(F.collect_list(F.struct("month_end", F.struct("baseline", "purchase")))).alias("__m"),
+        F.last_day(F.add_months(F.max("month_end"), 1)).alias("__last"),
+        F.collect_list(F.struct("month_end", "baseline", "purchase")).alias("__entries"),
+    )
+    per_key = (
+        per_key.withColumn("__n", month_index("__last", "__first") + 1)
+        .withColumn("__base", dense_by_month("__entries", "__first", "__n", _zero(), value_field="baseline"))
+        .withColumn("__buy", dense_by_month("__entries", "__first", "__n", _zero(), value_field="purchase"))
+        .withColumn("__calendar", month_start_sequence(F.col("__first"), F.col("__last")))
     )
-    calendar = month_start_sequence(F.col("__first"), F.add_months(F.col("__last"), 1))
 
-    def entry(m):
-        v = F.element_at(F.col("__m"), m)
-        base = F.coalesce(v["baseline"], _zero())
-        proj = (base + F.coalesce(v["purchase"], _zero())).cast(AMOUNT)
-        return F.struct(m.alias("month_end"), base.cast(AMOUNT).alias("baseline"), proj.alias("projected"))
+    def entry(z):
+        return F.struct(
+            z["m"].alias("month_end"), z["b"].alias("baseline"), (z["b"] + z["p"]).cast(AMOUNT).alias("projected")
+        )
 
-    framed = per_key.select(*SCENARIO, F.transform(calendar, entry).alias("ladder"))
+    zipped = F.arrays_zip(F.col("__calendar"), F.col("__base"), F.col("__buy")).cast(
+        "array<struct<m:date,b:decimal(38,6),p:decimal(38,6)>>"
+    )
+    framed = per_key.select(*SCENARIO, F.transform(zipped, entry).alias("ladder"))
     means = with_base.select(*SCENARIO, "baseline_mean")
     return framed.join(means, SCENARIO, "left")
 
@@ -180,13 +188,10 @@ def scenario_grid(pairs: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def offer_month_values(auction_flows: DataFrame) -> DataFrame:
-    """Per auction and offer: map of month -> hryvnia value of one bond (unrated as 0)."""
+    """Per auction, offer and month: the hryvnia value one bond pays (unrated as 0)."""
     dated = auction_flows.filter(F.col("pay_date").isNotNull())
-    per_month = dated.groupBy("auction_id", "isin", "month_end").agg(
-        F.sum(F.coalesce((F.col("pay_val") * F.col("exchange_rate")).cast(AMOUNT), _zero())).cast(AMOUNT).alias("v")
-    )
-    return per_month.groupBy("auction_id", "isin").agg(
-        F.map_from_entries(F.collect_list(F.struct("month_end", "v"))).alias("unit")
+    return dated.groupBy("auction_id", "isin", "month_end").agg(
+        F.sum(F.coalesce((F.col("pay_val") * F.col("exchange_rate")).cast(AMOUNT), _zero())).cast(AMOUNT).alias("unit")
     )
 
 
@@ -198,6 +203,48 @@ def auction_flow_span(auction_flows: DataFrame) -> DataFrame:
     )
 
 
+def pair_offer_months(
+    pairs: DataFrame, offers: DataFrame, auction_flows: DataFrame, frame: DataFrame, pad_months: int
+) -> DataFrame:
+    """One row per (pair, offer, month) of the pair's zero-amount projection, with the
+    baseline value and the value of one bond of the offer in that month.
+
+    Months run from the earlier of the baseline's and the auction's first
+    month to ``pad_months`` past the later of their last months.  Values come
+    from hash joins on (portfolio, month) and (auction, offer, month), so no
+    per-row array searching is needed.
+    """
+    po = bounded_join(
+        pairs.select("portfolio_id", "auction_id").distinct(),
+        offers.select("auction_id", "offer_pos", "isin"),
+        ["auction_id"], "inner", LOOKUP_BROADCAST_ROWS, spread_by=["portfolio_id"],
+    )
+    spans = frame.select(
+        "portfolio_id", F.col("first_month").alias("__first_b"), F.col("last_month").alias("__last_b"),
+        F.col("mean_pay_val").alias("target"),
+    )
+    po = po.join(auction_flow_span(auction_flows), ["auction_id"], "left").join(spans, ["portfolio_id"], "left")
+    first = F.least("__first_b", "__first_a")
+    last = F.last_day(F.add_months(F.greatest("__last_b", "__last_a"), pad_months))
+    months = po.filter(first.isNotNull()).select(
+        "portfolio_id", "auction_id", "isin", "offer_pos", "target",
+        F.explode(month_start_sequence(first, last)).alias("month_end"),
+    )
+    baseline = frame.select("portfolio_id", F.inline("ladder")).withColumnRenamed("total_pay_val", "base")
+    units = offer_month_values(auction_flows)
+    has_flows = units.select("auction_id", "isin").distinct().withColumn("has_flows", F.lit(True))
+    out = (
+        months.join(baseline, ["portfolio_id", "month_end"], "left")
+        .join(units, ["auction_id", "isin", "month_end"], "left")
+        .join(has_flows, ["auction_id", "isin"], "left")
+    )
+    return out.select(
+        "portfolio_id", "auction_id", "isin", "offer_pos", "target", "month_end",
+        F.coalesce("base", _zero()).alias("base"), F.coalesce("unit", _zero()).alias("unit"),
+        F.coalesce("has_flows", F.lit(False)).alias("has_flows"),
+    )
+
+
 def grid_projection(pairs: DataFrame, offers: DataFrame, auction_flows: DataFrame, frame: DataFrame) -> DataFrame:
     """Projected ladder of every one-offer grid scenario.
 
@@ -205,36 +252,12 @@ def grid_projection(pairs: DataFrame, offers: DataFrame, auction_flows: DataFram
     zero amounts still stretch a projection, its months are the same for
     every amount of the pair: from the earlier of the baseline's and the
     auction's first month to one month past the later of their last months.
-    Values are ``baseline(m) + amount * unit(m)``, generated inside each
-    (pair, offer) row without further shuffles.
+    Each (pair, offer, month) row gives ``baseline + amount * unit`` for the
+    25 amounts.
     """
-    grid = bounded_join(
-        pairs, offers.select("auction_id", "offer_pos", "isin"), ["auction_id"], "inner",
-        LOOKUP_BROADCAST_ROWS, spread_by=["portfolio_id"],
-    )
-    grid = grid.join(offer_month_values(auction_flows), ["auction_id", "isin"], "left")
-    grid = grid.join(auction_flow_span(auction_flows), ["auction_id"], "left")
-    f = frame.select(
-        "portfolio_id", F.col("ladder").alias("__base"), F.col("first_month").alias("__first_b"),
-        F.col("last_month").alias("__last_b"),
-    )
-    grid = grid.join(f, ["portfolio_id"], "left")
-    base_map = F.map_from_entries(F.col("__base"))
-    first = F.least("__first_b", "__first_a")
-    last = F.add_months(F.greatest("__last_b", "__last_a"), 1)
-    rows = grid.select(
-        "portfolio_id", "auction_id", "isin",
-        F.coalesce(base_map, F.create_map().cast("map<date,decimal(38,6)>")).alias("__bm"),
-        F.coalesce("unit", F.create_map().cast("map<date,decimal(38,6)>")).alias("__um"),
-        F.explode(amount_grid()).alias("amount"),
-        F.when(first.isNotNull(), month_start_sequence(first, last)).alias("__months"),
-    )
-    return rows.select(
-        "portfolio_id", "auction_id", "isin", "amount", "__bm", "__um", F.explode("__months").alias("month_end")
-    ).select(
-        "portfolio_id", "auction_id", "isin", "amount", "month_end",
-        (
-            F.coalesce(F.element_at("__bm", F.col("month_end")), _zero())
-            + (F.col("amount") * F.coalesce(F.element_at("__um", F.col("month_end")), _zero())).cast(AMOUNT)
-        ).cast(AMOUNT).alias("total_pay_val"),
+    rows = pair_offer_months(pairs, offers, auction_flows, frame, pad_months=1)
+    with_amount = rows.select(
+        "portfolio_id", "auction_id", "isin", "month_end", "base", "unit", F.explode(amount_grid()).alias("amount")
     )
+    value = (F.col("base") + (F.col("amount") * F.col("unit")).cast(AMOUNT)).cast(AMOUNT)
+    return with_amount.select("portfolio_id", "auction_id", "isin", "amount", "month_end", value.alias("total_pay_val"))
