@@ -30,11 +30,13 @@ def distinct_lots(holding_lots: DataFrame, columns: tuple[str, ...] = tuple(LOT_
     """One row per ``lot_id``.
 
     Rows sharing a lot id are exact copies, so a plain ``distinct`` over the
-    lot columns is the same as keeping one row per lot id; it runs as a hash
-    aggregate with map-side combining (no sort).  ``columns`` must include
-    ``lot_id``.
+    lot columns is the same as keeping one row per lot id, and it runs as a
+    hash aggregate (no sort).  Copies are rare, so map-side combining would
+    save almost no shuffle volume: the lots are hash-partitioned on
+    ``lot_id`` first and de-duplicated after the exchange, in parallel.
+    ``columns`` must include ``lot_id``.
     """
-    return holding_lots.select(*columns).distinct()
+    return holding_lots.select(*columns).repartition("lot_id").distinct()
 
 
 def flow_value(pay_val, quantity, rate):
