@@ -73,3 +73,25 @@ def auction_offer_coverage(offers: DataFrame, current: DataFrame, market_flows:
         F.count_if(F.col("__live").isNotNull()).alias("live"),
         F.count_if(F.coalesce(F.col("__rated"), F.lit(False))).alias("rated"),
     )
+
+
+def auction_offer_history(offers: DataFrame, pages: DataFrame, current: DataFrame) -> DataFrame:
+    """Per offered ISIN: how many auctions offered it and over which dates.
+
+    Auction dates come from the first ``dd.MM.yyyy`` in each page's date
+    text (NULL when the page is missing or unreadable).  A bond offered at
+    many auctions is an issue being reopened.
+    """
+    dates = pages.select(
+        "auction_id",
+        F.try_to_date(F.regexp_extract("auction_date_text", r"(\d{2}\.\d{2}\.\d{4})", 1), "dd.MM.yyyy").alias("d"),
+    )
+    codes = current.select(F.col("cpcode").alias("isin")).distinct().withColumn("__reg", F.lit(True))
+    o = offers.select("auction_id", "isin").join(dates, "auction_id", "left")
+    o = bounded_join(o, codes, ["isin"], "left", LOOKUP_BROADCAST_ROWS)
+    return o.groupBy("isin").agg(
+        F.count_distinct("auction_id").alias("auctions"),
+        F.min("d").alias("first_offered"),
+        F.max("d").alias("last_offered"),
+        F.bool_or(F.col("__reg").isNotNull()).alias("in_register"),
+    )

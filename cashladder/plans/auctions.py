@@ -106,3 +106,12 @@ def run_auction_ingest(spark: SparkSession, data_dir: str, out_dir: str, base_ur
     page_errors = pages.filter(F.col("error").isNotNull()).select("auction_id", F.lit("page").alias("source"), "error")
     write_table(doc_errors.unionByName(no_offers).unionByName(page_errors), f"{out_dir}/errors")
     return _ingest_rows(spark.read.parquet(f"{out_dir}/offers"), spark.read.parquet(f"{out_dir}/auctions"))
+
+
+def auction_offer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offered ISIN: number of auctions offering it, first and last offer date."""
+    from cashladder.operators.register import current_register
+
+    t = InputTables(spark, data_dir)
+    a = Auctions(t)
+    return A.auction_offer_history(a.offers, a.pages, current_register(t.bond_register))

@@ -248,3 +248,23 @@ def test_upload_verdicts(spark):
     ]
     missing = {(r.upload_id, r.missing_header) for r in I.check_required_columns(decoded, cells).collect()}
     assert missing == {(3, H[3])}
+
+
+def test_offer_history_counts_auctions(spark):
+    from cashladder.operators.auctions import auction_offer_history
+
+    # Made-up offers, pages and register.
+    offers = spark.createDataFrame(
+        [(1, 1, "UA4000000001", "t"), (2, 1, "UA4000000001", "t"), (2, 2, "UA4000999999", "t")],
+        "auction_id long, offer_pos int, isin string, raw_text string",
+    )
+    pages = spark.createDataFrame(
+        [(1, "04.03.2026 ", None), (2, "<b>11.03.2026</b>", None)], "auction_id long, auction_date_text string, error string"
+    )
+    current = spark.createDataFrame([("UA4000000001",)], "cpcode string")
+    got = {r.isin: (r.auctions, str(r.first_offered), str(r.last_offered), r.in_register)
+           for r in auction_offer_history(offers, pages, current).collect()}
+    assert got == {
+        "UA4000000001": (2, "2026-03-04", "2026-03-11", True),
+        "UA4000999999": (1, "2026-03-11", "2026-03-11", False),
+    }
