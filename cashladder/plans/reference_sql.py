@@ -273,6 +273,103 @@ SELECT DISTINCT cpcode, fetched_at, reason FROM (
 )
 """
 
+PORTFOLIO_CURRENCY_EXPOSURE_SQL = "WITH " + _BOOK_CTES + r"""
+, per_ccy AS (
+  SELECT portfolio_id, currency, CAST(sum(coalesce(total_pay_val, 0)) AS DECIMAL(38,6)) AS total_pay_val,
+         count(*) FILTER (WHERE exchange_rate IS NULL) AS unrated_flows
+  FROM flows WHERE pay_date IS NOT NULL GROUP BY portfolio_id, currency
+)
+SELECT portfolio_id, currency, total_pay_val, unrated_flows,
+       CASE WHEN sum(total_pay_val) OVER (PARTITION BY portfolio_id) = 0 THEN NULL
+            ELSE CAST(total_pay_val AS DOUBLE) / CAST(sum(total_pay_val) OVER (PARTITION BY portfolio_id) AS DOUBLE)
+       END AS share
+FROM per_ccy
+"""
+
+MISSING_FX_POSITIONS_SQL = "WITH " + _BOOK_CTES + r"""
+, flow_counts AS (
+  SELECT portfolio_id, isin, tax, count(*) AS flows FROM flows WHERE pay_date IS NOT NULL
+  GROUP BY portfolio_id, isin, tax
+)
+SELECT p.portfolio_id, p.isin, p.tax, p.currency, p.quantity, p.expenditure, f.flows
+FROM positions p JOIN flow_counts f
+  ON f.portfolio_id = p.portfolio_id AND f.isin IS NOT DISTINCT FROM p.isin AND f.tax IS NOT DISTINCT FROM p.tax
+WHERE NOT p.is_redeemed AND p.exchange_rate IS NULL
+"""
+
+PORTFOLIO_WEAKEST_MONTHS_SQL = "WITH " + _BOOK_CTES + r"""
+SELECT portfolio_id, CAST(rank AS INTEGER) AS rank, month_end, total_pay_val, shortfall FROM (
+  SELECT l.portfolio_id, l.month_end, l.total_pay_val,
+         s.mean_pay_val - CAST(l.total_pay_val AS DOUBLE) AS shortfall,
+         row_number() OVER (PARTITION BY l.portfolio_id ORDER BY l.total_pay_val, l.month_end) AS rank
+  FROM ladder l JOIN stats s ON s.portfolio_id = l.portfolio_id)
+WHERE rank <= 3
+"""
+
+LABEL_REDEEMED_SQL = "WITH " + _BOOK_CTES + r"""
+SELECT portfolio_id, isin, tax, quantity, expenditure, 'Погашена' AS pay_date_text,
+       CAST(NULL AS DECIMAL(5,4)) AS tax_shown, CAST(NULL AS DECIMAL(38,6)) AS expected_return
+FROM positions WHERE is_redeemed
+"""
+
+EXPECTED_RETURN_SQL = "WITH " + _BOOK_CTES + r"""
+SELECT portfolio_id, lot_id, isin, pay_date,
+       CAST(coalesce(sum(total_pay_val) OVER (PARTITION BY portfolio_id, isin), 0) AS DECIMAL(38,6)) AS expected_return
+FROM flows
+"""
+
+SPLIT_ACTIVE_REDEEMED_SQL = "WITH " + _BOOK_CTES + r"""
+SELECT portfolio_id, lot_id, isin, pay_date, total_pay_val, pay_date IS NULL AS is_redeemed FROM flows
+"""
+
+ATTACH_FX_SQL = "WITH " + _MARKET_CTES + r"""
+SELECT r.isin, r.pay_date, r.pay_val, last_day(r.pay_date) AS month_end, d.val_code AS currency,
+       x.rate AS exchange_rate, x.rate IS NULL AS fx_missing
+FROM remaining r JOIN domestic d ON d.cpcode = r.isin LEFT JOIN rates x ON x.cc = d.val_code
+"""
+
+FUTURE_CASHFLOWS_SQL = "WITH " + _MARKET_CTES + r"""
+SELECT isin, pay_date, pay_val, last_day(pay_date) AS month_end FROM consolidated WHERE pay_date > DATE '2026-07-01'
+"""
+
+FIND_BY_ISIN_SQL = "WITH " + _MARKET_CTES + r"""
+SELECT isin, pay_date, pay_val, month_end, currency, exchange_rate, profitability FROM market
+WHERE isin = 'UA4000Z4KOW6'
+"""
+
+RECOMMEND_BONDS_SQL = "WITH " + _BOOK_CTES + r"""
+, candidates AS (
+  SELECT l.portfolio_id, p.isin, 'gap' AS reason, p.pay_date, p.pay_val, p.month_end, p.currency, p.profitability
+  FROM ladder l JOIN stats s ON s.portfolio_id = l.portfolio_id JOIN peaks p ON p.month_end = l.month_end
+  WHERE l.total_pay_val * s.months <= s.total
+  UNION ALL
+  SELECT s.portfolio_id, p.isin, 'horizon', p.pay_date, p.pay_val, p.month_end, p.currency, p.profitability
+  FROM stats s JOIN peaks p ON p.month_end > s.last_month
+)
+SELECT portfolio_id, CAST(row_number() OVER (PARTITION BY portfolio_id ORDER BY pay_date, isin) AS INTEGER) AS rec_no,
+       isin, reason, pay_date, pay_val, month_end, currency, profitability
+FROM candidates
+"""
+
+PORTFOLIO_RECONCILIATION_SQL = "WITH " + _BOOK_CTES + r"""
+, sched AS (
+  SELECT portfolio_id,
+         CAST(coalesce(sum(coalesce(total_pay_val, 0)) FILTER (WHERE pay_date IS NOT NULL), 0) AS DECIMAL(38,6)) AS schedule_total,
+         count(*) FILTER (WHERE pay_date IS NOT NULL AND exchange_rate IS NULL) AS missing_fx_flows
+  FROM flows GROUP BY portfolio_id
+),
+lad AS (SELECT portfolio_id, CAST(sum(total_pay_val) AS DECIMAL(38,6)) AS ladder_total FROM ladder GROUP BY portfolio_id),
+stmt AS (
+  SELECT portfolio_id, CAST(sum(expected_return) AS DECIMAL(38,6)) AS statement_total
+  FROM positions WHERE NOT is_redeemed GROUP BY portfolio_id
+)
+SELECT s.portfolio_id, s.schedule_total, coalesce(l.ladder_total, 0) AS ladder_total,
+       coalesce(t.statement_total, 0) AS statement_total,
+       s.schedule_total = coalesce(l.ladder_total, 0) AND coalesce(l.ladder_total, 0) = coalesce(t.statement_total, 0) AS agree,
+       s.missing_fx_flows
+FROM sched s LEFT JOIN lad l ON l.portfolio_id = s.portfolio_id LEFT JOIN stmt t ON t.portfolio_id = s.portfolio_id
+"""
+
 # Statements that check only some of the query's columns (the rest hold
 # nested payment lists, compared elsewhere).
 PARTIAL_COLUMNS = {"register_snapshot_upsert", "domestic_securities"}
@@ -304,4 +401,15 @@ REFERENCE_SQL = {
     "market_monthly_receipts": MARKET_MONTHLY_RECEIPTS_SQL,
     "payment_schedule": PAYMENT_SCHEDULE_SQL,
     "register_quarantine": REGISTER_QUARANTINE_SQL,
+    "portfolio_currency_exposure": PORTFOLIO_CURRENCY_EXPOSURE_SQL,
+    "missing_fx_positions": MISSING_FX_POSITIONS_SQL,
+    "portfolio_weakest_months": PORTFOLIO_WEAKEST_MONTHS_SQL,
+    "label_redeemed": LABEL_REDEEMED_SQL,
+    "expected_return": EXPECTED_RETURN_SQL,
+    "split_active_redeemed": SPLIT_ACTIVE_REDEEMED_SQL,
+    "attach_fx": ATTACH_FX_SQL,
+    "future_cashflows": FUTURE_CASHFLOWS_SQL,
+    "find_by_isin": FIND_BY_ISIN_SQL,
+    "recommend_bonds": RECOMMEND_BONDS_SQL,
+    "portfolio_reconciliation": PORTFOLIO_RECONCILIATION_SQL,
 }
