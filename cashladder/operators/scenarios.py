@@ -6,9 +6,9 @@ included) with the purchased flows and is gap-filled again, so it ends at
 least two months after the last baseline receipt; zero amounts still stretch
 it and purchase cost is not deducted.
 
-Projections are kept as one row per scenario holding its month array
-(bounded by the payment calendar), so comparison and ranking are array
-expressions on that row and need no further shuffle.
+Projections are built relationally: each scenario's months are expanded
+from its span and joined to the baseline ladder rows and the purchased
+monthly flows by hash joins; comparison and ranking read those rows.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cashladder.config import LOOKUP_BROADCAST_ROWS, MARKET_BROADCAST_ROWS, PURCHASE_MAX, PURCHASE_STEP
 from cashladder.functions import month_start_sequence
-from cashladder.functions.columns import dense_by_month, month_index
+from cashladder.functions.columns import month_index
 from cashladder.operators.cashflows import AMOUNT
 from cashladder.operators.joins import bounded_join
 
@@ -66,74 +66,54 @@ def scenario_cashflows(scenarios: DataFrame, offers: DataFrame, auction_flows: D
     return joined.select(*SCENARIO, "isin", "pay_date", "month_end", "amount", total.alias("total_pay_val"))
 
 
-def _baseline_for(keys: DataFrame, frame: DataFrame) -> DataFrame:
-    """Attach each scenario's portfolio ladder frame.
-
-    A shuffle join on the portfolio: the frame has one row per portfolio and
-    grows with the book, so it is never broadcast; a portfolio with many
-    scenarios is split by adaptive skew-join handling.
-    """
-    f = frame.select(
-        "portfolio_id",
-        F.col("ladder").alias("__base"),
-        F.col("mean_pay_val").alias("baseline_mean"),
-    )
-    return keys.join(f, ["portfolio_id"], "left")
-
-
-def projection_frame(scenarios: DataFrame, frame: DataFrame, flows: DataFrame) -> DataFrame:
-    """One row per scenario: ``ladder`` array of (month_end, baseline, projected) and the baseline mean.
+def projection_rows(scenarios: DataFrame, frame: DataFrame, flows: DataFrame) -> DataFrame:
+    """One row per scenario and month: baseline, projected income and the baseline mean.
 
     ``frame`` is the baseline ladder frame of the portfolios; ``flows`` the
     scenario cash flows.  Months run from the first combined month to one
-    month past the last; scenarios with neither ladder nor flows give no row.
+    month past the last (``final_month``); scenarios with neither ladder nor
+    flows give no rows.  Values come from hash joins on (portfolio, month)
+    and (scenario, month).  The frame has one row per portfolio and grows
+    with the book, so it joins by shuffle (never broadcast); a portfolio
+    with many scenarios is split by adaptive skew-join handling.
     """
     keys = scenario_keys(scenarios)
-    with_base = _baseline_for(keys, frame)
-    base_rows = with_base.select(*SCENARIO, F.inline_outer("__base")).select(
-        *SCENARIO, "month_end", F.col("total_pay_val").alias("baseline"), _zero().alias("purchase")
-    ).filter(F.col("month_end").isNotNull())
-    flow_rows = flows.filter(F.col("month_end").isNotNull()).select(
-        *SCENARIO, "month_end", _zero().alias("baseline"), F.coalesce("total_pay_val", _zero()).alias("purchase")
-    )
-    monthly = base_rows.unionByName(flow_rows).groupBy(*SCENARIO, "month_end").agg(
-        F.sum("baseline").cast(AMOUNT).alias("baseline"), F.sum("purchase").cast(AMOUNT).alias("purchase")
-    )
-    per_key = monthly.groupBy(*SCENARIO).agg(
-        F.min("month_end").alias("__first"),
-        F.last_day(F.add_months(F.max("month_end"), 1)).alias("__last"),
-        F.collect_list(F.struct("month_end", "baseline", "purchase")).alias("__entries"),
+    bought = (
+        flows.filter(F.col("month_end").isNotNull())
+        .groupBy(*SCENARIO, "month_end")
+        .agg(F.sum(F.coalesce("total_pay_val", _zero())).cast(AMOUNT).alias("purchase"))
+    )
+    bought_span = bought.groupBy(*SCENARIO).agg(F.min("month_end").alias("__ff"), F.max("month_end").alias("__lf"))
+    base_span = frame.select(
+        "portfolio_id", F.col("first_month").alias("__fb"), F.col("last_month").alias("__lb"),
+        F.col("mean_pay_val").alias("baseline_mean"),
     )
-    per_key = (
-        per_key.withColumn("__n", month_index("__last", "__first") + 1)
-        .withColumn("__base", dense_by_month("__entries", "__first", "__n", _zero(), value_field="baseline"))
-        .withColumn("__buy", dense_by_month("__entries", "__first", "__n", _zero(), value_field="purchase"))
-        .withColumn("__calendar", month_start_sequence(F.col("__first"), F.col("__last")))
+    spans = keys.join(base_span, ["portfolio_id"], "left").join(bought_span, SCENARIO, "left")
+    first = F.least("__fb", "__ff")
+    last = F.last_day(F.add_months(F.greatest("__lb", "__lf"), 1))
+    months = spans.filter(first.isNotNull()).select(
+        *SCENARIO, "baseline_mean", last.alias("final_month"), F.explode(month_start_sequence(first, last)).alias("month_end")
     )
-
-    def entry(z):
-        return F.struct(
-            z["m"].alias("month_end"), z["b"].alias("baseline"), (z["b"] + z["p"]).cast(AMOUNT).alias("projected")
-        )
-
-    zipped = F.arrays_zip(F.col("__calendar"), F.col("__base"), F.col("__buy")).cast(
-        "array<struct<m:date,b:decimal(38,6),p:decimal(38,6)>>"
+    baseline = frame.select("portfolio_id", F.inline("ladder")).withColumnRenamed("total_pay_val", "__base")
+    rows = months.join(baseline, ["portfolio_id", "month_end"], "left").join(bought, SCENARIO + ["month_end"], "left")
+    base = F.coalesce("__base", _zero())
+    return rows.select(
+        *SCENARIO,
+        "month_end",
+        base.alias("baseline"),
+        (base + F.coalesce("purchase", _zero())).cast(AMOUNT).alias("projected"),
+        "baseline_mean",
+        "final_month",
     )
-    framed = per_key.select(*SCENARIO, F.transform(zipped, entry).alias("ladder"))
-    means = with_base.select(*SCENARIO, "baseline_mean")
-    return framed.join(means, SCENARIO, "left")
 
 
-def projected_ladder(pframe: DataFrame) -> DataFrame:
+def projected_ladder(rows: DataFrame) -> DataFrame:
     """Scenario income by month after the purchase."""
-    return pframe.select(*SCENARIO, F.inline("ladder")).select(
-        *SCENARIO, "month_end", F.col("projected").alias("total_pay_val")
-    )
+    return rows.select(*SCENARIO, "month_end", F.col("projected").alias("total_pay_val"))
 
 
-def ladder_comparison(pframe: DataFrame) -> DataFrame:
+def ladder_comparison(rows: DataFrame) -> DataFrame:
     """Chart data: baseline, projected, their difference and the baseline mean per month."""
-    rows = pframe.select(*SCENARIO, "baseline_mean", F.inline("ladder"))
     return rows.select(
         *SCENARIO,
         "month_end",
@@ -144,21 +124,22 @@ def ladder_comparison(pframe: DataFrame) -> DataFrame:
     )
 
 
-def scenario_ranking(pframe: DataFrame, scenarios: DataFrame) -> DataFrame:
+def scenario_ranking(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Rank each portfolio's scenarios by their weakest projected month.
 
     The final (always zero) padding month is left out.  Ties: higher mean,
-    then lower scenario id, then lower auction id.
+    then lower scenario id, then lower auction id.  The ranking window is
+    per portfolio and holds one row per scenario.
     """
-    body = F.slice("ladder", 1, F.size("ladder") - 1)
-    values = F.transform(body, lambda e: e["projected"])
-    total = F.aggregate(values, F.lit(0).cast("decimal(38,6)"), lambda a, v: (a + v).cast("decimal(38,6)"))
-    stats = pframe.select(
-        *SCENARIO,
-        F.array_min(values).alias("min_month"),
-        (total.cast("double") / F.size(values)).alias("mean_month"),
-        F.size(values).cast("bigint").alias("months"),
-    ).filter(F.col("months") > 0)
+    stats = (
+        rows.filter(F.col("month_end") < F.col("final_month"))
+        .groupBy(*SCENARIO)
+        .agg(
+            F.min("projected").alias("min_month"),
+            (F.sum("projected").cast("double") / F.count(F.lit(1))).alias("mean_month"),
+            F.count(F.lit(1)).alias("months"),
+        )
+    )
     bonds = (
         scenarios.select(*SCENARIO, "isin", "amount").distinct()
         .groupBy(*SCENARIO).agg(F.sum(F.coalesce("amount", F.lit(0))).cast("bigint").alias("bonds"))

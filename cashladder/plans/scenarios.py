@@ -44,7 +44,7 @@ class Scenarios:
 
     @cached_property
     def projection(self) -> DataFrame:
-        return S.projection_frame(self.scenarios, self.book.frame, self.flows)
+        return S.projection_rows(self.scenarios, self.book.frame, self.flows)
 
     @cached_property
     def pairs(self) -> DataFrame:

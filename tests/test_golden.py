@@ -86,7 +86,7 @@ def test_offers_flags_and_projection(spark, book):
     }
     auction_flows = A.auction_cashflows(offers, book.market.flows)
     scen_flows = S.scenario_cashflows(t.purchase_scenarios, offers, auction_flows)
-    pframe = S.projection_frame(t.purchase_scenarios, book.frame, scen_flows)
+    pframe = S.projection_rows(t.purchase_scenarios, book.frame, scen_flows)
     proj = S.projected_ladder(pframe).orderBy("month_end").collect()
     assert [float(r.total_pay_val) for r in proj] == [2400, 210000, 81600, 10800, 0, 0, 0, 0]
     assert proj[0].month_end == d("2025-02-28") and proj[-1].month_end == d("2025-09-30")

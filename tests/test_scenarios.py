@@ -25,7 +25,7 @@ def test_grid_equals_explicit_one_offer_scenarios(spark, sf0001):
     )
     scen = explicit.select("portfolio_id", "scenario_id", "auction_id", "isin", "amount")
     flows = S.scenario_cashflows(scen, s.offers, s.auction_flows)
-    projected = S.projected_ladder(S.projection_frame(scen, s.book.frame, flows))
+    projected = S.projected_ladder(S.projection_rows(scen, s.book.frame, flows))
     expected = projected.join(explicit.select("scenario_id", "isin", "amount"), "scenario_id").select(
         "portfolio_id", "auction_id", "isin", "amount", "month_end", "total_pay_val"
     )
@@ -51,10 +51,8 @@ def test_greedy_shortfall_matches_projection(spark, sf0001):
     )
     scen = picks.join(keys, ["portfolio_id", "auction_id"]).select("portfolio_id", "scenario_id", "auction_id", "isin", "amount")
     flows = S.scenario_cashflows(scen, s.offers, s.auction_flows)
-    pframe = S.projection_frame(scen, s.book.frame, flows)
-    body = pframe.select(
-        "portfolio_id", "auction_id", "baseline_mean", F.inline(F.slice("ladder", 1, F.size("ladder") - 1))
-    )
+    rows = S.projection_rows(scen, s.book.frame, flows)
+    body = rows.filter(F.col("month_end") < F.col("final_month"))
     check = body.groupBy("portfolio_id", "auction_id").agg(
         F.sum(F.greatest(F.lit(0.0), F.col("baseline_mean") - F.col("projected").cast("double"))).alias("shortfall")
     )
