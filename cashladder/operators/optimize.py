@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashladder.config import PURCHASE_MAX, PURCHASE_STEP
+from cashladder.operators.joins import spread_for_python
 from cashladder.operators.scenarios import pair_offer_months
 
 def _search_rows(pairs: DataFrame, offers: DataFrame, auction_flows: DataFrame, frame: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def greedy_gap_fill(
     flows) that lowers the shortfall most, ties to the earlier offer, until
     ``budget`` bonds are bought or no step helps.
     """
-    rows = _search_rows(pairs, offers, auction_flows, frame)
+    rows = spread_for_python(_search_rows(pairs, offers, auction_flows, frame), "portfolio_id", "auction_id")
     return rows.groupBy("portfolio_id", "auction_id").applyInPandas(
         lambda pdf: greedy_amounts(pdf, budget), GREEDY_SCHEMA
     )
@@ -161,7 +162,9 @@ def budget_ladder_smoothing(
     costs = market_flows.groupBy("isin").agg(
         F.first((F.col("nominal") * F.col("exchange_rate")).cast("double"), ignorenulls=True).alias("unit_cost")
     )
-    rows = _search_rows(pairs, offers, auction_flows, frame).join(costs, "isin", "left")
+    rows = spread_for_python(
+        _search_rows(pairs, offers, auction_flows, frame).join(costs, "isin", "left"), "portfolio_id", "auction_id"
+    )
     return rows.groupBy("portfolio_id", "auction_id").applyInPandas(
         lambda pdf: smoothing_amounts(pdf, budget_uah), SMOOTHING_SCHEMA
     )

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashladder.config import DEFAULT_BASE_URL
+from cashladder.operators.joins import spread_for_python
 from cashladder.operators.register import latest_rows
 
 _FIRST_TABLE = r"(?is)<table\b.*?</table>"
@@ -130,4 +131,5 @@ def extract_notice_paragraphs(notices: DataFrame) -> DataFrame:
     one row with NULL paragraph and the error code.  Work is spread by
     document: each task opens only the documents of its partition.
     """
-    return notices.select("auction_id", "content").mapInPandas(_paragraph_rows, PARAGRAPH_SCHEMA)
+    docs = spread_for_python(notices.select("auction_id", "content"), "auction_id")
+    return docs.mapInPandas(_paragraph_rows, PARAGRAPH_SCHEMA)
