@@ -370,6 +370,40 @@ SELECT s.portfolio_id, s.schedule_total, coalesce(l.ladder_total, 0) AS ladder_t
 FROM sched s LEFT JOIN lad l ON l.portfolio_id = s.portfolio_id LEFT JOIN stmt t ON t.portfolio_id = s.portfolio_id
 """
 
+PORTFOLIO_STATEMENT_SQL = "WITH " + _BOOK_CTES + r"""
+, active AS (
+  SELECT p.*, CAST(p.expected_return - p.expenditure AS DECIMAL(38,6)) AS pbt,
+         CAST((p.expected_return - p.expenditure) * (1 - p.tax) AS DECIMAL(38,6)) AS pat
+  FROM positions p WHERE NOT p.is_redeemed
+),
+lines AS (
+  SELECT portfolio_id, 0 AS section, final_pay_date AS k1, isin AS k2, tax AS k3, 'position' AS row_kind, isin,
+         quantity, CAST(expenditure AS DECIMAL(38,2)) AS expenditure, tax,
+         strftime(final_pay_date, '%d-%m-%Y') AS pay_date_text, currency, expected_return,
+         pbt AS profit_before_tax, pat AS profit_after_tax,
+         CASE WHEN quantity = 0 THEN NULL ELSE CAST(pat AS DOUBLE) / quantity END AS profit_per_bond,
+         CASE WHEN expenditure = 0 THEN NULL ELSE CAST(pat AS DOUBLE) / CAST(expenditure AS DOUBLE) * 100 END AS profitability
+  FROM active
+  UNION ALL
+  SELECT portfolio_id, 1, NULL, NULL, NULL, 'total', 'Разом', sum(quantity), CAST(sum(expenditure) AS DECIMAL(38,2)),
+         NULL, NULL, NULL, CAST(sum(expected_return) AS DECIMAL(38,6)), CAST(sum(pbt) AS DECIMAL(38,6)),
+         CAST(sum(pat) AS DECIMAL(38,6)), NULL,
+         CASE WHEN sum(expenditure) = 0 THEN NULL
+              ELSE CAST(sum(pat) AS DOUBLE) / CAST(sum(expenditure) AS DOUBLE) * 100 END
+  FROM active GROUP BY portfolio_id
+  UNION ALL
+  SELECT portfolio_id, 2, NULL, isin, tax, 'redeemed', isin, quantity, CAST(expenditure AS DECIMAL(38,2)), NULL,
+         'Погашена', NULL, NULL, NULL, NULL, NULL, NULL
+  FROM positions WHERE is_redeemed
+)
+SELECT portfolio_id,
+       CAST(row_number() OVER (PARTITION BY portfolio_id ORDER BY section, k1 NULLS LAST, k2 NULLS LAST, k3 NULLS LAST)
+            AS INTEGER) AS line_no,
+       row_kind, isin, quantity, expenditure, tax, pay_date_text, currency, expected_return, profit_before_tax,
+       profit_after_tax, profit_per_bond, profitability
+FROM lines
+"""
+
 # Statements that check only some of the query's columns (the rest hold
 # nested payment lists, compared elsewhere).
 PARTIAL_COLUMNS = {"register_snapshot_upsert", "domestic_securities"}
@@ -412,4 +446,5 @@ REFERENCE_SQL = {
     "find_by_isin": FIND_BY_ISIN_SQL,
     "recommend_bonds": RECOMMEND_BONDS_SQL,
     "portfolio_reconciliation": PORTFOLIO_RECONCILIATION_SQL,
+    "portfolio_statement": PORTFOLIO_STATEMENT_SQL,
 }
