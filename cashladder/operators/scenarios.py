@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from cashladder.config import LOOKUP_BROADCAST_ROWS, MARKET_BROADCAST_ROWS, PURCHASE_MAX, PURCHASE_STEP
 from cashladder.functions import month_start_sequence
-from cashladder.functions.columns import month_index
 from cashladder.operators.cashflows import AMOUNT
 from cashladder.operators.joins import bounded_join
 

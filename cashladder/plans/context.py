@@ -10,7 +10,6 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cashladder.config import DEFAULT_AS_OF
 from cashladder.operators import cashflows, fx, holdings, ladder, register
@@ -108,7 +107,3 @@ def as_date(value) -> dt.date:
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value))
-
-
-def const_col(value, type_name: str):
-    return F.lit(value).cast(type_name)

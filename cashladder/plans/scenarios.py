@@ -9,7 +9,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cashladder.config import DEFAULT_AS_OF
 from cashladder.operators import auctions as A

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cashladder.operators import register as R
 from cashladder.session import checkpoint_root, work_dir
