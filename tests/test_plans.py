@@ -35,6 +35,7 @@ def test_core_plans_stay_in_the_jvm_and_broadcast_the_market(spark, sf0001, name
     assert not PYTHON_NODES.search(plan)
     assert "BroadcastHashJoin" in plan
     assert "SinglePartition" not in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_lot_scan_reads_only_lot_columns(spark, sf0001):
