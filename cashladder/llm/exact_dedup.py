@@ -88,6 +88,11 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(digests, pa.binary())], ["id", "sha"])
 
 
+def _groups(texts: DataFrame, keep: str) -> DataFrame:
+    distinct = texts.mapInArrow(_distinct_in_task(keep), _GROUPS).repartition(shuffle_partitions(texts), "length", "hash")
+    return distinct.sortWithinPartitions("length", "hash").mapInArrow(_merged(keep), "sha binary, keep long, group_size long")
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
     """One row per row of ``docs``: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -98,10 +103,21 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    distinct = texts.mapInArrow(_distinct_in_task(keep), _GROUPS).repartition(shuffle_partitions(docs), "length", "hash")
-    groups = distinct.sortWithinPartitions("length", "hash").mapInArrow(_merged(keep), "sha binary, keep long, group_size long")
     return (
         texts.mapInArrow(_digests, "id long, sha binary")
-        .join(groups, "sha")
+        .join(_groups(texts, keep), "sha")
         .select(F.col("id").alias(id_col), F.col("keep").alias("keep_id"), "group_size", F.col("id").eqNullSafe(F.col("keep")).alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"))
     )
+
+
+def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
+    """The rows of ``docs``, whole, one for each distinct text: that of the ``smallest`` or ``largest`` id."""
+
+    @F.arrow_udf("binary")
+    def digest(column: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(normalised(text.as_py())).digest() for text in column], pa.binary())
+
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("id"), digest(F.col(text_col)).alias("sha"))
+    stays = rows.join(_groups(texts, keep), "sha").where(F.col("id").eqNullSafe(F.col("keep")))
+    return stays.dropDuplicates(["sha"]).select("doc.*")

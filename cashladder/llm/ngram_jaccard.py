@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cashladder.llm.graph import connected_components
 from cashladder.llm.signature_tree import Groups, SignatureTree
-from cashladder.llm.tables import spread, stored
+from cashladder.llm.tables import sent, spread, stored
 from cashladder.llm.textops import chunks, mix, shingle_sets
 
 #: A missed pair at the threshold is less likely than this.
@@ -108,7 +108,7 @@ def _tree_links(ngram: int, percent: int):
 
 def _links_in_blocks(rows: DataFrame, texts: DataFrame, ngram: int, percent: int) -> DataFrame:
     """``rows``: id, label, block.  Sets of equal label are known to be connected."""
-    members = texts.join(rows, "id").select("id", "label", "block", "text")
+    members = texts.join(sent(rows, "block-members"), "id").select("id", "label", "block", "text")
     return spread(members, "block").sortWithinPartitions("block").mapInArrow(_tree_links(ngram, percent), "a long, b long")
 
 

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from cashladder.session import work_dir
 
 
+#: Rows of a join's small side that are sent to the texts; beyond, both sides are shuffled.
+SENT_ROWS = 200_000
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` below the cluster's checkpoint folder and read it back.
 
@@ -18,6 +22,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent(df: DataFrame, purpose: str, most: int = SENT_ROWS) -> DataFrame:
+    """``df``, stored; broadcast in joins if it has ``most`` rows at most (each should be small)."""
+    df = stored(df, purpose)
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -18,8 +18,8 @@ _SLICE = 1 << 19
 #: Bytes of text handled at a time by :func:`chunks`.
 CHUNK_BYTES = 4 << 20
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _WORD = np.ones(256, dtype=bool)
 _WORD[[9, 10, 11, 12, 13, 32]] = False
 
@@ -104,7 +104,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         low, high = int(starts[i]), int(ends[j - 1])
         up, down = _power_tables(max(_SLICE, high - low))
         sums = np.zeros(high - low + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[_LOWER[data[low:high]]] * up[: high - low], out=sums[1:])
+        np.cumsum(_BYTE_VALUES[LOWER[data[low:high]]] * up[: high - low], out=sums[1:])
         out[i:j] = (sums[ends[i:j] - low] - sums[starts[i:j] - low]) * down[starts[i:j] - low]
         i = j
     return mix(out)
