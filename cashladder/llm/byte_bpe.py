@@ -24,7 +24,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: Pieces up to so many bytes are merged directly.
 LEAF_BYTES = 48
 #: Pieces whose tokens a task remembers.
-CACHE = 600_000
+CACHE = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -102,7 +102,7 @@ def _encoded(ranks: dict[bytes, int], pattern: str, keep_ids: bool):
 
         import regex
 
-        bpe, split, known = ByteBpe(ranks), regex.compile(pattern), {}
+        bpe, split = ByteBpe(ranks), regex.compile(pattern)
 
         class Known(dict):
             """Each piece's ids as bytes, encoded when first met."""

@@ -34,7 +34,7 @@ OWN_CLASSES, SPELLING_CLASSES = 96, 32
 #: About the most documents that the network is trained on.
 FIT_DOCS = 3000
 #: Words gathered before they are counted, or scored, together.
-GATHER = 4_000_000
+GATHER = 2_000_000
 #: A word's key: the upper bits of its hash, and a spelling group in the lower.
 _SPELLINGS = 4096
 _END = np.uint64(_SPELLINGS - 1)

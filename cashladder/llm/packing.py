@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -20,48 +22,110 @@ from pyspark.sql import functions as F
 
 from cashladder.llm.bin_completion import pack
 from cashladder.llm.tables import stored
+from cashladder.llm.textops import chunks
 
-#: Distinct words whose ids a task remembers.
-CACHE = 600_000
+#: Distinct words, and parts of words, whose ids a task remembers.
+CACHE = 300_000
+#: Marks that may close a word (no apostrophe, which can belong to it).
+_CLOSING = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 _PIECES = "id long, piece int, start long, length long, ids_crc32 long, task int, number long"
 
+#: Byte-level BPE writes bytes that are no printable Latin-1 characters as the characters from 256 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_CHARACTERS = {byte: 256 + k for k, byte in enumerate(_UNPRINTABLE)}
+
+
+class WordIds:
+    """Ids of texts, put together from those of their words.
+
+    The tokenizer lower-cases, and never joins tokens over white space or between a letter or digit and a punctuation mark
+    behind it.  So each word is looked up, then its part before closing marks, and only new parts are encoded: all at
+    once, with a mark between them.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {b"": b""}
+        self.mark = self._encode("|")
+        if len(self.mark) != 1:
+            raise ValueError("the tokenizer must have a token for '|'")
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _learn_parts(self, new: set[bytes]) -> None:
+        """Encode new parts; those of lower-case letters only need no normalising or splitting, just merging."""
+        other = []
+        for part in new:
+            text = part.decode()
+            if text.isalpha() and (text.isascii() or text == text.lower() and is_normalized("NFC", text)):
+                tokens = self.tokenizer.model.tokenize(part.decode("latin-1").translate(_BYTE_CHARACTERS))
+                self.parts[part] = array("I", [x.id for x in tokens]).tobytes()
+            elif "|" in text:
+                self.parts[part] = self._encode(text).tobytes()
+            else:
+                other.append(part)
+        if other:
+            ids = self._encode(" | ".join([w.decode() for w in other]))
+            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)) * 4
+            raw = ids.tobytes()
+            self.parts.update(zip(other, [raw[i:j] for i, j in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist(), strict=True)], strict=True))
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        split = [text.lower().split() for text in texts]
+        every = set().union(*split)
+        new = every.difference(self.words)
+        if len(self.words) + len(new) > CACHE:
+            self.words, new = {}, every
+        pairs = []
+        for word in new:
+            stem = word.rstrip(_CLOSING)
+            if stem and (stem[-1] < 128 and stem[-1:].isalnum() or stem[-1] >= 128 and stem.decode()[-1].isalpha()):
+                pairs.append((word, stem, word[len(stem) :]))
+            else:
+                pairs.append((word, word, b""))
+        parts = {x for _, stem, tail in pairs for x in (stem, tail)}
+        if len(self.parts) + len(parts) > CACHE:
+            self.parts = {b"": b""}
+        self._learn_parts(parts.difference(self.parts))
+        known = self.parts
+        self.words.update([(word, known[stem] + known[tail]) for word, stem, tail in pairs])
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+
 
 def _pieces(tokenizer_json: str, capacity: int, end_id: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        known: dict[bytes, bytes] = {}
+        encode = WordIds(tokenizer_json)
         seen = np.zeros(capacity + 1, dtype=np.int64)
         task = TaskContext.get().partitionId()
         end = np.array([end_id], dtype="<u4").tobytes()
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
+        names = ["id", "piece", "start", "length", "ids_crc32", "task", "number"]
         for batch in batches:
-            rows, lists = [], []
-            for id_, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
-                words = (text.as_py() or "").encode().split()  # the tokenizer never joins over white space
-                new = [w for w in {*words} if w not in known]
-                if len(known) + len(new) > CACHE:
-                    known = {w: known[w] for w in {*words} if w in known}
-                for w, e in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-                    known[w] = np.array(e.ids, dtype="<u4").tobytes()
-                ids = b"".join(map(known.__getitem__, words)) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    length = len(part) // 4
-                    rows.append((id_, piece, at // 4, length, zlib.crc32(part), task, int(seen[length])))
-                    seen[length] += 1
-                    if keep_ids:
-                        lists.append(np.frombuffer(part, dtype="<i4"))
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], k) for k in kinds]
-            names = ["id", "piece", "start", "length", "ids_crc32", "task", "number"]
-            if keep_ids:
-                columns.append(pa.array(lists, pa.list_(pa.int32())))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(columns, names)
+            for part in chunks(batch, "text", 1 << 20):
+                rows, parts = [], []
+                texts = encode([(text.as_py() or "").encode() for text in part.column("text")])
+                for id_, ids in zip(part.column("id").to_pylist(), texts, strict=True):
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        own = ids[at : at + 4 * capacity]
+                        length = len(own) // 4
+                        rows.append((id_, piece, at // 4, length, zlib.crc32(own), task, int(seen[length])))
+                        seen[length] += 1
+                        if keep_ids:
+                            parts.append(own)
+                columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+                if keep_ids:
+                    offsets = np.cumsum([0, *(r[3] for r in rows)]).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), "<i4"))))
+                yield pa.RecordBatch.from_arrays(columns, names + ["ids"] * keep_ids)
 
     return run
 
