@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashladder.llm.patricia import PatriciaTrie
-from cashladder.llm.tables import shuffle_partitions
+from cashladder.llm.tables import shuffle_partitions, texts_of
 
 #: Bytes of text that a task's trie holds before it passes subtrees on.
 TRIE_BYTES = 48 << 20
@@ -102,7 +102,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = texts_of(docs, id_col, text_col)
     return (
         texts.mapInArrow(_digests, "id long, sha binary")
         .join(_groups(texts, keep), "sha")
@@ -117,7 +117,7 @@ def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def digest(column: pa.Array) -> pa.Array:
         return pa.array([hashlib.sha256(normalised(text.as_py())).digest() for text in column], pa.binary())
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = texts_of(docs, id_col, text_col)
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("id"), digest(F.col(text_col)).alias("sha"))
     stays = rows.join(_groups(texts, keep), "sha").where(F.col("id").eqNullSafe(F.col("keep")))
     return stays.dropDuplicates(["sha"]).select("doc.*")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cashladder.llm.tables import texts_of
 from cashladder.llm.textops import LOWER, chunks, text_buffers
 
 #: About the most labelled texts per language that the trees are counted over.
@@ -185,7 +186,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_
     A text that is null or has no letter gets ``und`` with score 0, as does every text if no language was learned.
     Ties go to the first language in order.  Null and repeated ids are returned as they are; other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = texts_of(docs, id_col, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

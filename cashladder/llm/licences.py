@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cashladder.llm.tables import texts_of
+
 #: Phrases whose places are counted, and the label of each.
 NOTICES = {
     "cc by": "cc-by",
@@ -145,6 +147,6 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     (evaluated identifier tags) and ``score`` (0 without evidence, towards 1 with more).  A null or empty text has no
     words and no labels.  Null and repeated ids are returned as they are; other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = texts_of(docs, id_col, text_col)
     schema = "id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, expressions array<string>, score double"
     return texts.mapInArrow(_scan(NOTICES if notices is None else notices, LICENCE_PHRASES if phrases is None else phrases), schema).withColumnRenamed("id", id_col)

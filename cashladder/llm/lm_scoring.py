@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashladder.llm.recurrent import ClassModel
-from cashladder.llm.tables import stored
+from cashladder.llm.tables import stored, texts_of
 from cashladder.llm.textops import LOWER, chunks, text_buffers, word_hashes, word_spans
 
 #: Words whose counts are sent to every task.
@@ -158,7 +158,7 @@ def score_documents(docs: DataFrame, training, id_col: str = "doc_id", text_col:
     frequencies alone) and ``score``.  A null or empty text is its end mark.  Null and repeated ids are scored like
     others; other columns are ignored.  Without training rows every token is unknown.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    texts = texts_of(docs, id_col, text_col, F.coalesce(training, F.lit(False)).alias("training"))
     learned = texts.where("training")
     counts = stored(learned.select("text").mapInArrow(_counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()

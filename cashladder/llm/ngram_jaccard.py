@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cashladder.llm.graph import connected_components
 from cashladder.llm.signature_tree import Groups, SignatureTree
-from cashladder.llm.tables import sent, spread, stored
+from cashladder.llm.tables import sent, spread, stored, texts_of
 from cashladder.llm.textops import chunks, mix, shingle_sets
 
 #: A missed pair at the threshold is less likely than this.
@@ -121,7 +121,7 @@ def ngram_jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     A row without id comes back with a null component.  Rows that repeat an id count as one document with several
     texts.  Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = texts_of(docs, id_col, text_col)
     profiles = stored(texts.mapInArrow(_profiles(ngram, percent), "id long, size long, one long, two long, keys array<long>"), "shingle-sets")
     known = profiles.where("id is not null and size > 0")
     first = known.groupBy("one", "two", "size").agg(F.min("id").alias("first"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashladder.llm.bin_completion import pack
-from cashladder.llm.tables import stored
+from cashladder.llm.tables import stored, texts_of
 from cashladder.llm.textops import chunks
 
 #: Distinct words, and parts of words, whose ids a task remembers.
@@ -172,7 +172,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
     """
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = texts_of(docs, id_col, text_col)
     pieces = stored(texts.mapInArrow(_pieces(tokenizer, capacity, end_id, keep_ids), _PIECES + ", ids array<int>" * keep_ids), "pieces")
 
     per_task = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashladder.llm.chaining import align, chains
-from cashladder.llm.tables import sent, spread, stored
+from cashladder.llm.tables import sent, spread, stored, texts_of
 from cashladder.llm.textops import chunks, shingles, text_buffers, word_hashes, word_spans
 
 #: Words of a seed, and seeds of which one is kept: 31 equal words in a row always share a seed.
@@ -116,7 +116,7 @@ def _aligned(min_words: int, percent: int):
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``version`` tells apart rows that repeat an id with another text."""
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.hash(text_col).alias("version"), F.col(text_col).alias("text"))
+    return texts_of(docs, id_col, text_col, F.hash(text_col).alias("version")).select("id", "version", "text")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50, percent: int = 80) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashladder.session import work_dir
@@ -12,6 +12,23 @@ from cashladder.session import work_dir
 SENT_ROWS = 200_000
 
 
+#: Rows of text that pass between Spark and Python at a time, unless the session sets a number of its own.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def texts_of(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
+    """Columns ``id`` and ``text`` of ``docs``, and ``more``.
+
+    Spark's default of 10,000 rows in an Arrow batch suits numbers; so many long texts can exhaust an executor.  If the
+    session still has that default, it is lowered to ``BATCH_ROWS``.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(_BATCH_SETTING) == "10000":
+        conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *more)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` below the cluster's checkpoint folder and read it back.
 

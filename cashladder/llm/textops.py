@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 #: Bytes hashed at a time; bounds the memory of the running sums.
 _SLICE = 1 << 19
 #: Bytes of text handled at a time by :func:`chunks`.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
