@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashladder.llm.tables import texts_of
+from cashladder.llm.tables import map_batches, texts_of
 
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -148,4 +148,4 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None, id_col: str = "
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     texts = texts_of(docs, id_col, text_col)
     schema = "id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids
-    return texts.mapInArrow(_encoded(ranks, pattern, keep_ids), schema).withColumnRenamed("id", id_col)
+    return texts.transform(map_batches, _encoded(ranks, pattern, keep_ids), schema).withColumnRenamed("id", id_col)

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashladder.llm.patricia import PatriciaTrie
-from cashladder.llm.tables import shuffle_partitions, texts_of
+from cashladder.llm.tables import map_batches, shuffle_partitions, texts_of
 
 #: Bytes of text that a task's trie holds before it passes subtrees on.
-TRIE_BYTES = 48 << 20
+TRIE_BYTES = 24 << 20
 #: Bytes of text in one output batch.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 _GROUPS = "length long, hash long, body binary, best long, n long"
 
@@ -89,8 +89,8 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _groups(texts: DataFrame, keep: str) -> DataFrame:
-    distinct = texts.mapInArrow(_distinct_in_task(keep), _GROUPS).repartition(shuffle_partitions(texts), "length", "hash")
-    return distinct.sortWithinPartitions("length", "hash").mapInArrow(_merged(keep), "sha binary, keep long, group_size long")
+    distinct = texts.transform(map_batches, _distinct_in_task(keep), _GROUPS).repartition(shuffle_partitions(texts), "length", "hash")
+    return distinct.sortWithinPartitions("length", "hash").transform(map_batches, _merged(keep), "sha binary, keep long, group_size long")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
@@ -104,7 +104,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         raise ValueError("keep must be 'smallest' or 'largest'")
     texts = texts_of(docs, id_col, text_col)
     return (
-        texts.mapInArrow(_digests, "id long, sha binary")
+        texts.transform(map_batches, _digests, "id long, sha binary")
         .join(_groups(texts, keep), "sha")
         .select(F.col("id").alias(id_col), F.col("keep").alias("keep_id"), "group_size", F.col("id").eqNullSafe(F.col("keep")).alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"))
     )

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashladder.llm.tables import texts_of
+from cashladder.llm.tables import map_batches, texts_of
 
 _TAG = re.compile(r"""<!--.*?-->|<!--.*|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -208,4 +208,4 @@ def _rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Each page's id, url and visible ``text``, one row per row of ``pages``; other columns are ignored."""
     rows = texts_of(pages, id_col, html_col, F.col(url_col).alias("url")).withColumnRenamed("text", "html")
-    return rows.mapInArrow(_rendered, "id long, url string, text string").withColumnRenamed("id", id_col)
+    return rows.transform(map_batches, _rendered, "id long, url string, text string").withColumnRenamed("id", id_col)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashladder.llm.tables import texts_of
+from cashladder.llm.tables import map_batches, texts_of
 from cashladder.llm.textops import LOWER, chunks, text_buffers
 
 #: About the most labelled texts per language that the trees are counted over.
@@ -143,7 +143,7 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
         return ContextTrees([], np.zeros(0, np.uint64), np.zeros((0, 0)))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, fit_texts / n))])
     chosen = texts.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    counted = chosen.mapInArrow(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    counted = chosen.transform(map_batches, _counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(sizes)
     grams, row = np.unique(counted["gram"].to_numpy().astype(np.uint64), return_inverse=True)
     counts = np.zeros((len(grams), len(languages)))
@@ -192,4 +192,4 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("id"), *_predict(trees, batch.column("text"))], ["id", "lang_pred", "score", "bits_per_byte"])
 
-    return texts.mapInArrow(run, "id long, lang_pred string, score double, bits_per_byte double").withColumnRenamed("id", id_col)
+    return texts.transform(map_batches, run, "id long, lang_pred string, score double, bits_per_byte double").withColumnRenamed("id", id_col)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashladder.llm.tables import texts_of
+from cashladder.llm.tables import map_batches, texts_of
 
 #: Phrases whose places are counted, and the label of each.
 NOTICES = {
@@ -149,4 +149,4 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     texts = texts_of(docs, id_col, text_col)
     schema = "id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, expressions array<string>, score double"
-    return texts.mapInArrow(_scan(NOTICES if notices is None else notices, LICENCE_PHRASES if phrases is None else phrases), schema).withColumnRenamed("id", id_col)
+    return texts.transform(map_batches, _scan(NOTICES if notices is None else notices, LICENCE_PHRASES if phrases is None else phrases), schema).withColumnRenamed("id", id_col)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashladder.llm.recurrent import ClassModel
-from cashladder.llm.tables import stored, texts_of
+from cashladder.llm.tables import map_batches, stored, texts_of
 from cashladder.llm.textops import LOWER, chunks, text_buffers, word_hashes, word_spans
 
 #: Words whose counts are sent to every task.
@@ -160,14 +160,14 @@ def score_documents(docs: DataFrame, training, id_col: str = "doc_id", text_col:
     """
     texts = texts_of(docs, id_col, text_col, F.coalesce(training, F.lit(False)).alias("training"))
     learned = texts.where("training")
-    counts = stored(learned.select("text").mapInArrow(_counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
+    counts = stored(learned.select("text").transform(map_batches, _counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     top = counts.orderBy(F.desc("n"), "key").limit(COMMON).toArrow()
     keys, n = top["key"].to_numpy().astype(np.int64).view(np.uint64), top["n"].to_numpy().astype(np.float64)
 
     docs_learned = counts.where(F.col("key") == int(_END)).agg(F.coalesce(F.max("n"), F.lit(1))).first()[0]  # each has one end mark
     share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < min(1.0, fit_docs / docs_learned) * 1_000_000
-    sample = learned.where(share).select("text").mapInArrow(_keys_of, "keys array<long>").toArrow()["keys"]
+    sample = learned.where(share).select("text").transform(map_batches, _keys_of, "keys array<long>").toArrow()["keys"]
     sample = [np.asarray(x.values).astype(np.int64).view(np.uint64) for x in sample]
     classes = Classes(keys, sample)
     model = ClassModel(classes.n)
@@ -188,7 +188,7 @@ def score_documents(docs: DataFrame, training, id_col: str = "doc_id", text_col:
     with np.errstate(divide="ignore"):
         within = np.where(alone, 0.0, np.log10(np.maximum(n - less, 1e-9) / np.maximum(size[of], 1)))
     order = np.argsort(keys)
-    scored = stored(texts.select("id", "text").mapInArrow(_scored(keys[order], np.log10((n + 0.1) / floor)[order], within[order], classes, model), "id long, row long, n_tokens long, common long, base double, score double, rare array<long>"), "scores")
+    scored = stored(texts.select("id", "text").transform(map_batches, _scored(keys[order], np.log10((n + 0.1) / floor)[order], within[order], classes, model), "id long, row long, n_tokens long, common long, base double, score double, rare array<long>"), "scores")
 
     spelling = docs.sparkSession.createDataFrame([(k, float(max(size[c], 1)), float(max(less * kinds[c], 0.5))) for k, c in enumerate(classes.of_spelling.tolist())], "spelling int, size double, unseen double")
     rare = scored.select("row", F.explode("rare").alias("key")).join(counts, "key", "left").withColumn("spelling", F.pmod("key", F.lit(_SPELLINGS)).cast("int")).join(F.broadcast(spelling), "spelling")

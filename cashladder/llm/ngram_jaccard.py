@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cashladder.llm.graph import connected_components
 from cashladder.llm.signature_tree import Groups, SignatureTree
-from cashladder.llm.tables import sent, spread, stored, texts_of
+from cashladder.llm.tables import map_batches, sent, spread, stored, texts_of
 from cashladder.llm.textops import chunks, mix, shingle_sets
 
 #: A missed pair at the threshold is less likely than this.
@@ -109,7 +109,7 @@ def _tree_links(ngram: int, percent: int):
 def _links_in_blocks(rows: DataFrame, texts: DataFrame, ngram: int, percent: int) -> DataFrame:
     """``rows``: id, label, block.  Sets of equal label are known to be connected."""
     members = texts.join(sent(rows, "block-members"), "id").select("id", "label", "block", "text")
-    return spread(members, "block").sortWithinPartitions("block").mapInArrow(_tree_links(ngram, percent), "a long, b long")
+    return spread(members, "block").sortWithinPartitions("block").transform(map_batches, _tree_links(ngram, percent), "a long, b long")
 
 
 def ngram_jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = 5, percent: int = 80) -> DataFrame:
@@ -122,7 +122,7 @@ def ngram_jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts.  Other columns are ignored.
     """
     texts = texts_of(docs, id_col, text_col)
-    profiles = stored(texts.mapInArrow(_profiles(ngram, percent), "id long, size long, one long, two long, keys array<long>"), "shingle-sets")
+    profiles = stored(texts.transform(map_batches, _profiles(ngram, percent), "id long, size long, one long, two long, keys array<long>"), "shingle-sets")
     known = profiles.where("id is not null and size > 0")
     first = known.groupBy("one", "two", "size").agg(F.min("id").alias("first"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashladder.llm.bin_completion import pack
-from cashladder.llm.tables import stored, texts_of
+from cashladder.llm.tables import map_batches, stored, texts_of
 from cashladder.llm.textops import chunks
 
 #: Distinct words, and parts of words, whose ids a task remembers.
@@ -173,7 +173,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
     texts = texts_of(docs, id_col, text_col)
-    pieces = stored(texts.mapInArrow(_pieces(tokenizer, capacity, end_id, keep_ids), _PIECES + ", ids array<int>" * keep_ids), "pieces")
+    pieces = stored(texts.transform(map_batches, _pieces(tokenizer, capacity, end_id, keep_ids), _PIECES + ", ids array<int>" * keep_ids), "pieces")
 
     per_task = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
@@ -183,4 +183,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
     numbered = pieces.join(per_task, ["task", "length"]).withColumn("number", F.col("number") + F.col("before"))
     columns = ["id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
     schema = ", ".join(f"{c} {numbered.schema[c].dataType.simpleString()}" for c in columns) + ", sequence_id long, offset long"
-    return numbered.select(*columns, "number").mapInArrow(_placed(_places(counts, capacity), columns), schema).withColumnRenamed("id", id_col)
+    return numbered.select(*columns, "number").transform(map_batches, _placed(_places(counts, capacity), columns), schema).withColumnRenamed("id", id_col)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashladder.llm.chaining import align, chains
-from cashladder.llm.tables import sent, spread, stored, texts_of
+from cashladder.llm.tables import map_batches, sent, spread, stored, texts_of
 from cashladder.llm.textops import chunks, shingles, text_buffers, word_hashes, word_spans
 
 #: Words of a seed, and seeds of which one is kept: 31 equal words in a row always share a seed.
@@ -129,12 +129,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     with each other.  Other columns are ignored.
     """
     texts = _texts(docs, id_col, text_col).where("id is not null and text is not null")
-    seeds = stored(texts.mapInArrow(_seeds, "id long, version int, place int, seed long"), "seeds")
+    seeds = stored(texts.transform(map_batches, _seeds, "id long, version int, place int, seed long"), "seeds")
     first = seeds.groupBy("seed").agg(F.min(F.struct("id", "version", "place")).alias("first"), F.max("id").alias("last")).where("first.id < last")
     matches = seeds.join(first, "seed").where("id > first.id").select("id", "version", "place", F.col("first.id").alias("other"), F.col("first.version").alias("other_version"), F.col("first.place").alias("other_place"))
     matches = spread(matches, "id", "version").sortWithinPartitions("id", "version", "other", "other_version", "place")
     pair = "id long, version int, other long, other_version int"
-    found = stored(matches.mapInArrow(_chained, f"chain long, {pair}, places array<int>, other_places array<int>"), "chains")
+    found = stored(matches.transform(map_batches, _chained, f"chain long, {pair}, places array<int>, other_places array<int>"), "chains")
 
     def wanted(side: int, id_: str, version: str, places: str) -> DataFrame:
         blocks = F.sequence(F.floor(F.greatest(F.element_at(places, 1) - MARGIN, F.lit(0)) / BLOCK), F.floor((F.element_at(places, -1) + SEED_WORDS + MARGIN) / BLOCK))
@@ -142,10 +142,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     wanted_blocks = wanted(0, "id", "version", "places").union(wanted(1, "other", "other_version", "other_places"))
     concerned = found.select("id", "version").union(found.select("other", "other_version")).distinct()
-    blocks = texts.join(sent(concerned, "documents-with-seeds"), ["id", "version"], "left_semi").mapInArrow(_blocks, "id long, version int, block int, words binary").dropDuplicates(["id", "version", "block"])
+    blocks = texts.join(sent(concerned, "documents-with-seeds"), ["id", "version"], "left_semi").transform(map_batches, _blocks, "id long, version int, block int, words binary").dropDuplicates(["id", "version", "block"])
     parts = wanted_blocks.join(blocks, ["id", "version", "block"]).groupBy("chain").agg(F.collect_list(F.struct("side", "block", "words")).alias("parts"))
     schema = "id long, version int, start_word long, end_word long, source_id long, source_start long, source_end long, equal_words long"
-    return found.join(parts, "chain").mapInArrow(_aligned(min_words, percent), schema).withColumnRenamed("id", id_col)
+    return found.join(parts, "chain").transform(map_batches, _aligned(min_words, percent), schema).withColumnRenamed("id", id_col)
 
 
 def _cut(text: str, spans: list[tuple[int, int]]) -> str:

@@ -9,6 +9,8 @@ import numpy as np
 HIDDEN = 32
 #: Steps between two updates of the weights, and between two passes of the output layer.
 WINDOW = 32
+#: A small sample is gone through until the weights have been updated so often.
+LEAST_UPDATES = 300
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -95,7 +97,9 @@ class ClassModel:
         counts = np.bincount(target[target < self.classes], minlength=self.classes)
         self.weights["b"] = np.log((counts + 0.5) / (counts + 0.5).sum()).astype(np.float32)
         moments = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in self.weights.items()}
-        updates, total = 0, epochs * -(-len(target) // WINDOW)
+        windows = -(-len(target) // WINDOW)
+        epochs = max(epochs, -(-LEAST_UPDATES // windows))
+        updates, total = 0, epochs * windows
         for _ in range(epochs):
             h = np.zeros((target.shape[1], self.hidden), dtype=np.float32)
             for at in range(0, len(target), WINDOW):

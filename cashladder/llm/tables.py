@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,24 @@ def texts_of(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> Data
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *more)
 
 
+def _give_back_memory() -> None:
+    """Return what a finished task has freed to the operating system; its worker process lives on."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``df.mapInArrow`` whose tasks leave no freed memory behind in their workers."""
+
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        _give_back_memory()
+
+    return df.mapInArrow(tidy, schema)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` below the cluster's checkpoint folder and read it back.
 
