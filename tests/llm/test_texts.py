@@ -225,7 +225,7 @@ def test_passages(docs, empty, texts):
 
 
 def test_chains_and_alignment():
-    assert chains([(0, 0), (10, 10), (20, 20), (25, 5), (30, 30), (200, 200)], 8) == [[(0, 0), (10, 10), (20, 20), (30, 30)], [(200, 200)], [(25, 5)]]
+    assert chains([(0, 0), (10, 10), (20, 20), (25, 5), (30, 30), (200, 200)], 8) == [[(0, 0), (10, 10), (20, 20), (30, 30)], [(25, 5)], [(200, 200)]]
     assert common_words([1, 2, 3, 4, 5], [2, 9, 4, 5, 1]) == 3
     a, b = np.arange(100), np.arange(100)
     b[50] = 999
