@@ -8,19 +8,6 @@ DEFAULT_AS_OF = _dt.date(2026, 7, 1)
 # Site prefix joined to the relative notice links found on auction pages.
 DEFAULT_BASE_URL = "https://treasury.example.org"
 
-# Largest market-side table (bond payment rows) that is broadcast to the
-# holdings side.  The market is bounded by the bond universe, not by the
-# number of holdings; a count proves the bound before each broadcast.
-MARKET_BROADCAST_ROWS = 2_000_000
-
-# Largest lookup (for example the set of register ISINs or offered bonds)
-# broadcast without a shuffle.
-LOOKUP_BROADCAST_ROWS = 1_000_000
-
-# Number of salt buckets used to spread one hot ISIN over many tasks when the
-# market side is too large to broadcast.
-JOIN_SALT_BUCKETS = 32
-
 # Purchase amounts offered per bond at an auction: 0 to 4,800 in steps of 200.
 PURCHASE_STEP = 200
 PURCHASE_MAX = 4800

@@ -12,10 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashladder.config import LOOKUP_BROADCAST_ROWS, MARKET_BROADCAST_ROWS
 from cashladder.functions import ratio
 from cashladder.operators.cashflows import AMOUNT
-from cashladder.operators.joins import bounded_join
 
 PROFITABILITY_PERCENTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -28,7 +26,7 @@ def bond_holder_concentration(lots: DataFrame, snapshot: DataFrame) -> DataFrame
         F.sum("quantity").alias("quantity"),
     )
     reg = snapshot.select(F.col("cpcode").alias("isin"), "total_bonds", F.lit(True).alias("__in"))
-    joined = bounded_join(per_isin, reg, ["isin"], "left", LOOKUP_BROADCAST_ROWS)
+    joined = DataFrame.join(per_isin, reg, ["isin"], "left")
     return joined.select(
         "isin",
         "portfolios",
@@ -46,7 +44,7 @@ def portfolio_currency_exposure(lots: DataFrame, summary: DataFrame) -> DataFram
     expansion); the share uses a window over a portfolio's few currencies.
     """
     s = summary.select("isin", "currency", "exchange_rate", "flows", "unit_value")
-    valued = bounded_join(lots, s, ["isin"], "inner", MARKET_BROADCAST_ROWS, spread_by=["lot_id", "row_no"])
+    valued = DataFrame.join(lots, s, ["isin"], "inner")
     per_ccy = valued.groupBy("portfolio_id", "currency").agg(
         F.sum((F.col("quantity") * F.col("unit_value")).cast(AMOUNT)).cast(AMOUNT).alias("total_pay_val"),
         F.sum(F.when(F.col("exchange_rate").isNull(), F.col("flows")).otherwise(F.lit(0))).cast("bigint").alias("unrated_flows"),
@@ -61,7 +59,7 @@ def portfolio_currency_exposure(lots: DataFrame, summary: DataFrame) -> DataFram
 def market_monthly_receipts(lots: DataFrame, months: DataFrame) -> DataFrame:
     """What all portfolios together receive per month and currency, with contributor counts."""
     m = months.select("isin", "month_end", "currency", "unit_value")
-    joined = bounded_join(lots, m, ["isin"], "inner", MARKET_BROADCAST_ROWS, spread_by=["lot_id", "row_no"])
+    joined = DataFrame.join(lots, m, ["isin"], "inner")
     return joined.groupBy("month_end", "currency").agg(
         F.sum((F.col("quantity") * F.col("unit_value")).cast(AMOUNT)).cast(AMOUNT).alias("total_pay_val"),
         F.count_distinct("lot_id").alias("lots"),

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashladder.config import LOOKUP_BROADCAST_ROWS
-from cashladder.operators.joins import bounded_join
 from cashladder.schemas import DOMESTIC_ISIN_PREFIX
 
 ISIN_PATTERN = DOMESTIC_ISIN_PREFIX + "[A-Z0-9]{6}"
@@ -65,8 +63,8 @@ def auction_offer_coverage(offers: DataFrame, current: DataFrame, market_flows:
     live = market_flows.groupBy("isin").agg(
         F.lit(True).alias("__live"), F.bool_or(F.col("exchange_rate").isNotNull()).alias("__rated")
     )
-    o = bounded_join(offers.select("auction_id", "isin"), codes, ["isin"], "left", LOOKUP_BROADCAST_ROWS)
-    o = bounded_join(o, live, ["isin"], "left", LOOKUP_BROADCAST_ROWS)
+    o = DataFrame.join(offers.select("auction_id", "isin"), codes, ["isin"], "left")
+    o = DataFrame.join(o, live, ["isin"], "left")
     return o.groupBy("auction_id").agg(
         F.count(F.lit(1)).alias("offers"),
         F.count_if(F.col("__reg").isNotNull()).alias("in_register"),
@@ -88,7 +86,7 @@ def auction_offer_history(offers: DataFrame, pages: DataFrame, current: DataFram
     )
     codes = current.select(F.col("cpcode").alias("isin")).distinct().withColumn("__reg", F.lit(True))
     o = offers.select("auction_id", "isin").join(dates, "auction_id", "left")
-    o = bounded_join(o, codes, ["isin"], "left", LOOKUP_BROADCAST_ROWS)
+    o = DataFrame.join(o, codes, ["isin"], "left")
     return o.groupBy("isin").agg(
         F.count_distinct("auction_id").alias("auctions"),
         F.min("d").alias("first_offered"),

@@ -4,7 +4,7 @@ Holdings are the large, skewed side (one bond can carry a third of all lots;
 portfolios range from one lot to tens of thousands).  The pattern throughout:
 
 * de-duplicate lots once, on ``lot_id`` (uniformly distributed);
-* join to the market side with :func:`bounded_join` (broadcast when the
+* join to the market side with plain joins (broadcast when the
   bond table is proven small, salted shuffle otherwise), so a hot ISIN never
   concentrates in one task;
 * aggregate with map-side partial aggregation before any shuffle.
@@ -18,9 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashladder.config import LOOKUP_BROADCAST_ROWS, MARKET_BROADCAST_ROWS
 from cashladder.operators.cashflows import AMOUNT
-from cashladder.operators.joins import bounded_join
 
 LOT_COLUMNS = ["portfolio_id", "lot_id", "row_no", "isin", "quantity", "expenditure", "tax"]
 FLOW_FROM_MARKET = ["pay_date", "pay_val", "month_end", "type", "currency", "exchange_rate"]
@@ -52,8 +50,8 @@ def portfolio_cashflows(lots: DataFrame, market: DataFrame, carry: tuple[str, ..
     ``total_pay_val = pay_val * quantity * exchange_rate``.
     """
     m = market.select("isin", *FLOW_FROM_MARKET)
-    joined = bounded_join(
-        lots.select(*LOT_COLUMNS, *carry), m, ["isin"], "left", MARKET_BROADCAST_ROWS, spread_by=["lot_id", "row_no"]
+    joined = DataFrame.join(
+        lots.select(*LOT_COLUMNS, *carry), m, ["isin"], "left"
     )
     return joined.select(
         *LOT_COLUMNS,
@@ -73,7 +71,7 @@ def position_values(lots: DataFrame, summary: DataFrame) -> DataFrame:
     s = summary.select(
         "isin", "currency", "type", "exchange_rate", "final_pay_date", "flows", "unit_value"
     )
-    return bounded_join(lots, s, ["isin"], "left", MARKET_BROADCAST_ROWS, spread_by=["lot_id", "row_no"])
+    return DataFrame.join(lots, s, ["isin"], "left")
 
 
 def lot_expected_return():
@@ -144,8 +142,8 @@ def register_codes(current: DataFrame) -> DataFrame:
 def lot_problems(lots: DataFrame, current: DataFrame) -> DataFrame:
     """Lots that would be valued wrongly or not at all, one row per lot and problem."""
     codes = register_codes(current).withColumn("__known", F.lit(True))
-    flagged = bounded_join(
-        lots.withColumn("__code", F.col("isin")), codes, ["__code"], "left", LOOKUP_BROADCAST_ROWS, spread_by=["lot_id"]
+    flagged = DataFrame.join(
+        lots.withColumn("__code", F.col("isin")), codes, ["__code"], "left"
     )
     problems = F.array(
         F.when(F.col("isin").isNull(), F.lit("null_isin")),
@@ -166,16 +164,14 @@ def unknown_isin_lots(lots: DataFrame, current: DataFrame) -> DataFrame:
     """
     codes = register_codes(current)
     exact = codes.withColumn("__exact", F.lit(True))
-    unmatched = bounded_join(
-        lots.withColumn("__code", F.col("isin")), exact, ["__code"], "left", LOOKUP_BROADCAST_ROWS, spread_by=["lot_id"]
+    unmatched = DataFrame.join(
+        lots.withColumn("__code", F.col("isin")), exact, ["__code"], "left"
     ).filter(F.col("__exact").isNull())
     hint = codes.withColumn("suggested_isin", F.col("__code"))
-    suggested = bounded_join(
+    suggested = DataFrame.join(
         unmatched.withColumn("__code", F.upper(F.trim(F.col("isin")))),
         hint,
         ["__code"],
         "left",
-        LOOKUP_BROADCAST_ROWS,
-        spread_by=["lot_id"],
     )
     return suggested.select("lot_id", "portfolio_id", "isin", "suggested_isin")

@@ -1,62 +1,14 @@
-"""Size-checked broadcast joins with a salted shuffle join beyond the bound.
+"""Join and partitioning helpers.
 
-The market side of every valuation (bond payments, offers, register codes) is
-bounded by the bond universe, while holdings grow without bound and are
-skewed: one popular bond can carry a third of all lots.  A broadcast avoids
-shuffling the holdings at all and makes the hot bond harmless.  The bound is
-proven with a count that stops one row past the limit; when it fails, the
-join falls back to a shuffle join whose small side is replicated over salt
-buckets so that a hot key is spread over many tasks.
+Joins between holdings and the market are plain: adaptive execution measures
+each side when it runs, broadcasts a small one and splits hot keys of large ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashladder.config import JOIN_SALT_BUCKETS
-
-_SALT = "__salt"
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (counting stops past the bound)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: Sequence[str],
-    how: str,
-    max_rows: int,
-    spread_by: Sequence[str] | None = None,
-    buckets: int = JOIN_SALT_BUCKETS,
-) -> DataFrame:
-    """Equi-join ``big`` to ``small`` on the columns ``on``.
-
-    ``small`` is persisted and broadcast when it provably holds at most
-    ``max_rows`` rows (so the rows counted are the rows broadcast, computed
-    once).
-    Otherwise both sides are shuffled; rows of ``big`` get a deterministic salt
-    from a hash of ``spread_by`` (stable under task retries) and ``small`` is
-    replicated once per salt, so one hot key is split into ``buckets`` tasks.
-    ``how`` may be ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    """
-    on = list(on)
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if has_at_most(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    small.unpersist()
-    if not spread_by:
-        return big.join(small, on, how)
-    salted_big = big.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets)))
-    salted_small = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")))
-    return salted_big.join(salted_small, on + [_SALT], how).drop(_SALT)
-
 
 def broadcast_bounded(small: DataFrame) -> DataFrame:
     """Broadcast hint for a side whose size is bounded by construction.

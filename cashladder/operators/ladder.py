@@ -13,11 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashladder.config import MARKET_BROADCAST_ROWS
 from cashladder.functions import month_start_sequence
 from cashladder.functions.columns import dense_by_month, month_index
 from cashladder.operators.cashflows import AMOUNT
-from cashladder.operators.joins import bounded_join
 
 LADDER_ENTRY = "struct<month_end:date,total_pay_val:decimal(38,6)>"
 
@@ -39,13 +37,11 @@ def monthly_payments(lots: DataFrame, months: DataFrame) -> DataFrame:
     ``pay_val * quantity * rate`` with unrated flows as 0.
     """
     m = months.select("isin", "month_end", "unit_value")
-    joined = bounded_join(
+    joined = DataFrame.join(
         lots.select("portfolio_id", "lot_id", "row_no", "isin", "quantity"),
         m,
         ["isin"],
         "inner",
-        MARKET_BROADCAST_ROWS,
-        spread_by=["lot_id", "row_no"],
     )
     return joined.groupBy("portfolio_id", "month_end").agg(
         F.sum((F.col("quantity") * F.col("unit_value")).cast(AMOUNT)).cast(AMOUNT).alias("total_pay_val")

@@ -49,8 +49,14 @@ def _pivot(pdf: pd.DataFrame):
 GREEDY_SCHEMA = "portfolio_id long, auction_id long, isin string, amount long, shortfall double"
 
 
-def _shortfall(totals: np.ndarray, target: float) -> float:
-    return float(np.maximum(0.0, target - totals).sum())
+def _exact(amounts: np.ndarray) -> np.ndarray:
+    """Hryvnia amounts as whole millionths, without an upper limit."""
+    return np.array([round(x * 1_000_000) for x in amounts.tolist()], dtype=object)
+
+
+def _shortfall(totals: np.ndarray, income: int, months: int) -> int:
+    """How far the months fall below the mean ``income / months``, times ``months`` so that it stays whole."""
+    return sum(max(0, income - months * x) for x in totals)
 
 
 def greedy_amounts(pdf: pd.DataFrame, budget: int, step: int = PURCHASE_STEP, cap: int = PURCHASE_MAX) -> pd.DataFrame:
@@ -58,22 +64,24 @@ def greedy_amounts(pdf: pd.DataFrame, budget: int, step: int = PURCHASE_STEP, ca
     offers, base, units, target = _pivot(pdf)
     eligible = list(offers["has_flows"])
     amounts = [0] * len(offers)
-    totals = base.copy()
-    current = _shortfall(totals, target)
+    totals, units = _exact(base), [_exact(unit) for unit in units]
+    income = sum(totals)
+    months = round(income / 1_000_000 / target) if target else 1
+    current = _shortfall(totals, income, months)
     spent = 0
     while spent + step <= budget:
-        best, best_gain = None, 0.0
+        best, best_gain = None, 0
         for i, unit in enumerate(units):
             if not eligible[i] or amounts[i] + step > cap:
                 continue
-            gain = current - _shortfall(totals + step * unit, target)
+            gain = current - _shortfall(totals + step * unit, income, months)
             if gain > best_gain:
                 best, best_gain = i, gain
         if best is None:
             break
         amounts[best] += step
         totals = totals + step * units[best]
-        current = _shortfall(totals, target)
+        current = _shortfall(totals, income, months)
         spent += step
     return pd.DataFrame(
         {
@@ -81,7 +89,7 @@ def greedy_amounts(pdf: pd.DataFrame, budget: int, step: int = PURCHASE_STEP, ca
             "auction_id": offers["auction_id"],
             "isin": offers["isin"],
             "amount": pd.array(amounts, dtype="int64"),
-            "shortfall": current,
+            "shortfall": current / months / 1_000_000,
         }
     )
 

@@ -16,10 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashladder.config import LOOKUP_BROADCAST_ROWS, MARKET_BROADCAST_ROWS, PURCHASE_MAX, PURCHASE_STEP
+from cashladder.config import PURCHASE_MAX, PURCHASE_STEP
 from cashladder.functions import month_start_sequence
 from cashladder.operators.cashflows import AMOUNT
-from cashladder.operators.joins import bounded_join
 
 SCENARIO = ["scenario_id", "portfolio_id", "auction_id"]
 
@@ -43,9 +42,8 @@ def scenario_amounts(scenarios: DataFrame, offers: DataFrame) -> DataFrame:
     an ISIN the auction does not offer are ignored.
     """
     keys = scenario_keys(scenarios)
-    per_offer = bounded_join(
+    per_offer = DataFrame.join(
         keys, offers.select("auction_id", "offer_pos", "isin"), ["auction_id"], "inner",
-        LOOKUP_BROADCAST_ROWS, spread_by=["scenario_id"],
     )
     amounts = scenarios.select(*SCENARIO, "isin", "amount").distinct()
     joined = per_offer.join(amounts, SCENARIO + ["isin"], "left")
@@ -58,8 +56,8 @@ def scenario_cashflows(scenarios: DataFrame, offers: DataFrame, auction_flows: D
         "auction_id", "isin", "pay_date", "pay_val", "month_end", "exchange_rate"
     )
     amounts = scenario_amounts(scenarios, offers)
-    joined = bounded_join(
-        amounts, dated, ["auction_id", "isin"], "inner", MARKET_BROADCAST_ROWS, spread_by=["scenario_id"]
+    joined = DataFrame.join(
+        amounts, dated, ["auction_id", "isin"], "inner"
     )
     total = ((F.col("pay_val") * F.col("amount")).cast("decimal(38,2)") * F.col("exchange_rate")).cast(AMOUNT)
     return joined.select(*SCENARIO, "isin", "pay_date", "month_end", "amount", total.alias("total_pay_val"))
@@ -160,9 +158,8 @@ def amount_grid() -> F.Column:
 
 def scenario_grid(pairs: DataFrame, offers: DataFrame) -> DataFrame:
     """Each (portfolio, auction) pair, offer and allowed amount, other offers at zero."""
-    po = bounded_join(
+    po = DataFrame.join(
         pairs, offers.select("auction_id", "offer_pos", "isin"), ["auction_id"], "inner",
-        LOOKUP_BROADCAST_ROWS, spread_by=["portfolio_id"],
     )
     return po.select("portfolio_id", "auction_id", "isin", "offer_pos", F.explode(amount_grid()).alias("amount"))
 
@@ -194,10 +191,10 @@ def pair_offer_months(
     from hash joins on (portfolio, month) and (auction, offer, month), so no
     per-row array searching is needed.
     """
-    po = bounded_join(
+    po = DataFrame.join(
         pairs.select("portfolio_id", "auction_id").distinct(),
         offers.select("auction_id", "offer_pos", "isin"),
-        ["auction_id"], "inner", LOOKUP_BROADCAST_ROWS, spread_by=["portfolio_id"],
+        ["auction_id"], "inner",
     )
     spans = frame.select(
         "portfolio_id", F.col("first_month").alias("__first_b"), F.col("last_month").alias("__last_b"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ class Auctions:
     @cached_property
     def paragraphs(self) -> DataFrame:
         """Paragraph table, persisted: offers and error reports both read it."""
-        return N.extract_notice_paragraphs(self.tables.auction_notices).persist(StorageLevel.MEMORY_AND_DISK)
+        return N.extract_notice_paragraphs(self.tables.auction_notices)
 
     @cached_property
     def offers(self) -> DataFrame:

@@ -96,11 +96,9 @@ class Book:
 
 def restrict_to(lots: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Keep lots of the given portfolios (a semi join, applied before any valuation)."""
-    from cashladder.config import LOOKUP_BROADCAST_ROWS
-    from cashladder.operators.joins import bounded_join
 
     keys = portfolios.select("portfolio_id").distinct()
-    return bounded_join(lots, keys, ["portfolio_id"], "left_semi", LOOKUP_BROADCAST_ROWS)
+    return DataFrame.join(lots, keys, ["portfolio_id"], "left_semi")
 
 
 def as_date(value) -> dt.date:

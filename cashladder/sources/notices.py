@@ -1,8 +1,7 @@
 """Auction announcement pages and notice documents.
 
-Pages are parsed with JVM regular expressions (no Python): only the first
-``<table>`` counts; it gives the auction date text (first child of the first
-cell) and the first ``.docx`` link.  Notice documents are .docx archives; the
+Of a page only the first ``<table>`` counts; it gives the auction date text
+(first child of the first cell) and the first ``.docx`` link.  Notice documents are .docx archives; the
 paragraphs of ``word/document.xml`` are read on the executors with
 ``mapInPandas`` (Spark has no unzip function), one document at a time.
 """
@@ -12,6 +11,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator
+from html.parser import HTMLParser
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -22,18 +22,68 @@ from cashladder.config import DEFAULT_BASE_URL
 from cashladder.operators.joins import spread_for_python
 from cashladder.operators.register import latest_rows
 
-_FIRST_TABLE = r"(?is)<table\b.*?</table>"
-_FIRST_CELL = r"(?is)<td\b[^>]*>(.*?)</td>"
-_DOCX_HREF = r"""(?is)<a\b[^>]*?\bhref\s*=\s*["']([^"']*\.docx[^"']*)["']"""
-_LEADING_ELEMENT = r"(?s)^<([A-Za-z][A-Za-z0-9]*)\b[^>]*>(.*?)</\1\s*>"
-
-
-def _html_text(c):
-    """Text of an HTML fragment: tags removed, common entities decoded."""
-    text = F.regexp_replace(c, r"<[^>]*>", "")
-    for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return text
+VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+
+
+class _Announcement(HTMLParser):
+    """Date text and notice link of a page's first table."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.tables = 0  # open tables, while inside the first
+        self.found = self.done = False
+        self.link: str | None = None
+        self.cell: str | None = None  # "open" until its first child is complete, then "read"
+        self.child: list[str] = []
+        self.inside: list[str] = []  # elements open within the first cell
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "table" and not self.done:
+            self.found = True
+            self.tables += 1
+        if not self.tables or self.done:
+            return
+        href = dict(attrs).get("href") or ""
+        if tag == "a" and self.link is None and ".docx" in href:
+            self.link = href
+        if self.cell == "open":
+            if self.child and not self.inside:
+                self.cell = "read"  # a text came first
+            elif tag not in VOID_ELEMENTS:
+                self.inside.append(tag)
+            elif not self.inside:
+                self.cell = "read"
+        elif tag == "td" and self.cell is None:
+            self.cell = "open"
+
+    def handle_endtag(self, tag):
+        if self.cell == "open":
+            if tag in self.inside:
+                while self.inside.pop() != tag:
+                    pass
+                self.cell = "open" if self.inside else "read"
+            elif tag in ("td", "tr", "table"):
+                self.cell = "read"
+        if tag == "table" and self.tables:
+            self.tables -= 1
+            self.done = not self.tables
+
+    def handle_data(self, data):
+        if self.cell == "open" and self.tables and not self.done:
+            self.child.append(data)
+
+
+def _read_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for html in pdf["html"]:
+            page = _Announcement()
+            page.feed(html or "")
+            page.close()
+            error = "no_table" if not page.found else "no_link" if page.link is None else None
+            rows.append(("".join(page.child) if page.cell else None, page.link, error))
+        found = pd.DataFrame(rows, columns=["auction_date_text", "link", "error"], dtype=object)
+        yield pd.concat([pdf[["auction_id", "fetched_at"]].reset_index(drop=True), found], axis=1)
 
 
 def extract_auction_notices(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
@@ -43,26 +93,9 @@ def extract_auction_notices(pages: DataFrame, base_url: str = DEFAULT_BASE_URL)
     has no ``.docx`` link, else NULL.  A bad page yields a row, never a failure.
     """
     latest = latest_rows(pages.select("auction_id", "fetched_at", "html"), ["auction_id"], ["fetched_at"])
-    table = F.regexp_extract("html", _FIRST_TABLE, 0)
-    has_table = table != ""
-    cell_found = F.regexp_extract(F.col("__table"), _FIRST_CELL, 0) != ""
-    cell = F.regexp_extract(F.col("__table"), _FIRST_CELL, 1)
-    elem_found = F.regexp_extract(cell, _LEADING_ELEMENT, 0) != ""
-    text_node = F.regexp_extract(cell, r"(?s)^([^<]+)", 1)
-    first_child = (
-        F.when(~cell_found, F.lit(None))
-        .when(elem_found, _html_text(F.regexp_extract(cell, _LEADING_ELEMENT, 2)))
-        .when(text_node != "", _html_text(text_node))
-    )
-    href = F.regexp_extract(F.col("__table"), _DOCX_HREF, 1)
-    out = latest.withColumn("__table", table).select(
-        "auction_id",
-        "fetched_at",
-        F.when(has_table, first_child).alias("auction_date_text"),
-        F.when(has_table & (href != ""), F.concat(F.lit(base_url), _html_text(href))).alias("doc_url"),
-        F.when(~has_table, F.lit("no_table")).when(href == "", F.lit("no_link")).alias("error"),
-    )
-    return out
+    schema = "auction_id long, fetched_at timestamp, auction_date_text string, link string, error string"
+    read = spread_for_python(latest, "auction_id").mapInPandas(_read_pages, schema)
+    return read.select("auction_id", "fetched_at", "auction_date_text", F.concat(F.lit(base_url), "link").alias("doc_url"), "error")
 
 
 WORD_NS = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"

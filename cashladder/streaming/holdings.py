@@ -17,29 +17,34 @@ from cashladder.streaming.common import (
     BATCH, read_changelog, read_stream, run_until_caught_up, table_source, write_batch_partition,
 )
 
-# Lots may arrive up to 40 days after later-recorded lots; de-duplication
-# state is kept one day longer so a lot exactly 40 days late still counts.
-LATENESS = "41 days"
-
 HOLDING_COLUMNS = LOT_COLUMNS + ["recorded_at"]
 
 
-def dedup_lots(lots_stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Each lot once: repeats within the lateness horizon are dropped by the state store."""
-    return lots_stream.withWatermark("recorded_at", lateness).dropDuplicatesWithinWatermark(["lot_id"])
+def add_new_lots(batch: DataFrame, table_path: str, batch_id: int) -> DataFrame:
+    """Append the batch's lots that no earlier batch brought, however late they are, and return them.
+
+    A replayed batch overwrites its own partition, so every lot is kept once.
+    """
+    spark = batch.sparkSession
+    new = batch.select(*HOLDING_COLUMNS).dropDuplicates(["lot_id"])
+    known = read_changelog(spark, table_path)
+    if known is not None:
+        new = new.join(known.where(F.col(BATCH) < batch_id).select("lot_id"), "lot_id", "left_anti")
+    write_batch_partition(new, table_path, batch_id)
+    stored = read_changelog(spark, table_path)
+    return new.limit(0) if stored is None else stored.where(F.col(BATCH) == batch_id).select(*HOLDING_COLUMNS)
 
 
 def start_holdings_dedup(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files_per_trigger: int | None = None
 ):
-    """Append each new lot once to the Parquet holdings table (exactly-once file sink)."""
-    stream = dedup_lots(read_stream(spark, source, "holding_lots", max_files_per_trigger)).select(*HOLDING_COLUMNS)
+    """Append each new lot once to the Parquet holdings table."""
     return (
-        stream.writeStream.format("parquet")
+        read_stream(spark, source, "holding_lots", max_files_per_trigger)
+        .writeStream.foreachBatch(lambda batch, batch_id: add_new_lots(batch, table_path, batch_id) and None)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(table_path)
+        .start()
     )
 
 
@@ -62,7 +67,7 @@ def _ladder_batch(months: DataFrame, out: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = add_new_lots(batch, f"{out}/lots", batch_id)
         contrib = L.monthly_payments(batch, months)
         write_batch_partition(contrib, f"{out}/contributions", batch_id)
         touched = batch.select("portfolio_id").distinct()
@@ -74,7 +79,6 @@ def _ladder_batch(months: DataFrame, out: str):
         )
         ladder = L.monthly_ladder(L.ladder_frame(monthly, ["portfolio_id"]), ["portfolio_id"])
         write_batch_partition(ladder, f"{out}/ladder", batch_id)
-        batch.unpersist()
 
     return handle
 
@@ -84,13 +88,13 @@ def start_holdings_ladder(
 ):
     """Keep every portfolio's ladder current as lots stream in.
 
-    New unique lots (state-store de-duplication) are valued against the
+    Lots that no earlier batch brought are valued against the
     static market table; each batch appends its monthly contributions and
     rewrites the ladders of the portfolios it touched.
     """
-    stream = dedup_lots(read_stream(spark, source, "holding_lots", max_files_per_trigger))
     return (
-        stream.writeStream.foreachBatch(_ladder_batch(market.months, out))
+        read_stream(spark, source, "holding_lots", max_files_per_trigger)
+        .writeStream.foreachBatch(_ladder_batch(market.months, out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

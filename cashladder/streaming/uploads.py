@@ -27,7 +27,6 @@ def start_upload_intake(spark: SparkSession, source: str, out: str, checkpoint:
         accepted = job.canonical.join(job.decoded.select("upload_id", "uploaded_at"), "upload_id")
         write_batch_partition(accepted, f"{out}/accepted", batch_id)
         report.unpersist()
-        job.cells.unpersist()
 
     return (
         read_stream(spark, source, "portfolio_uploads", max_files_per_trigger)

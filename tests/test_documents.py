@@ -268,3 +268,18 @@ def test_offer_history_counts_auctions(spark):
         "UA4000000001": (2, "2026-03-04", "2026-03-11", True),
         "UA4000999999": (1, "2026-03-11", "2026-03-11", False),
     }
+
+
+def test_pages_are_read_as_markup(spark):
+    # Made-up pages: a nested table, look-alike links, a nested date element and a character reference.
+    def page(body):
+        return f"<p><a href='/before.docx'>x</a><table>{body}</table>"
+
+    pages = {
+        1: page("<tr><td><span>01<i>.02</i>.2026</span> rest<table><tr><td>n</td></tr></table></td><td><a href='/n.docx?v=2'>n</a></td></tr>"),
+        2: page("<tr><td>5 &#8211; 6</td><td><a href='/n.DOCX'>n</a><a data-href='/n.docx'>n</a></td></tr>"),
+        3: "<p>nothing",
+    }
+    df = spark.createDataFrame([(k, dt.datetime(2026, 1, 1), v) for k, v in pages.items()], "auction_id long, fetched_at timestamp, html string")
+    got = {r.auction_id: (r.auction_date_text, r.doc_url, r.error) for r in N.extract_auction_notices(df, BASE).collect()}
+    assert got == {1: ("01.02.2026", BASE + "/n.docx?v=2", None), 2: ("5 \u2013 6", None, "no_link"), 3: (None, None, "no_table")}

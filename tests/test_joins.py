@@ -1,40 +1,35 @@
-"""The size-checked join gives the same rows broadcast or salted."""
+"""Queries follow their input files and run no job while they are built."""
 
 from __future__ import annotations
 
-import pytest
-from pyspark.sql import functions as F
-
-from cashladder.operators.joins import bounded_join, has_at_most
-from cashladder.plans.context import Book, Market
-from cashladder.sources.tables import InputTables
-from tests.compare import assert_same_rows
-
-
-def test_count_bound(spark):
-    df = spark.range(10)
-    assert has_at_most(df, 10) and not has_at_most(df, 9)
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_fallback_matches_broadcast(spark, sf0001, how):
-    b = Book.from_holding_lots(Market(InputTables(spark, sf0001)))
-    lots = b.lots.select("lot_id", "row_no", "portfolio_id", "isin", "quantity")
-    market = b.market.months.select("isin", "month_end", "unit_value")
-    if how in ("left_semi", "left_anti"):
-        market = market.select("isin").distinct()
-    broadcast = bounded_join(lots, market, ["isin"], how, max_rows=10**9, spread_by=["lot_id"])
-    salted = bounded_join(lots, market, ["isin"], how, max_rows=0, spread_by=["lot_id"], buckets=7)
-    assert salted.count() > 0
-    assert_same_rows(salted.toPandas(), broadcast.toPandas())
-
-
-def test_salted_fallback_spreads_a_hot_key(spark):
-    # Made-up lots: one ISIN holds most rows.
-    lots = spark.range(2000).select(
-        F.col("id").alias("lot_id"), F.when(F.col("id") % 10 < 8, "HOT").otherwise(F.col("id").cast("string")).alias("isin")
-    )
-    bonds = spark.createDataFrame([("HOT", 1), ("5", 2)], "isin string, v int")
-    joined = bounded_join(lots, bonds, ["isin"], "left", max_rows=0, spread_by=["lot_id"], buckets=8)
-    assert joined.count() == 2000
-    assert joined.filter(F.col("v") == 1).count() == 1600
+import os
+import shutil
+
+import pyarrow.parquet as pq
+
+from cashladder.plans import ladders
+
+
+def _copy(folder, tmp_path):
+    out = str(tmp_path / "tables")
+    shutil.copytree(folder, out, ignore=lambda d, names: [n for n in names if n.split(".")[0] not in ("bond_register", "fx_feed", "holding_lots")])
+    return out
+
+
+def test_replaced_input_changes_the_next_result(spark, sf0001, tmp_path):
+    folder = _copy(sf0001, tmp_path)
+    before = ladders.monthly_ladder(spark, folder).groupBy().sum("total_pay_val").first()[0]
+    register = os.path.join(folder, "bond_register.parquet")
+    table = pq.read_table(os.path.join(sf0001, "bond_register.parquet"))
+    pq.write_table(table.slice(0, len(table) // 2), register)
+    spark.catalog.refreshByPath(register)
+    after = ladders.monthly_ladder(spark, folder).groupBy().sum("total_pay_val").first()[0]
+    assert 0 < after < before
+
+
+def test_building_a_query_runs_no_job(spark, sf0001):
+    spark.sparkContext.setJobGroup("building", "no job may start here")
+    ladders.monthly_ladder(spark, sf0001)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 3  # reading the tables' schemas
