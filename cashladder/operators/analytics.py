@@ -60,12 +60,39 @@ def market_monthly_receipts(lots: DataFrame, months: DataFrame) -> DataFrame:
     """What all portfolios together receive per month and currency, with contributor counts."""
     m = months.select("isin", "month_end", "currency", "unit_value")
     joined = DataFrame.join(lots, m, ["isin"], "inner")
-    return joined.groupBy("month_end", "currency").agg(
-        F.sum((F.col("quantity") * F.col("unit_value")).cast(AMOUNT)).cast(AMOUNT).alias("total_pay_val"),
-        F.count_distinct("lot_id").alias("lots"),
-        F.count_distinct("portfolio_id").alias("portfolios"),
+    # Lots are distinct and pay once a month here, so counting rows counts lots.
+    of_portfolio = joined.groupBy("month_end", "currency", "portfolio_id").agg(
+        F.sum((F.col("quantity") * F.col("unit_value")).cast(AMOUNT)).cast(AMOUNT).alias("received"),
+        F.count("lot_id").alias("lots"),
+    )
+    return of_portfolio.groupBy("month_end", "currency").agg(
+        F.sum("received").cast(AMOUNT).alias("total_pay_val"),
+        F.sum("lots").alias("lots"),
+        F.count("portfolio_id").alias("portfolios"),
+    )
+
+
+def portfolio_maturity_profile(lots: DataFrame, flows: DataFrame, redemptions: DataFrame) -> DataFrame:
+    """Per portfolio and year: principal returned and coupons received, in hryvnia.
+
+    ``redemptions`` lists what each bond repays and when; everything else that it
+    pays counts as coupon.  Bonds are summed per year before they meet the lots.
+    Payments without an exchange rate count as 0.
+    """
+    repaid = redemptions.distinct().groupBy(F.col("cpcode").alias("isin"), F.col("redeem_date").alias("pay_date")).agg(F.sum("principal").cast("decimal(12,2)").alias("repaid"))
+    rate = F.coalesce("exchange_rate", F.lit(0).cast("decimal(10,4)"))
+    zero = F.lit(0).cast("decimal(12,2)")
+    years = flows.join(repaid, ["isin", "pay_date"], "left").groupBy("isin", F.year("pay_date").alias("year")).agg(
+        F.sum(F.coalesce("repaid", zero) * rate).cast("decimal(27,6)").alias("unit_principal"),
+        F.sum(F.coalesce("pay_val", zero) * rate).cast("decimal(27,6)").alias("unit_value"),
     )
 
+    def received(unit: str):
+        return F.coalesce(F.sum((F.col("quantity") * F.col(unit)).cast(AMOUNT)), F.lit(0)).cast(AMOUNT)
+
+    sums = lots.join(years, "isin").groupBy("portfolio_id", "year").agg(received("unit_principal").alias("principal"), received("unit_value").alias("total"))
+    return sums.select("portfolio_id", "year", "principal", (F.col("total") - F.col("principal")).cast(AMOUNT).alias("coupons"))
+
 
 def approx_holders_per_bond(holding_lots: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct portfolios per ISIN as typed (HyperLogLog++, ``rsd`` relative error)."""

@@ -11,6 +11,7 @@ from cashladder.config import DEFAULT_AS_OF, DEFAULT_BASE_URL
 from cashladder.operators import auctions as A
 from cashladder.plans.context import Market, as_date
 from cashladder.plans.output import write_table
+from cashladder.session import checkpoint_root, work_dir
 from cashladder.sources import notices as N
 from cashladder.sources.tables import InputTables
 
@@ -61,9 +62,8 @@ def auction_offer_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auction_ingest(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """Offers of every auction with the auction's date text (NULL when its page failed)."""
-    a = auctions(spark, data_dir, base_url)
-    return _ingest_rows(a.offers, a.pages)
+    """Run the auction job; returns the stored offers with their auction's date text (NULL when its page failed)."""
+    return run_auction_ingest(spark, data_dir, work_dir(spark, "auctions"), base_url)
 
 
 def _ingest_rows(offers: DataFrame, pages: DataFrame) -> DataFrame:
@@ -90,12 +90,13 @@ def run_auction_ingest(spark: SparkSession, data_dir: str, out_dir: str, base_ur
 
     A bad page or document becomes an error row; it never fails the job.
     """
+    checkpoint_root(spark)
     a = auctions(spark, data_dir, base_url)
     paragraphs = a.paragraphs.checkpoint(eager=True)
     pages = a.pages.checkpoint(eager=True)
     offers = A.auction_offers(paragraphs)
-    write_table(pages, f"{out_dir}/auctions")
-    write_table(offers, f"{out_dir}/offers")
+    stored_pages = write_table(pages, f"{out_dir}/auctions")
+    stored_offers = write_table(offers, f"{out_dir}/offers")
     doc_errors = paragraphs.filter(F.col("error").isNotNull()).select(
         "auction_id", F.lit("notice").alias("source"), "error"
     )
@@ -104,7 +105,7 @@ def run_auction_ingest(spark: SparkSession, data_dir: str, out_dir: str, base_ur
     ).select("auction_id", F.lit("notice").alias("source"), F.lit("no_offers").alias("error"))
     page_errors = pages.filter(F.col("error").isNotNull()).select("auction_id", F.lit("page").alias("source"), "error")
     write_table(doc_errors.unionByName(no_offers).unionByName(page_errors), f"{out_dir}/errors")
-    return _ingest_rows(spark.read.parquet(f"{out_dir}/offers"), spark.read.parquet(f"{out_dir}/auctions"))
+    return _ingest_rows(stored_offers, stored_pages)
 
 
 def auction_offer_history(spark: SparkSession, data_dir: str) -> DataFrame:

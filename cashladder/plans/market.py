@@ -15,7 +15,8 @@ from cashladder.operators import cashflows as C
 from cashladder.operators import display, register
 from cashladder.operators import fx as FX
 from cashladder.plans.context import Market, as_date
-from cashladder.plans.output import write_partition, write_table
+from cashladder.plans.output import read_if_written, write_partition, write_table
+from cashladder.session import checkpoint_root, work_dir
 from cashladder.sources import feeds
 from cashladder.sources.tables import InputTables
 
@@ -46,7 +47,7 @@ def supported_fx_rates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 def register_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current securities table keyed by ISIN with first-seen time and download count."""
-    return register.register_snapshot(InputTables(spark, data_dir).bond_register)
+    return run_register_upsert(spark, InputTables(spark, data_dir).bond_register, work_dir(spark, "securities"))
 
 
 def domestic_securities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +94,8 @@ def bond_profitability(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def market_cashflows_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Remaining payments of every domestic bond in hryvnia terms, with profitability."""
-    return market(spark, data_dir, as_of).flows.select(*MARKET_COLUMNS)
+    """Run the daily market job; returns the remaining payments it stored, in hryvnia terms, with profitability."""
+    return run_market_refresh(spark, data_dir, work_dir(spark, "market"), as_of).select(*MARKET_COLUMNS)
 
 
 def peak_payment(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -125,17 +126,19 @@ def bond_fact_sheet(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     return display.bond_fact_sheet(m.flows, m.current)
 
 
-def run_market_refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of=DEFAULT_AS_OF) -> None:
+def run_market_refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily market job: write the cash-flow table for ``as_of`` and the quarantine report.
 
     Both feeds are read with fixed schemas and the latest download per ISIN
     wins.  Re-running for the same ``as_of`` replaces that date's partition.
+    Returns the cash flows.
     """
     m = market(spark, data_dir, as_of)
-    write_partition(m.flows.select(*MARKET_COLUMNS, "type"), f"{out_dir}/cashflows", "as_of", m.as_of)
+    flows = write_partition(m.flows.select(*MARKET_COLUMNS, "type"), f"{out_dir}/cashflows", "as_of", m.as_of)
     write_partition(
         register.register_quarantine(m.tables.bond_register), f"{out_dir}/register_quarantine", "as_of", m.as_of
     )
+    return flows
 
 
 def run_register_upsert(spark: SparkSession, downloads: DataFrame, table_path: str) -> DataFrame:
@@ -147,17 +150,10 @@ def run_register_upsert(spark: SparkSession, downloads: DataFrame, table_path: s
     input changes nothing.  The merged result is checkpointed (lineage cut)
     before it replaces the table it was read from.
     """
-    from cashladder.session import checkpoint_root
-
     checkpoint_root(spark)
     incoming = register.register_state(downloads)
-    try:
-        existing = spark.read.parquet(table_path)
-        merged = register.merge_register_states(existing.unionByName(incoming))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        merged = incoming
+    existing = read_if_written(spark, table_path)
+    merged = incoming if existing is None else register.merge_register_states(existing.unionByName(incoming))
     merged = merged.checkpoint(eager=True)
     write_table(merged, table_path)
     return register.state_as_snapshot(spark.read.parquet(table_path))

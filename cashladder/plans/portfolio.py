@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cashladder.config import DEFAULT_AS_OF
 from cashladder.operators import analytics as A
@@ -12,6 +11,7 @@ from cashladder.operators import register as R
 from cashladder.operators import statement as S
 from cashladder.plans.context import Book, Market, as_date
 from cashladder.plans.output import write_partition
+from cashladder.session import work_dir
 from cashladder.sources.tables import InputTables
 
 
@@ -135,6 +135,12 @@ def market_monthly_receipts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     return A.market_monthly_receipts(b.lots, b.market.months)
 
 
+def portfolio_maturity_profile(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per portfolio and year: principal returned against coupons, to see when capital comes back."""
+    b = book(spark, data_dir, as_of)
+    return A.portfolio_maturity_profile(b.lots, b.market.flows, b.market.tables.bond_redemptions)
+
+
 def approx_holders_per_bond(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct holders per ISIN."""
     return A.approx_holders_per_bond(InputTables(spark, data_dir).holding_lots)
@@ -161,12 +167,12 @@ def run_portfolio_reports(spark: SparkSession, b: Book, out_dir: str) -> DataFra
     write_partition(b.flows, f"{out_dir}/flows", "as_of", as_of)
     write_partition(S.payment_schedule(b.flows), f"{out_dir}/schedule", "as_of", as_of)
     write_partition(S.portfolio_statement(b.positions), f"{out_dir}/statement", "as_of", as_of)
-    write_partition(b.ladder, f"{out_dir}/ladder", "as_of", as_of)
-    return spark.read.parquet(f"{out_dir}/ladder").filter(F.col("as_of") == F.lit(as_of.isoformat())).drop("as_of")
+    return write_partition(b.ladder, f"{out_dir}/ladder", "as_of", as_of)
 
 
 def portfolio_reports_build(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The monthly ladder of the current holdings (uploads merged in)."""
+    """Run the reports job over the current holdings (uploads merged in); returns the monthly ladder it stored."""
     from cashladder.plans.recommend import current_book
 
-    return current_book(spark, data_dir, as_of).ladder.select("portfolio_id", "month_end", "total_pay_val")
+    ladder = run_portfolio_reports(spark, current_book(spark, data_dir, as_of), work_dir(spark, "reports"))
+    return ladder.select("portfolio_id", "month_end", "total_pay_val")

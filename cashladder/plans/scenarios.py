@@ -18,6 +18,7 @@ from cashladder.operators import scenarios as S
 from cashladder.plans.auctions import Auctions
 from cashladder.plans.context import Book, Market, as_date, restrict_to
 from cashladder.plans.output import write_table
+from cashladder.session import work_dir
 from cashladder.sources.tables import InputTables
 
 
@@ -125,18 +126,18 @@ def current_scenarios(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
 
 
 def auction_projection_build(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Baseline against projected income for every submitted scenario, from current holdings."""
-    return S.ladder_comparison(current_scenarios(spark, data_dir, as_of).projection)
+    """Run the projection job; returns the stored baseline and projected income of every submitted scenario."""
+    return run_auction_projection(spark, data_dir, work_dir(spark, "projection"), as_of)
 
 
 def run_auction_projection(spark: SparkSession, data_dir: str, out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Projection job: write projections, offer flags and scenario rows naming ISINs not offered."""
     s = current_scenarios(spark, data_dir, as_of)
-    write_table(S.ladder_comparison(s.projection), f"{out_dir}/projection")
+    projection = write_table(S.ladder_comparison(s.projection), f"{out_dir}/projection")
     recs = R.recommend_bonds(s.book.frame, s.book.market.peaks, s.book.market.as_of)
     write_table(R.flag_recommended_offers(s.pairs, s.offers, recs), f"{out_dir}/offer_flags")
     not_offered = s.scenarios.distinct().join(
         s.offers.select("auction_id", "isin"), ["auction_id", "isin"], "left_anti"
     )
     write_table(not_offered, f"{out_dir}/unknown_offers")
-    return spark.read.parquet(f"{out_dir}/projection")
+    return projection

@@ -102,6 +102,8 @@ PURCHASE_SCENARIOS = T.StructType(
     ]
 )
 
+BOND_REDEMPTIONS = "cpcode string, redeem_date date, principal decimal(12,2)"
+
 INPUT_SCHEMAS = {
     "bond_register": BOND_REGISTER,
     "fx_feed": FX_FEED,
@@ -110,6 +112,7 @@ INPUT_SCHEMAS = {
     "auction_pages": AUCTION_PAGES,
     "auction_notices": AUCTION_NOTICES,
     "purchase_scenarios": PURCHASE_SCENARIOS,
+    "bond_redemptions": BOND_REDEMPTIONS,
 }
 
 # Column headers a holdings workbook must carry, in check order:

@@ -55,3 +55,7 @@ class InputTables:
     @cached_property
     def purchase_scenarios(self) -> DataFrame:
         return self._read("purchase_scenarios")
+
+    @cached_property
+    def bond_redemptions(self) -> DataFrame:
+        return self._read("bond_redemptions")

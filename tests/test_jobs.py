@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from cashladder.operators import recommend as RC
 from cashladder.operators import register as R
-from cashladder.plans import auctions, intake, market, portfolio, recommend
+from cashladder.plans import auctions, exports, intake, market, portfolio, recommend
 from cashladder.plans.context import Book, Market
 from cashladder.session import checkpoint_root
 from cashladder.sources.tables import InputTables
@@ -22,8 +24,8 @@ def test_market_refresh_rerun_replaces_its_date(spark, sf0001, tmp_path):
     flows = spark.read.parquet(f"{out}/cashflows")
     by_date = {r.as_of.isoformat() if hasattr(r.as_of, "isoformat") else str(r.as_of): r.n
                for r in flows.groupBy("as_of").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert by_date["2026-07-01"] == market.market_cashflows_refresh(spark, sf0001).count()
-    assert by_date["2027-01-01"] == market.market_cashflows_refresh(spark, sf0001, as_of=dt.date(2027, 1, 1)).count()
+    assert by_date["2026-07-01"] == Market(InputTables(spark, sf0001)).flows.count()
+    assert by_date["2027-01-01"] == Market(InputTables(spark, sf0001), dt.date(2027, 1, 1)).flows.count()
 
 
 def test_register_upsert_is_order_independent_and_idempotent(spark, sf0001, tmp_path):
@@ -53,10 +55,52 @@ def test_upload_and_auction_jobs(spark, sf0001, tmp_path):
     checkpoint_root(spark)
     t = InputTables(spark, sf0001)
     holdings = intake.run_upload_intake(spark, t.portfolio_uploads, str(tmp_path / "uploads"))
-    assert_same_rows(holdings.toPandas(), intake.portfolio_upload_intake(spark, sf0001).toPandas())
+    assert_same_rows(holdings.toPandas(), intake.intake(spark, sf0001).holdings.toPandas())
     verdicts = spark.read.parquet(str(tmp_path / "uploads" / "validation"))
     assert verdicts.count() == t.portfolio_uploads.select("upload_id").distinct().count()
     rows = auctions.run_auction_ingest(spark, sf0001, str(tmp_path / "auctions"))
-    assert_same_rows(rows.toPandas(), auctions.auction_ingest(spark, sf0001).toPandas())
+    assert_same_rows(rows.drop("auction_date_text").toPandas(), auctions.auctions(spark, sf0001).offers.select("auction_id", "offer_pos", "isin").toPandas())
     recs = recommend.run_recommendations(spark, sf0001, str(tmp_path / "recs"))
-    assert recs.count() == recommend.portfolio_recommendations_build(spark, sf0001).count()
+    b = recommend.current_book(spark, sf0001)
+    expected = RC.recommend_bonds(b.frame, b.market.peaks, b.market.as_of)
+    assert_same_rows(recs.select("portfolio_id", "rec_no", "isin").toPandas(), expected.select("portfolio_id", "rec_no", "isin").toPandas())
+
+
+def _lots(spark, rows):
+    return spark.createDataFrame(rows, "portfolio_id long, lot_id long, row_no int, isin string, quantity long, expenditure decimal(18,2), tax decimal(5,4)")
+
+
+def _uploaded(spark, rows):
+    return spark.createDataFrame(rows, "portfolio_id long, upload_id long, row_no int, isin string, quantity long, expenditure decimal(18,2), tax decimal(5,4)")
+
+
+def test_holdings_merge_keeps_earlier_uploads(spark, tmp_path):
+    table = str(tmp_path / "holdings")
+    lots = _lots(spark, [(p, p * 10, 0, "A", 1, None, None) for p in (1, 2, 3)] + [(1, 10, 0, "A", 1, None, None)])
+    first = _uploaded(spark, [(1, 100, 0, "B", 5, None, None), (1, 100, 1, "C", 6, None, None)])
+    second = _uploaded(spark, [(2, 101, 0, "D", 7, None, None)])
+    newer = _uploaded(spark, [(1, 102, 0, "E", 8, None, None)])
+
+    def held(uploads):
+        return sorted((r.portfolio_id, r.source, r.isin) for r in intake.run_holdings_upsert(spark, lots, uploads, table).collect())
+
+    assert held(first) == [(1, "upload", "B"), (1, "upload", "C"), (2, "lots", "A"), (3, "lots", "A")]
+    both = [(1, "upload", "B"), (1, "upload", "C"), (2, "upload", "D"), (3, "lots", "A")]
+    assert held(second) == both and held(second) == both
+    assert held(newer) == [(1, "upload", "E"), (2, "upload", "D"), (3, "lots", "A")]
+
+
+def test_upload_to_report_job(spark, sf0001, tmp_path):
+    out = str(tmp_path / "reports")
+    shown = exports.run_upload_reports(spark, sf0001, out).toPandas()
+    holdings = intake.intake(spark, sf0001).holdings.toPandas()
+    assert set(shown.portfolio_id) <= set(holdings.portfolio_id) and len(shown)
+    positions = shown[shown.row_kind == "position"]
+    assert positions.type.notna().any() and positions.exchange_rate.notna().any()
+    assert shown[shown.row_kind != "position"].type.isna().all()
+    assert not shown.duplicated(["portfolio_id", "line_no"]).any()
+    exact = spark.read.parquet(f"{out}/statement").where("row_kind = 'total'").toPandas().set_index("portfolio_id").expected_return
+    totals = shown[shown.row_kind == "total"].set_index("portfolio_id").expected_return
+    assert all(abs(totals[p] - exact[p]) <= Decimal("0.005") for p in totals.index)
+    for name in ("intake/validation", "intake/quarantine", "schedule", "ladder", "workbooks"):
+        assert spark.read.parquet(f"{out}/{name}").count() > 0

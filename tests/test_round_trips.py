@@ -40,12 +40,13 @@ def test_json_feeds_read_with_fixed_schemas(spark, tmp_path):
 
 def test_report_workbooks_open_with_the_reader(spark, tmp_path):
     b = Book.from_holding_lots(Market(G.tables(spark), G.AS_OF))
-    books = write_report_workbooks(ST.portfolio_statement(b.positions), ST.payment_schedule(b.flows, ordered=False))
+    books = write_report_workbooks(ST.portfolio_statement(b.positions, ST.DETAILED_COLUMNS), ST.payment_schedule(b.flows, ordered=False))
     got = {r.portfolio_id: r for r in books.collect()}
     assert set(got) == {1, 2}
     sheet = read_first_sheet(bytes(got[1].content))
     header = [sheet[1][c][0] for c in sorted(sheet[1])]
     assert header[:3] == ["ISIN", "Кількість", "Загальна сума придбання"]
+    assert {"Вид", "Валюта", "Курс валют"} <= set(header)
     # Positions, blank, total, blank, redeemed.
     firsts = [sheet.get(r, {}).get(1, (None, None))[0] for r in range(2, 7)]
     assert firsts == [G.ISIN["B"], G.ISIN["A"], None, "Разом", None] and sheet[7][1][0] == G.ISIN["D"]
@@ -57,6 +58,21 @@ def test_report_workbooks_open_with_the_reader(spark, tmp_path):
     assert [c.value for c in cells] == header and {c.portfolio_id for c in cells} == {1}
 
 
+def test_long_schedules_continue_in_further_files(spark):
+    b = Book.from_holding_lots(Market(G.tables(spark), G.AS_OF))
+    schedule = ST.payment_schedule(b.flows, ordered=False)
+    books = write_report_workbooks(ST.portfolio_statement(b.positions, ST.DETAILED_COLUMNS), schedule, file_rows=2).collect()
+    expected = {r.portfolio_id: r["count"] for r in schedule.groupBy("portfolio_id").count().collect()}
+    assert max(expected.values()) > 2
+    for portfolio, rows in expected.items():
+        parts = sorted((r.part, r.schedule_rows) for r in books if r.portfolio_id == portfolio)
+        assert [p for p, _ in parts] == list(range(1, len(parts) + 1))
+        assert sum(n for _, n in parts) == rows and all(n <= 2 for _, n in parts)
+    assert len({r.filename for r in books}) == len(books)
+    second = next(r for r in books if r.part == 2)
+    assert read_first_sheet(bytes(second.content))[2][1][0] in G.ISIN.values()  # the schedule, as there is no statement
+
+
 def test_headings_and_amounts_for_display(spark):
     df = spark.createDataFrame([(Decimal("1.005"), 2.675, "x")], "expenditure decimal(10,3), profitability double, isin string")
     shown = localize_headings(display_amounts(df, ["expenditure", "profitability"]), "statement").collect()[0]
