@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashladder.llm.small_world import SmallWorld
-from cashladder.llm.tables import stored
+from cashladder.llm.tables import spread, stored
 
 #: About the number of distinct vectors in a shard, and of queries in a block.
 SHARD, QUERY_BLOCK = 8192, 4096
@@ -83,7 +83,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
     norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     sizes = rows.groupBy("dim").agg(F.ceil(F.count("*") / SHARD).alias("shards"), F.max(norm).alias("longest"))
     sharded = rows.join(sizes, "dim").withColumn("shard", F.pmod(F.xxhash64("vector"), "shards"))
-    index = stored(sharded.select("dim", "shard", "longest", "id", "vector").groupBy("dim", "shard").applyInPandas(_index, _INDEX), "vector-index")
+    sharded = spread(sharded.select("dim", "shard", "longest", "id", "vector"), "dim", "shard")
+    index = stored(sharded.groupBy("dim", "shard").applyInPandas(_index, _INDEX), "vector-index")
 
     asked = usable(queries)
     blocks = asked.groupBy("dim").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks"))
@@ -91,6 +92,6 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
     asked = asked.groupBy("dim", "block").agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
     shards = index.groupBy("dim").agg(F.max("shard").alias("last"))
     sent = asked.join(shards, "dim").withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last"))))
-    found = index.join(sent, ["dim", "shard"]).groupBy("dim", "shard", "block").applyInPandas(_search(k), "query_id long, vec_id long, score double")
+    found = spread(index.join(sent, ["dim", "shard"]), "dim", "shard", "block").groupBy("dim", "shard", "block").applyInPandas(_search(k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
