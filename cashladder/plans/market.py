@@ -18,7 +18,7 @@ from cashladder.plans.context import Market, as_date
 from cashladder.plans.output import read_if_written, write_partition, write_table
 from cashladder.session import checkpoint_root, work_dir
 from cashladder.sources import feeds
-from cashladder.sources.tables import InputTables
+from cashladder.sources.tables import InputTables, SavedDownloads
 
 MARKET_COLUMNS = [
     "isin", "pay_date", "pay_val", "month_end", "maturity_date", "currency", "cptype", "nominal",
@@ -133,7 +133,18 @@ def run_market_refresh(spark: SparkSession, data_dir: str, out_dir: str, as_of=D
     wins.  Re-running for the same ``as_of`` replaces that date's partition.
     Returns the cash flows.
     """
-    m = market(spark, data_dir, as_of)
+    return _write_market(market(spark, data_dir, as_of), out_dir)
+
+
+def run_saved_market_refresh(
+    spark: SparkSession, register_path: str, rates_path: str, out_dir: str, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """The daily market job over folders of saved JSON downloads; same outputs as :func:`run_market_refresh`."""
+    tables = SavedDownloads(feeds.read_register_json(spark, register_path), feeds.read_fx_json(spark, rates_path))
+    return _write_market(Market(tables, as_date(as_of)), out_dir)
+
+
+def _write_market(m: Market, out_dir: str) -> DataFrame:
     flows = write_partition(m.flows.select(*MARKET_COLUMNS, "type"), f"{out_dir}/cashflows", "as_of", m.as_of)
     write_partition(
         register.register_quarantine(m.tables.bond_register), f"{out_dir}/register_quarantine", "as_of", m.as_of

@@ -18,9 +18,14 @@ def read_register_json(spark: SparkSession, path: str) -> DataFrame:
     """Read saved register downloads (JSON arrays of bonds) with the fixed schema.
 
     Multi-line JSON is not splittable, so parallelism comes from the number of
-    saved files.  ``fetched_at`` is taken from the record when present.
+    saved files.  A record without ``fetched_at`` takes the time its file was
+    last modified, so the latest download still wins.
     """
-    return spark.read.schema(BOND_REGISTER).option("multiLine", True).json(path)
+    saved = spark.read.schema(BOND_REGISTER).option("multiLine", True).json(path)
+    recorded = F.col("fetched_at")
+    return saved.withColumn(
+        "fetched_at", F.when(recorded.isNotNull(), recorded).otherwise(F.col("_metadata.file_modification_time"))
+    )
 
 
 def read_fx_json(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,3 +60,11 @@ class InputTables:
     @cached_property
     def bond_redemptions(self) -> DataFrame:
         return self._read("bond_redemptions")
+
+
+@dataclass(frozen=True)
+class SavedDownloads:
+    """The two market feeds when they are read from somewhere else than a folder of tables."""
+
+    bond_register: DataFrame
+    fx_feed: DataFrame

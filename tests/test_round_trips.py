@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal
 
 from cashladder import schemas
@@ -11,6 +12,7 @@ from cashladder.operators import statement as ST
 from cashladder.operators.display import display_amounts, localize_headings
 from cashladder.operators.workbooks import write_report_workbooks
 from cashladder.plans.context import Book, Market
+from cashladder.plans.market import run_saved_market_refresh
 from cashladder.sources import feeds
 from cashladder.sources.uploads import read_first_sheet, read_workbook_files
 from tests import golden as G
@@ -38,6 +40,23 @@ def test_json_feeds_read_with_fixed_schemas(spark, tmp_path):
     assert fx[0].rate == Decimal("41.2595") and fx[0].rate_date == dt.date(2025, 12, 26)
 
 
+def test_later_saved_download_wins_without_recorded_times(spark, tmp_path):
+    # Made-up downloads; the file with the smaller total is the later one.
+    for name, modified, total, value in (("a", 1_735_800_000, 5, "1100"), ("b", 1_735_700_000, 9, "1050")):
+        bond = {"cpcode": "UA4000000001", "nominal": 1000, "auk_proc": 15.5, "pgs_date": "2026-02-11", "cptype": "DCP",
+                "razm_date": "2024-02-14", "val_code": "UAH", "total_bonds": total,
+                "payments": [{"pay_date": "2026-02-11", "pay_val": value}]}
+        path = tmp_path / "register" / f"{name}.json"
+        path.parent.mkdir(exist_ok=True)
+        path.write_text(json.dumps([bond]))
+        os.utime(path, (modified, modified))
+    (tmp_path / "rates.json").write_text(json.dumps([{"r030": 840, "rate": 41.2, "cc": "USD", "exchangedate": "26.12.2024"}]))
+    flows = run_saved_market_refresh(
+        spark, str(tmp_path / "register"), str(tmp_path / "rates.json"), str(tmp_path / "out"), dt.date(2025, 1, 10)
+    )
+    assert [(r.isin, r.pay_val) for r in flows.collect()] == [("UA4000000001", Decimal("1100.00"))]
+
+
 def test_report_workbooks_open_with_the_reader(spark, tmp_path):
     b = Book.from_holding_lots(Market(G.tables(spark), G.AS_OF))
     books = write_report_workbooks(ST.portfolio_statement(b.positions, ST.DETAILED_COLUMNS), ST.payment_schedule(b.flows, ordered=False))
