@@ -108,3 +108,58 @@ def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], width: int
     p, q = chain[-1][0] + width, chain[-1][1] + width
     right, more = _extension(a[p:], b[q:])
     return start, p + right, other, q + right, equal + more
+
+
+def _columns(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], width: int) -> np.ndarray:
+    """The alignment along a chain, from start to end: words of ``a``, words of ``b`` and equal words of each column."""
+
+    def side_by_side(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.stack([np.ones(len(x), np.int64), np.ones(len(x), np.int64), x == y], axis=1)
+
+    p, q = chain[0]
+    n = min(p, q)
+    out = [side_by_side(a[p - n : p], b[q - n : q])]
+    for (p, q), (next_p, next_q) in zip(chain, chain[1:], strict=False):
+        if next_p - p != next_q - q:
+            n = min(width, next_p - p, next_q - q)
+            x, y = a[p + n : next_p], b[q + n : next_q]
+            left, _ = _extension(x, y)
+            right, _ = _extension(x[left:][::-1], y[left:][::-1])
+            inner_x, inner_y = x[left : len(x) - right], y[left : len(y) - right]
+            out += [side_by_side(a[p : p + n + left], b[q : q + n + left]), np.array([[len(inner_x), len(inner_y), common_words(inner_x.tolist(), inner_y.tolist())]])]
+            p, q = next_p - right, next_q - right
+        out.append(side_by_side(a[p:next_p], b[q:next_q]))
+    p, q = chain[-1]
+    n = min(len(a) - p, len(b) - q)
+    return np.concatenate([*out, side_by_side(a[p : p + n], b[q : q + n])])
+
+
+def stretches(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], width: int, min_words: int, percent: int) -> list[tuple[int, int, int, int, int]]:
+    """The passages along a chain, as :func:`align` gives them, that have ``min_words`` words of which ``percent`` are equal.
+
+    The whole chain if it is such a passage; else the longest part that is one, and those before and after it.
+    """
+    start, end, other, other_end, equal = whole = align(a, b, chain, width)
+    if end - start >= min_words and 100 * equal >= percent * max(end - start, other_end - other):
+        return [whole]
+    columns = _columns(a, b, chain, width)
+    at = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(columns, axis=0)])
+    same = np.concatenate([[False], (columns == 1).all(axis=1), [False]])
+    first, last = at[np.flatnonzero(same[1:] & ~same[:-1])], at[np.flatnonzero(same[:-1] & ~same[1:])]  # of each run of equal words
+    p, q = chain[0][0] - min(chain[0]), chain[0][1] - min(chain[0])
+    out, open_parts = [], [(0, len(first))]
+    while open_parts:
+        low, high = open_parts.pop()
+        best, found = min_words - 1, None
+        for i in range(low, high):
+            if last[high - 1, 0] - first[i, 0] <= best:
+                break
+            size = last[i:high] - first[i]
+            good = np.flatnonzero((size[:, 0] > best) & (100 * size[:, 2] >= percent * size[:, :2].max(axis=1)))
+            if len(good):
+                best, found = size[good[-1], 0], (i, i + int(good[-1]))
+        if found:
+            i, j = found
+            out.append((int(first[i, 0]) + p, int(last[j, 0]) + p, int(first[i, 1]) + q, int(last[j, 1]) + q, int(last[j, 2] - first[i, 2])))
+            open_parts += [(low, i), (j + 1, high)]
+    return sorted(out)

@@ -6,7 +6,8 @@
    passage that a third of all documents share gives one match per document and seed.
 3. The matches between two documents are chained where they advance in both.
 4. The words around each chain are fetched and aligned, which finds the passage's
-   exact borders and how much of it is equal.
+   exact borders and how much of it is equal.  Where a whole chain is not alike enough,
+   its parts are tried.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashladder.llm.chaining import align, chains
+from cashladder.llm.chaining import chains, stretches
 from cashladder.llm.tables import map_batches, sent, spread, stored, texts_of
 from cashladder.llm.textops import chunks, shingles, text_buffers, word_hashes, word_spans
 
@@ -105,8 +106,7 @@ def _aligned(min_words: int, percent: int):
                     first = parts[0][0] * BLOCK
                     sides.append((np.frombuffer(b"".join(w for _, w in parts), np.uint32), first, [p - first for p in places]))
                 (a, first, places), (b, other_first, others) = sides
-                start, end, other_start, other_end, equal = align(a, b, list(zip(places, others, strict=True)), SEED_WORDS)
-                if end - start >= min_words and 100 * equal >= percent * max(end - start, other_end - other_start):
+                for start, end, other_start, other_end, equal in stretches(a, b, list(zip(places, others, strict=True)), SEED_WORDS, min_words, percent):
                     found.append((row["id"], row["version"], start + first, end + first, row["other"], other_start + other_first, other_end + other_first, equal))
             columns = list(zip(*found, strict=True)) if found else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if n == "version" else pa.int64()) for c, n in zip(columns, names, strict=True)], names)

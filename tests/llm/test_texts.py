@@ -12,7 +12,7 @@ import pytest
 
 from cashladder.llm.bin_completion import pack
 from cashladder.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, encode_texts, read_ranks
-from cashladder.llm.chaining import align, chains, common_words
+from cashladder.llm.chaining import align, chains, common_words, stretches
 from cashladder.llm.exact_dedup import distinct_texts, exact_duplicates
 from cashladder.llm.html_text import extract_text, visible_text
 from cashladder.llm.language_id import identify_languages, learn_languages
@@ -232,6 +232,17 @@ def test_chains_and_alignment():
     assert align(a, b, [(10, 10), (60, 60)], 8) == (0, 100, 0, 100, 99)
 
 
+def test_passages_with_new_words_between():
+    """Two copied passages stay passages when the words between them are others, as many or more."""
+    b = np.arange(300)
+    for new in (30, 45):
+        a = np.concatenate([np.arange(1000, 1020), b[50:105], np.arange(2000, 2000 + new), b[135:190], np.arange(3000, 3020)])
+        shift = 75 + new - 135
+        chain = [(25, 55), (60, 90), (140 + shift, 140), (175 + shift, 175)]
+        assert stretches(a, b, chain, 8, 50, 80) == [(20, 75, 50, 105, 55), (75 + new, 130 + new, 135, 190, 55)]
+        assert stretches(a, b, chain, 8, 56, 80) == []
+
+
 def test_html():
     page = "<title>t</title><p>One <b>two</b>three<p>four<ul><li>a<li>b</ul><table><tr><td>1<td>22<tr><td>333<td>4</table><div hidden>no</div><div style='display: none'>no</div>end<script>'</p>'</script>&amp; x"
     assert visible_text(page) == "One twothree\n\nfour\n\n- a\n- b\n\n1    22\n333  4\n\nend& x"
