@@ -8,6 +8,10 @@
 4. The words around each chain are fetched and aligned, which finds the passage's
    exact borders and how much of it is equal.  Where a whole chain is not alike enough,
    its parts are tried.
+5. The first document that has a seed may hold no more than an excerpt of the passage.
+   Around seeds that are in no passage yet, every run of ``min_words`` words is matched
+   to the first document that has the whole run.  So no word-for-word passage depends on
+   what other documents hold.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cashladder.llm.chaining import chains, stretches
 from cashladder.llm.tables import map_batches, sent, spread, stored, texts_of
-from cashladder.llm.textops import chunks, shingles, text_buffers, word_hashes, word_spans
+from cashladder.llm.textops import chunks, long_shingles, shingles, text_buffers, word_hashes, word_spans
 
 #: Words of a seed, and seeds of which one is kept: 31 equal words in a row always share a seed.
 SEED_WORDS, SEED_WINDOW = 8, 24
@@ -55,6 +59,31 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), part.column("version").take(pa.array(row)), pa.array(places.astype(np.int32)), pa.array(hashes.view(np.int64))], ["id", "version", "place", "seed"])
 
 
+def _whole_runs(min_words: int):
+    """Every run of ``min_words`` words that holds one of the given places."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                data, offsets = text_buffers(part.column("text"))
+                starts, ends, at = word_spans(data, offsets)
+                words = word_hashes(data, starts, ends)
+                found = []
+                for a, b, places in zip(at, at[1:], part.column("places").to_pylist(), strict=False):
+                    runs = long_shingles(words[a:b], min_words)
+                    seeds = np.array(places, np.int64)
+                    edges = np.zeros(b - a + 2, np.int64)
+                    np.add.at(edges, np.maximum(seeds + SEED_WORDS - min_words, 0), 1)
+                    np.add.at(edges, seeds + 1, -1)
+                    wanted = np.flatnonzero(np.cumsum(edges)[: len(runs)] > 0)
+                    found.append((wanted, runs[wanted]))
+                row = pa.array(np.repeat(np.arange(len(found)), [len(p) for p, _ in found]))
+                places, hashes = (np.concatenate([x[k] for x in found]) for k in (0, 1))
+                yield pa.RecordBatch.from_arrays([part.column("id").take(row), part.column("version").take(row), pa.array(places.astype(np.int32)), pa.array(hashes.view(np.int64))], ["id", "version", "place", "seed"])
+
+    return run
+
+
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come sorted by both documents."""
     from pyspark import TaskContext
@@ -119,22 +148,19 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return texts_of(docs, id_col, text_col, F.hash(text_col).alias("version")).select("id", "version", "text")
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50, percent: int = 80) -> DataFrame:
-    """Passages of at least ``min_words`` words of which ``percent`` are equal, in order, in a document of smaller id.
+_SEEDS = "id long, version int, place int, seed long"
+_CHAINS = "chain long, id long, version int, other long, other_version int, places array<int>, other_places array<int>"
 
-    One row per passage and source: the document's id, ``version`` (a hash of its text), ``start_word`` and ``end_word``
-    (from 0, end excluded), ``source_id``, ``source_start``, ``source_end`` and ``equal_words``.  Words are runs without
-    ASCII white space, with A-Z lower-cased.  Passages may overlap.  The first document that has a passage is not listed for
-    it.  Null and short texts have no passages; rows without id take no part.  Rows that repeat an id are not compared
-    with each other.  Other columns are ignored.
-    """
-    texts = _texts(docs, id_col, text_col).where("id is not null and text is not null")
-    seeds = stored(texts.transform(map_batches, _seeds, "id long, version int, place int, seed long"), "seeds")
+
+def _first_matches(seeds: DataFrame) -> DataFrame:
+    """Each seed's place in the first document that has it, for all later documents."""
     first = seeds.groupBy("seed").agg(F.min(F.struct("id", "version", "place")).alias("first"), F.max("id").alias("last")).where("first.id < last")
-    matches = seeds.join(first, "seed").where("id > first.id").select("id", "version", "place", F.col("first.id").alias("other"), F.col("first.version").alias("other_version"), F.col("first.place").alias("other_place"))
-    matches = spread(matches, "id", "version").sortWithinPartitions("id", "version", "other", "other_version", "place")
-    pair = "id long, version int, other long, other_version int"
-    found = stored(matches.transform(map_batches, _chained, f"chain long, {pair}, places array<int>, other_places array<int>"), "chains")
+    other = [F.col(f"first.{c}").alias(n) for c, n in (("id", "other"), ("version", "other_version"), ("place", "other_place"))]
+    return seeds.join(first, "seed").where("id > first.id").select("seed", "id", "version", "place", *other)
+
+
+def _passages(texts: DataFrame, found: DataFrame, min_words: int, percent: int) -> DataFrame:
+    """Fetch the words around chains, align them, and keep what is alike enough."""
 
     def wanted(side: int, id_: str, version: str, places: str) -> DataFrame:
         blocks = F.sequence(F.floor(F.greatest(F.element_at(places, 1) - MARGIN, F.lit(0)) / BLOCK), F.floor((F.element_at(places, -1) + SEED_WORDS + MARGIN) / BLOCK))
@@ -145,7 +171,36 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     blocks = texts.join(sent(concerned, "documents-with-seeds"), ["id", "version"], "left_semi").transform(map_batches, _blocks, "id long, version int, block int, words binary").dropDuplicates(["id", "version", "block"])
     parts = wanted_blocks.join(blocks, ["id", "version", "block"]).groupBy("chain").agg(F.collect_list(F.struct("side", "block", "words")).alias("parts"))
     schema = "id long, version int, start_word long, end_word long, source_id long, source_start long, source_end long, equal_words long"
-    return found.join(parts, "chain").transform(map_batches, _aligned(min_words, percent), schema).withColumnRenamed("id", id_col)
+    return found.join(parts, "chain").transform(map_batches, _aligned(min_words, percent), schema)
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50, percent: int = 80) -> DataFrame:
+    """Passages of at least ``min_words`` words of which ``percent`` are equal, in order, in a document of smaller id.
+
+    One row per passage and source: the document's id, ``version`` (a hash of its text), ``start_word`` and ``end_word``
+    (from 0, end excluded), ``source_id``, ``source_start``, ``source_end`` and ``equal_words``.  Words are runs without
+    ASCII white space, with A-Z lower-cased.  Passages may overlap.  The first document that has a passage is not listed for
+    it.  Null and short texts have no passages; rows without id take no part.  Rows that repeat an id are not compared
+    with each other.  Other columns are ignored.
+    """
+    texts = _texts(docs, id_col, text_col).where("id is not null and text is not null")
+    run = max(min_words, SEED_WORDS)
+    seeds = stored(texts.transform(map_batches, _seeds, _SEEDS), "seeds")
+    matches = stored(_first_matches(seeds), "matches")
+    ordered = spread(matches, "id", "version").sortWithinPartitions("id", "version", "other", "other_version", "place")
+    chained = stored(ordered.transform(map_batches, _chained, _CHAINS), "chains")
+    passages = stored(_passages(texts, chained, min_words, percent), "passages")
+
+    covered = passages.select(F.col("id").alias("d"), F.col("version").alias("v"), "start_word", "end_word")
+    inside = (F.col("id") == F.col("d")) & (F.col("version") == F.col("v")) & (F.col("place") >= F.col("start_word")) & (F.col("place") + SEED_WORDS <= F.col("end_word"))
+    left = matches.join(covered, inside, "left_anti").select("seed").distinct()
+    places = seeds.join(sent(left, "seeds-left"), "seed", "left_semi").groupBy("id", "version").agg(F.collect_list("place").alias("places"))
+    runs = stored(texts.join(sent(places, "places-left"), ["id", "version"]).transform(map_batches, _whole_runs(run), _SEEDS), "runs")
+    pair = ["id", "version", "other", "other_version"]
+    ends = _first_matches(runs).groupBy(*pair, (F.col("place") - F.col("other_place")).alias("shift")).agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    last = F.col("high") + run - SEED_WORDS
+    both = ends.select(F.monotonically_increasing_id().alias("chain"), *pair, F.array("low", last).alias("places"), F.array(F.col("low") - F.col("shift"), last - F.col("shift")).alias("other_places"))
+    return passages.union(_passages(texts, stored(both, "whole-runs"), min_words, percent)).distinct().withColumnRenamed("id", id_col)
 
 
 def _cut(text: str, spans: list[tuple[int, int]]) -> str:

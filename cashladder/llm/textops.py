@@ -121,6 +121,16 @@ def shingles(words: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
+def long_shingles(words: np.ndarray, n: int) -> np.ndarray:
+    """Hash of every run of ``n`` words of one text, in a time that doesn't depend on ``n``; none if it has fewer words."""
+    if len(words) < n:
+        return np.zeros(0, np.uint64)
+    up, down = _power_tables(max(_SLICE, len(words)))
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * up[: len(words)], out=sums[1:])
+    return mix((sums[n:] - sums[:-n]) * down[: len(words) - n + 1])
+
+
 def shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, sorted."""
     data, offsets = text_buffers(column)

@@ -224,6 +224,18 @@ def test_passages(docs, empty, texts):
     assert repeated_passages(empty).count() == 0
 
 
+def test_passages_of_which_earlier_documents_have_excerpts(spark):
+    """Made-up texts: short excerpts in many earlier documents don't hide who has the whole passage."""
+    rows = []
+    for k in range(12):
+        passage = _words(80, 100 + k)
+        for n, start in enumerate((0, 20, 40)):
+            rows.append((100 * k + n, " ".join([*_words(30, 1000 + 10 * k + n), *passage[start : start + 40], *_words(30, 2000 + 10 * k + n)])))
+        rows += [(100 * k + n, " ".join([*_words(30, 3000 + 10 * k + n), *passage, *_words(30, 4000 + 10 * k + n)])) for n in (50, 51)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id, r.start_word, r.end_word) for r in found} == {(100 * k + 51, 100 * k + 50, 30, 110) for k in range(12)}
+
+
 def test_chains_and_alignment():
     assert chains([(0, 0), (10, 10), (20, 20), (25, 5), (30, 30), (200, 200)], 8) == [[(0, 0), (10, 10), (20, 20), (30, 30)], [(25, 5)], [(200, 200)]]
     assert common_words([1, 2, 3, 4, 5], [2, 9, 4, 5, 1]) == 3
