@@ -2,7 +2,8 @@
 
 The model factors a word's probability into that of its class, given all words
 before it, and that of the word within its class.  A gated recurrent network
-predicts classes; it is trained on a bounded sample.  The probabilities within
+predicts classes.  It starts from a sample; then every training document teaches it,
+in tasks whose weights are averaged after each round.  The probabilities within
 classes come from the counts of all words of all training documents.
 
 A common word is a class of its own.  Other words are classed by their spelling
@@ -31,8 +32,12 @@ from cashladder.llm.textops import LOWER, chunks, text_buffers, word_hashes, wor
 COMMON = 200_000
 #: Words that are classes of their own, and classes of spellings.
 OWN_CLASSES, SPELLING_CLASSES = 96, 32
-#: About the most documents that the network is trained on.
+#: About the most documents that the network starts from, before all others teach it.
 FIT_DOCS = 3000
+#: Rounds in which tasks teach the network, each with its share of the documents.
+ROUNDS = 2
+#: Tasks that add up what the others have gathered.
+ADDERS = 16
 #: Words gathered before they are counted, or scored, together.
 GATHER = 2_000_000
 #: A word's key: the upper bits of its hash, and a spelling group in the lower.
@@ -74,29 +79,94 @@ def _keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([keys[a:b].view(np.int64) for a, b in zip(at, at[1:], strict=False)], pa.list_(pa.int64()))], ["keys"])
 
 
+def _own_words(common: np.ndarray) -> np.ndarray:
+    """Sorted keys of the words that are classes of their own; ``common``: keys from the most frequent on."""
+    return np.sort(common[common != _END][:OWN_CLASSES])
+
+
+def _company(own: np.ndarray):
+    """How often each spelling occurs beside each common word in a task's texts, and how often at all, in ``ADDERS`` parts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        company = np.zeros((_SPELLINGS, len(own) + 1))
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                keys, at = word_keys(part.column("text"))
+                place = np.minimum(np.searchsorted(own, keys), len(own) - 1)
+                known = own[place] == keys
+                for a, b in zip(at, at[1:], strict=False):
+                    around = np.sqrt(np.bincount(place[a:b][known[a:b]], minlength=len(own)) / (b - a))
+                    spellings, n = np.unique((keys[a:b][~known[a:b]] & _END).astype(np.int64), return_counts=True)
+                    company[spellings] += n[:, None] * np.append(around, 1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(ADDERS), pa.int32()), pa.array([x.tobytes() for x in np.split(company, ADDERS)], pa.binary())], ["part", "sums"])
+
+    return run
+
+
+def _taught(classes: Classes, weights: dict[str, np.ndarray]):
+    """A task's weights after it has read its texts, times its number of words, and that number."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        model = ClassModel(classes.n)
+        model.weights = {k: w.copy() for k, w in weights.items()}
+        texts, size, total = [], 0, 0
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                keys, at = word_keys(part.column("text"))
+                own = classes(keys)
+                texts += [own[a:b] for a, b in zip(at, at[1:], strict=False)]
+                size, total = size + len(keys), total + len(keys)
+                if size > GATHER:
+                    model.go_on(texts)
+                    texts, size = [], 0
+        model.go_on(texts)
+        if total:
+            sums = np.append(np.concatenate([w.ravel() for w in model.weights.values()]).astype(np.float64), 1) * total
+            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId() % ADDERS], pa.int32()), pa.array([sums.tobytes()], pa.binary())], ["part", "sums"])
+
+    return run
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, values in zip(batch.column("part").to_pylist(), batch.column("sums").to_pylist(), strict=True):
+            sums[part] = sums.get(part, 0) + np.frombuffer(values)
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["part", "sums"])
+
+
+def _gathered(texts: DataFrame, run) -> list[np.ndarray]:
+    """What tasks have gathered from ``texts``, added up by part."""
+    schema = "part int, sums binary"
+    rows = texts.select("text").transform(map_batches, run, schema).repartition(ADDERS, "part").transform(map_batches, _added, schema).collect()
+    return [np.frombuffer(r["sums"]) for r in sorted(rows, key=lambda r: r["part"])]
+
+
+def _teach(model: ClassModel, classes: Classes, learned: DataFrame) -> None:
+    """Every document of ``learned`` teaches the network once."""
+    for k in range(ROUNDS):
+        sums = _gathered(learned.where(F.pmod(F.xxhash64("id", F.lit("round")), F.lit(ROUNDS)) == k), _taught(classes, model.weights))
+        if sums:
+            *mean, _ = np.split(sum(sums)[:-1] / sum(sums)[-1], np.cumsum([w.size for w in model.weights.values()]))
+            model.weights = {n: x.reshape(w.shape).astype(np.float32) for (n, w), x in zip(model.weights.items(), mean, strict=True)}
+
+
 class Classes:
     """Assigns every possible word to a class."""
 
-    def __init__(self, common: np.ndarray, texts: list[np.ndarray]):
-        """``common``: keys from the most frequent on; ``texts``: keys of sample texts, to group spellings."""
-        own = common[common != _END][:OWN_CLASSES]
-        self.own = np.sort(own)
+    def __init__(self, own: np.ndarray, company: np.ndarray | None):
+        """``own``: sorted keys of the words that are classes; ``company``: as :func:`_company` counts it, to group spellings."""
+        self.own = own
         self.n = len(own) + SPELLING_CLASSES + 1
         self.of_spelling = np.full(_SPELLINGS, len(own), dtype=np.int16)
         self.of_spelling[_END] = self.n - 1
-        if texts and len(own):
-            self.of_spelling[: _SPELLINGS - 1] += self._grouped(texts)
+        if company is not None:
+            self.of_spelling[: _SPELLINGS - 1] += self._grouped(company[:, :-1], company[:, -1])
 
-    def _grouped(self, texts: list[np.ndarray]) -> np.ndarray:
+    def _grouped(self, company: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """Group spellings by the common words of the texts that they occur in (k-means)."""
-        company, weight = np.zeros((_SPELLINGS, len(self.own))), np.zeros(_SPELLINGS)
-        for keys in texts:
-            place = np.minimum(np.searchsorted(self.own, keys), len(self.own) - 1)
-            known = self.own[place] == keys
-            around = np.sqrt(np.bincount(place[known], minlength=len(self.own)) / len(keys))
-            spellings = np.bincount((keys[~known] & _END).astype(np.int64), minlength=_SPELLINGS)
-            company += spellings[:, None] * around
-            weight += spellings
         points = (company / np.maximum(weight, 1)[:, None])[: _SPELLINGS - 1]
         weight = weight[: _SPELLINGS - 1]
         centres = points[np.argsort(-weight, kind="stable")[:SPELLING_CLASSES]]
@@ -169,9 +239,11 @@ def score_documents(docs: DataFrame, training, id_col: str = "doc_id", text_col:
     share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < min(1.0, fit_docs / docs_learned) * 1_000_000
     sample = learned.where(share).select("text").transform(map_batches, _keys_of, "keys array<long>").toArrow()["keys"]
     sample = [np.asarray(x.values).astype(np.int64).view(np.uint64) for x in sample]
-    classes = Classes(keys, sample)
+    own = _own_words(keys)
+    classes = Classes(own, np.concatenate(_gathered(learned, _company(own))).reshape(_SPELLINGS, -1) if len(own) else None)
     model = ClassModel(classes.n)
     model.fit([classes(x) for x in sample])
+    _teach(model, classes, learned)
 
     # Within a class, seen words give up a little of their counts to unseen ones.
     less = once / (once + 2 * twice) if once else 0.5

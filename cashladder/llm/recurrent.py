@@ -96,10 +96,18 @@ class ClassModel:
         target, seen, _ = self._laid_out(texts, min(n, len(texts)))
         counts = np.bincount(target[target < self.classes], minlength=self.classes)
         self.weights["b"] = np.log((counts + 0.5) / (counts + 0.5).sum()).astype(np.float32)
+        self._descend(target, seen, max(epochs, -(-LEAST_UPDATES // -(-len(target) // WINDOW))), rate)
+
+    def go_on(self, texts: list[np.ndarray], rate: float = 0.003) -> None:
+        """Learn from more texts, each read once; few texts are read in fewer lanes, as the weights would hardly move else."""
+        if texts:
+            n = min(128, max(8, sum(len(t) for t in texts) // (WINDOW * LEAST_UPDATES)))
+            target, seen, _ = self._laid_out(texts, min(n, len(texts)))
+            self._descend(target, seen, 1, rate)
+
+    def _descend(self, target: np.ndarray, seen: np.ndarray, epochs: int, rate: float) -> None:
         moments = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in self.weights.items()}
-        windows = -(-len(target) // WINDOW)
-        epochs = max(epochs, -(-LEAST_UPDATES // windows))
-        updates, total = 0, epochs * windows
+        updates, total = 0, epochs * -(-len(target) // WINDOW)
         for _ in range(epochs):
             h = np.zeros((target.shape[1], self.hidden), dtype=np.float32)
             for at in range(0, len(target), WINDOW):

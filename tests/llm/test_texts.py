@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cashladder.llm.bin_completion import pack
@@ -212,6 +213,23 @@ def test_language_model(spark, docs, empty):
     assert score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_learns_from_all_documents(spark):
+    """Made-up texts that count downwards, when the first sample had only upward ones: they must teach the network, too."""
+    from cashladder.llm import lm_scoring as lm
+
+    rng = random.Random(6)
+    text = lambda step: " ".join(f"w{(k * step + first) % 20}" for first in [rng.randrange(20)] for k in range(60))
+    keys = lambda rows: [lm.word_keys(pa.array([t]))[0] for t in rows]
+    own = lm._own_words(np.unique(np.concatenate(keys([text(1)]))))
+    classes = lm.Classes(own, None)
+    model = lm.ClassModel(classes.n)
+    model.fit([classes(x) for x in keys([text(1) for _ in range(50)])])
+    held = [classes(x) for x in keys([text(-1) for _ in range(50)])]
+    before = model.log_likelihood(held).sum()
+    lm._teach(model, classes, spark.createDataFrame([(i, text(-1)) for i in range(2000)], "id long, text string").repartition(2))
+    assert model.log_likelihood(held).sum() > 0.5 * before
+
+
 def test_passages(docs, empty, texts):
     found = repeated_passages(docs)
     spans = {(r.doc_id, r.source_id): (r.start_word, r.end_word) for r in found.collect()}
