@@ -2,6 +2,7 @@
 
 from cashladder.functions.columns import (
     display_date,
+    end_of_day,
     iso_date,
     month_end,
     month_start_sequence,
@@ -9,4 +10,5 @@ from cashladder.functions.columns import (
     ratio,
     round_half_up,
     to_decimal,
+    utc_date,
 )

@@ -6,6 +6,8 @@ built-in functions, so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,16 @@ def iso_date(c) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def utc_date(c) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
+def end_of_day(day: dt.date) -> Column:
+    """The first instant after ``day`` in UTC."""
+    return F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc))
+
+
 def month_end(c) -> Column:
     """Last day of the date's month; a month end maps to itself."""
     return F.last_day(_col(c))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashladder.operators.joins import broadcast_bounded
@@ -34,6 +34,27 @@ def supported_fx_rates(fx_feed: DataFrame, as_of: dt.date) -> DataFrame:
     return latest.unionByName(uah)
 
 
+def daily_rates(fx_feed: DataFrame, last_day: dt.date) -> DataFrame:
+    """The rate in force on every calendar day up to ``last_day``: the latest one published by then.
+
+    Columns ``currency, day, rate`` for the dollar and the euro.  Looking up the rate of a day is then an equality join,
+    and the table is bounded by the calendar.
+    """
+    published = read_fx_rates(fx_feed).where(F.col("r030").isin(*SUPPORTED_FX_CODES) & (F.col("rate_date") <= F.lit(last_day)))
+    published = published.groupBy("r030", "rate_date").agg(F.max("cc").alias("currency"), F.max("rate").alias("rate"))
+    following = F.lead("rate_date").over(Window.partitionBy("r030").orderBy("rate_date"))
+    until = F.coalesce(F.date_sub(following, 1), F.lit(last_day))
+    return published.withColumn("until", until).select("currency", F.explode(F.sequence("rate_date", "until", F.expr("interval 1 day"))).alias("day"), "rate")
+
+
+def rate_on(df: DataFrame, fx_feed: DataFrame, last_day: dt.date, currency: str, day: str, name: str) -> DataFrame:
+    """Add ``name``, the hryvnia rate of ``currency`` on ``day``; 1 for hryvnia, NULL if none was published by then."""
+    rates = daily_rates(fx_feed, last_day).select(F.col("currency").alias("__cc"), F.col("day").alias("__day"), F.col("rate").alias("__rate"))
+    joined = df.join(broadcast_bounded(rates), (F.col(currency) == F.col("__cc")) & (F.col(day) == F.col("__day")), "left")
+    one = F.when(F.col(currency) == "UAH", F.lit(1).cast("decimal(10,4)"))
+    return joined.withColumn(name, F.coalesce(one, "__rate")).drop("__cc", "__day", "__rate")
+
+
 def attach_fx(flows: DataFrame, rates: DataFrame, currency_col: str = "currency") -> DataFrame:
     """Add ``exchange_rate`` (hryvnia per unit) by exact currency code, and ``fx_missing``.
 

@@ -17,7 +17,7 @@ from cashladder.operators import fx as FX
 from cashladder.plans.context import Market, as_date
 from cashladder.plans.output import read_if_written, write_partition, write_table
 from cashladder.session import checkpoint_root, work_dir
-from cashladder.sources import feeds
+from cashladder.sources import downloads, feeds
 from cashladder.sources.tables import InputTables, SavedDownloads
 
 MARKET_COLUMNS = [
@@ -144,6 +144,26 @@ def run_saved_market_refresh(
     return _write_market(Market(tables, as_date(as_of)), out_dir)
 
 
+def run_saved_downloads(spark: SparkSession, saved: DataFrame, out_dir: str) -> DataFrame:
+    """Download job: turn saved register files into the table ``bond_register.parquet`` that the market jobs read.
+
+    Each bond keeps its row from the latest readable file that holds it, so a bond missing from the newest file stays.
+    Files that aren't one whole JSON array are listed in ``unreadable_files`` with the reason and give no rows.  Returns
+    the register as stored.
+    """
+    objects = write_table(downloads.cut_downloads(saved), f"{out_dir}/objects")
+    write_table(downloads.unreadable_downloads(objects), f"{out_dir}/unreadable_files")
+    rows = downloads.downloaded_register(objects).where("cpcode is not null")
+    return write_table(register.latest_rows(rows, ["cpcode"], ["fetched_at", "total_bonds"]), f"{out_dir}/bond_register.parquet")
+
+
+def saved_downloads_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the download job over the saved files; returns the current register with the file of each row."""
+    stored = run_saved_downloads(spark, InputTables(spark, data_dir).saved_downloads, work_dir(spark, "downloads"))
+    first = ["cpcode", "fetched_at", "file_name"]
+    return stored.select(*first, *[c for c in stored.columns if c not in first])
+
+
 def _write_market(m: Market, out_dir: str) -> DataFrame:
     flows = write_partition(m.flows.select(*MARKET_COLUMNS, "type"), f"{out_dir}/cashflows", "as_of", m.as_of)
     write_partition(

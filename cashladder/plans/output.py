@@ -1,8 +1,8 @@
 """Writing job outputs.
 
 Outputs are Parquet folders partitioned by the run's key (for example the
-valuation date) and written with dynamic partition overwrite, so re-running
-a job for the same key replaces exactly that key's rows and nothing else.
+valuation date).  Re-running a job for the same key replaces exactly that key's
+rows, also when it has none any more, and nothing else.
 """
 
 from __future__ import annotations
@@ -19,13 +19,7 @@ def write_partition(df: DataFrame, path: str, key: str, value) -> DataFrame:
     """Replace the ``key=value`` partition of the Parquet table at ``path``; returns its rows as stored."""
     if isinstance(value, dt.date):
         value = value.isoformat()
-    (
-        df.withColumn(key, F.lit(value))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-        .parquet(path)
-    )
+    df.write.mode("overwrite").parquet(f"{path}/{key}={value}")
     schema = StructType([*df.schema.fields, StructField(key, StringType())])
     return df.sparkSession.read.schema(schema).parquet(path).filter(F.col(key) == F.lit(str(value))).drop(key)
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cashladder.config import DEFAULT_AS_OF
+from cashladder.config import DEFAULT_AS_OF, ROLLFORWARD_END, ROLLFORWARD_START
 from cashladder.operators import analytics as A
+from cashladder.operators import income, isin_repair, rollforward
 from cashladder.operators import holdings as H
 from cashladder.operators import register as R
 from cashladder.operators import statement as S
 from cashladder.plans.context import Book, Market, as_date
-from cashladder.plans.output import write_partition
+from cashladder.plans.output import write_partition, write_table
 from cashladder.session import work_dir
 from cashladder.sources.tables import InputTables
 
@@ -176,3 +178,46 @@ def portfolio_reports_build(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
 
     ladder = run_portfolio_reports(spark, current_book(spark, data_dir, as_of), work_dir(spark, "reports"))
     return ladder.select("portfolio_id", "month_end", "total_pay_val")
+
+
+def expected_income_rollforward(spark: SparkSession, data_dir: str, start=ROLLFORWARD_START, end=ROLLFORWARD_END) -> DataFrame:
+    """Per portfolio, what changed its expected income between two dates."""
+    t = InputTables(spark, data_dir)
+    return rollforward.expected_income_rollforward(t.holding_lots, t.bond_register, t.fx_feed, as_date(start), as_date(end))
+
+
+def _dated_lots(tables: InputTables) -> DataFrame:
+    return H.distinct_lots(tables.holding_lots, (*H.LOT_COLUMNS, "recorded_at"))
+
+
+def received_interest_tax(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Interest that each portfolio received per quarter, at the payment day's rate, and the profit tax on it."""
+    m = Market(InputTables(spark, data_dir), as_date(as_of))
+    return income.received_interest_tax(_dated_lots(m.tables), m.domestic, m.tables.bond_redemptions, m.tables.fx_feed, m.as_of)
+
+
+def currency_profit_split(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Profit of foreign-currency positions, split into what the bond earns and what exchange rates did."""
+    m = Market(InputTables(spark, data_dir), as_date(as_of))
+    return income.currency_profit_split(_dated_lots(m.tables), m.flows, m.tables.fx_feed, m.as_of)
+
+
+def run_isin_repair(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Clean-up job: write ``holding_lots.parquet`` with mistyped ISINs repaired and ``unrepaired_lots``.
+
+    The first has the form of the holdings table, so every other job reads it as is.  Returns the report on all lots whose
+    ISIN isn't exactly a register code, as stored.
+    """
+    t = InputTables(spark, data_dir)
+    lots = _dated_lots(t)
+    codes = t.bond_register.select(F.col("cpcode").alias("code")).distinct()
+    unknown = lots.join(codes.select(F.col("code").alias("isin")), "isin", "left_anti")
+    report = write_table(isin_repair.repair_isins(unknown, codes), f"{out_dir}/isin_report")
+    write_table(report.where("repaired_isin is null"), f"{out_dir}/unrepaired_lots")
+    write_table(isin_repair.repaired_lots(lots, report).select(t.holding_lots.columns), f"{out_dir}/holding_lots.parquet")
+    return report
+
+
+def holdings_isin_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ISIN clean-up job; returns which bond each mistyped ISIN means."""
+    return run_isin_repair(spark, data_dir, work_dir(spark, "isin-repair"))

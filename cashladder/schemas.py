@@ -104,6 +104,10 @@ PURCHASE_SCENARIOS = T.StructType(
 
 BOND_REDEMPTIONS = "cpcode string, redeem_date date, principal decimal(12,2)"
 
+AUCTION_RESULTS = "auction_id long, isin string, settle_date date, price decimal(12,2)"
+
+SAVED_DOWNLOADS = "file_name string, saved_at timestamp, body string"
+
 INPUT_SCHEMAS = {
     "bond_register": BOND_REGISTER,
     "fx_feed": FX_FEED,
@@ -113,6 +117,8 @@ INPUT_SCHEMAS = {
     "auction_notices": AUCTION_NOTICES,
     "purchase_scenarios": PURCHASE_SCENARIOS,
     "bond_redemptions": BOND_REDEMPTIONS,
+    "auction_results": AUCTION_RESULTS,
+    "saved_downloads": SAVED_DOWNLOADS,
 }
 
 # Column headers a holdings workbook must carry, in check order:

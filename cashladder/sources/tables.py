@@ -61,6 +61,14 @@ class InputTables:
     def bond_redemptions(self) -> DataFrame:
         return self._read("bond_redemptions")
 
+    @cached_property
+    def auction_results(self) -> DataFrame:
+        return self._read("auction_results")
+
+    @cached_property
+    def saved_downloads(self) -> DataFrame:
+        return self._read("saved_downloads")
+
 
 @dataclass(frozen=True)
 class SavedDownloads:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cashladder.schemas import INPUT_SCHEMAS
 
@@ -43,15 +45,16 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_changelog(spark: SparkSession, path: str, schema_df: DataFrame | None = None) -> DataFrame | None:
-    """All partitions of a changelog table, or ``None`` when nothing was written yet."""
+def read_changelog(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """All rows of a changelog table, with their ``batch_id``; none before its first batch with rows."""
+    own = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = StructType([*own.fields, StructField(BATCH, LongType())])
     try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        text = str(exc)
-        if "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text or "does not exist" in text:
-            return None
-        raise
+        return spark.read.schema(rows).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], rows)
 
 
 def run_until_caught_up(query) -> None:

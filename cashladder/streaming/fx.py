@@ -34,7 +34,7 @@ def start_fx_latest(spark: SparkSession, source: str, out: str, checkpoint: str,
 
 def current_rates(spark: SparkSession, out: str) -> DataFrame:
     """Latest rate per currency over all batches: an older date never replaces a newer one."""
-    rows = read_changelog(spark, f"{out}/latest")
+    rows = read_changelog(spark, f"{out}/latest", "r030 int, cc string, rate decimal(10,4), rate_date date")
     return latest_rates(rows.drop("batch_id"))
 
 

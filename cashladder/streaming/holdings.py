@@ -18,6 +18,11 @@ from cashladder.streaming.common import (
 )
 
 HOLDING_COLUMNS = LOT_COLUMNS + ["recorded_at"]
+LOTS = (
+    "lot_id long, portfolio_id long, row_no int, isin string, quantity long, expenditure decimal(18,2), "
+    "tax decimal(5,4), recorded_at timestamp"
+)
+MONTHS = "portfolio_id long, month_end date, total_pay_val decimal(38,6)"
 
 
 def add_new_lots(batch: DataFrame, table_path: str, batch_id: int) -> DataFrame:
@@ -27,12 +32,10 @@ def add_new_lots(batch: DataFrame, table_path: str, batch_id: int) -> DataFrame:
     """
     spark = batch.sparkSession
     new = batch.select(*HOLDING_COLUMNS).dropDuplicates(["lot_id"])
-    known = read_changelog(spark, table_path)
-    if known is not None:
-        new = new.join(known.where(F.col(BATCH) < batch_id).select("lot_id"), "lot_id", "left_anti")
+    known = read_changelog(spark, table_path, LOTS)
+    new = new.join(known.where(F.col(BATCH) < batch_id).select("lot_id"), "lot_id", "left_anti")
     write_batch_partition(new, table_path, batch_id)
-    stored = read_changelog(spark, table_path)
-    return new.limit(0) if stored is None else stored.where(F.col(BATCH) == batch_id).select(*HOLDING_COLUMNS)
+    return read_changelog(spark, table_path, LOTS).where(F.col(BATCH) == batch_id).select(*HOLDING_COLUMNS)
 
 
 def start_holdings_dedup(
@@ -55,10 +58,7 @@ def holdings_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     run_until_caught_up(
         start_holdings_dedup(spark, table_source(data_dir, "holding_lots"), f"{base}/holdings", f"{base}/checkpoint")
     )
-    return spark.read.schema(
-        "lot_id long, portfolio_id long, row_no int, isin string, quantity long, "
-        "expenditure decimal(18,2), tax decimal(5,4), recorded_at timestamp"
-    ).parquet(f"{base}/holdings")
+    return read_changelog(spark, f"{base}/holdings", LOTS).drop(BATCH)
 
 
 def _ladder_batch(months: DataFrame, out: str):
@@ -71,7 +71,7 @@ def _ladder_batch(months: DataFrame, out: str):
         contrib = L.monthly_payments(batch, months)
         write_batch_partition(contrib, f"{out}/contributions", batch_id)
         touched = batch.select("portfolio_id").distinct()
-        all_contrib = spark.read.parquet(f"{out}/contributions").filter(F.col(BATCH) <= batch_id)
+        all_contrib = read_changelog(spark, f"{out}/contributions", MONTHS).filter(F.col(BATCH) <= batch_id)
         monthly = (
             all_contrib.join(touched, "portfolio_id", "left_semi")
             .groupBy("portfolio_id", "month_end")
@@ -103,9 +103,7 @@ def start_holdings_ladder(
 
 def current_ladder(spark: SparkSession, out: str) -> DataFrame:
     """Each portfolio's ladder as last rebuilt (rows of its latest batch)."""
-    rows = read_changelog(spark, f"{out}/ladder")
-    if rows is None:
-        return spark.createDataFrame([], "portfolio_id long, month_end date, total_pay_val decimal(38,6)")
+    rows = read_changelog(spark, f"{out}/ladder", MONTHS)
     latest = rows.groupBy("portfolio_id").agg(F.max(BATCH).alias(BATCH))
     return rows.join(latest, ["portfolio_id", BATCH]).select("portfolio_id", "month_end", "total_pay_val")
 

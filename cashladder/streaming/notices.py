@@ -34,10 +34,7 @@ def start_notice_offers(spark: SparkSession, source: str, out: str, checkpoint:
 
 
 def current_offers(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_changelog(spark, f"{out}/offers")
-    if rows is None:
-        return spark.createDataFrame([], "auction_id long, offer_pos int, isin string, raw_text string")
-    return rows.select("auction_id", "offer_pos", "isin", "raw_text")
+    return read_changelog(spark, f"{out}/offers", "auction_id long, offer_pos int, isin string, raw_text string").drop("batch_id")
 
 
 def notice_stream_offers(spark: SparkSession, data_dir: str) -> DataFrame:

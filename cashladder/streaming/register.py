@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cashladder.operators import register as R
+from cashladder.schemas import BOND_REGISTER
 from cashladder.session import checkpoint_root, work_dir
 from cashladder.streaming.common import read_changelog, read_stream, run_until_caught_up, table_source, write_batch_partition
 
@@ -26,7 +27,8 @@ def start_register_upsert(spark: SparkSession, source: str, out: str, checkpoint
 
 def current_register(spark: SparkSession, out: str) -> DataFrame:
     """The securities table: all batch states merged (order-independent, idempotent)."""
-    states = read_changelog(spark, f"{out}/states")
+    columns = R.register_state(spark.createDataFrame([], BOND_REGISTER)).schema
+    states = read_changelog(spark, f"{out}/states", columns)
     merged = R.merge_register_states(states.drop("batch_id"))
     return R.state_as_snapshot(merged)
 

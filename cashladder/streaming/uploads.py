@@ -39,12 +39,11 @@ def start_upload_intake(spark: SparkSession, source: str, out: str, checkpoint:
 
 def current_holdings(spark: SparkSession, out: str) -> DataFrame:
     """Each portfolio's holdings from its latest accepted upload (by time, then id)."""
-    rows = read_changelog(spark, f"{out}/accepted")
-    if rows is None:
-        return spark.createDataFrame(
-            [], "portfolio_id long, upload_id long, row_no int, isin string, quantity long, "
-            "expenditure decimal(18,2), tax decimal(5,4)"
-        )
+    columns = (
+        "portfolio_id long, upload_id long, row_no int, isin string, quantity long, expenditure decimal(18,2), "
+        "tax decimal(5,4), uploaded_at timestamp"
+    )
+    rows = read_changelog(spark, f"{out}/accepted", columns)
     rows = rows.drop("batch_id").dropDuplicates(["upload_id", "row_no"])
     chosen = rows.groupBy("portfolio_id").agg(
         F.max_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("upload_id")

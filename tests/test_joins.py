@@ -12,7 +12,7 @@ from cashladder.plans import ladders
 
 def _copy(folder, tmp_path):
     out = str(tmp_path / "tables")
-    shutil.copytree(folder, out, ignore=lambda d, names: [n for n in names if n.split(".")[0] not in ("bond_register", "fx_feed", "holding_lots")])
+    shutil.copytree(folder, out, copy_function=shutil.copyfile, ignore=lambda d, names: [n for n in names if n.split(".")[0] not in ("bond_register", "fx_feed", "holding_lots")])
     return out
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cashladder.operators import register as R
 from cashladder.plans import auctions, intake, ladders
 from cashladder.plans.context import Market
+from cashladder.schemas import INPUT_SCHEMAS
 from cashladder.sources.tables import InputTables
 from cashladder.streaming import fx, holdings, notices, register, uploads
 from cashladder.streaming.common import run_until_caught_up
@@ -115,3 +116,28 @@ def test_notice_stream_matches_batch_offers(spark, sf0001, tmp_path):
     )
     expected = auctions.auction_offers(spark, sf0001)
     assert_same_rows(notices.current_offers(spark, out).toPandas(), expected.toPandas())
+
+
+def test_streams_without_rows(spark, tmp_path):
+    """A feed that holds no rows yet gives an empty result, not an error."""
+    for table in ("fx_feed", "bond_register", "holding_lots", "auction_notices", "portfolio_uploads"):
+        spark.createDataFrame([], INPUT_SCHEMAS[table]).write.parquet(str(tmp_path / f"{table}.parquet"))
+    streams = (
+        fx.fx_stream_latest, register.register_stream_upsert, holdings.holdings_stream_dedup, holdings.holdings_stream_ladder,
+        notices.notice_stream_offers, uploads.upload_stream_intake,
+    )
+    for run in streams:
+        assert run(spark, str(tmp_path)).count() == 0
+
+
+def test_ladder_stream_may_begin_without_payments(spark, sf0001, tmp_path):
+    """The first micro-batch brings only lots of unknown bonds, so it adds no months."""
+    market, source = Market(InputTables(spark, sf0001)), str(tmp_path / "source")
+    lots = InputTables(spark, sf0001).holding_lots.distinct()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    lots.limit(5).withColumn("isin", F.lit("none")).withColumn("lot_id", -F.col("lot_id")).write.parquet(source)
+    run_until_caught_up(holdings.start_holdings_ladder(spark, source, market, out, ckpt))
+    assert holdings.current_ladder(spark, out).count() == 0
+    lots.write.mode("append").parquet(source)
+    run_until_caught_up(holdings.start_holdings_ladder(spark, source, market, out, ckpt))
+    assert_same_rows(holdings.current_ladder(spark, out).toPandas(), ladders.monthly_ladder(spark, sf0001).toPandas())
