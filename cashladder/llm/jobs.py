@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashladder.llm.alignment import align_tokenizers
 from cashladder.llm.byte_bpe import encode_texts
 from cashladder.llm.exact_dedup import exact_duplicates
 from cashladder.llm.html_text import extract_text
@@ -15,6 +16,7 @@ from cashladder.llm.nearest import nearest_vectors
 from cashladder.llm.ngram_jaccard import ngram_jaccard_components
 from cashladder.llm.packing import pack_documents
 from cashladder.llm.passages import repeated_passages
+from cashladder.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +81,15 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share with earlier ones."""
     return repeated_passages(_table(spark, folder, "documents")).drop("version")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each other in every document."""
+    return align_tokenizers(_table(spark, folder, "documents"))[0]
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic; a third of them is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    model = learn_toxicity(docs, _table(spark, folder, "labels").where(~_held_out(3, 1)))
+    return score_toxicity(docs, model).select("doc_id", _held_out(3, 1).alias("held_out"), "score", "predicted")
