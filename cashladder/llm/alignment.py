@@ -26,6 +26,10 @@ from cashladder.llm.textops import chunks
 
 #: Tokens of the first tokenizer in one lane.
 LANE_TOKENS = 128
+#: Distinct words whose ids a task remembers.
+CACHE = 300_000
+#: New words that are encoded together.
+LINE_WORDS = 64
 
 _FACTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 _SCHEMA = f"id long, row long, {_FACTS}, pairs array<long>, times array<long>"
@@ -108,6 +112,65 @@ class PieceTokenizer:
         return np.array(self.model.encode(text, num_threads=1), np.int64)
 
 
+class TokenPairs:
+    """Both tokenizers' ids of texts, put together from those of their words.
+
+    Neither joins tokens over a single space between two other characters, so the ids of a word with that space are the
+    same in every text, and each distinct word is encoded once.  Texts with other white space around words are encoded
+    whole, and so are those that a tokenizer doesn't give back byte for byte.
+    """
+
+    def __init__(self, a: ByteTokenizer, b: PieceTokenizer):
+        self.a, self.b = a, b
+        self.known_a: dict[str, bytes | None] = {}
+        self.known_b: dict[str, bytes | None] = {}
+        self.a_begins, self.b_begins = (np.array([t.startswith(b" ") for t in x.tokens]) for x in (a, b))
+        self.by_word = not any(b" " in token.lstrip(b" ") for token in b.tokens)
+
+    def _same(self, text: str, ids_a: list[int], ids_b: list[int]) -> bool:
+        return b"".join(map(self.a.tokens.__getitem__, ids_a)) == (" " + text).encode() == b"".join(map(self.b.tokens.__getitem__, ids_b))
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words all at once; a token that begins with a space begins a word."""
+        self.known_a.update(dict.fromkeys(words)), self.known_b.update(dict.fromkeys(words))
+        plain = [w for w in words if w and "▁" not in w and not w[0].isspace() and not w[-1].isspace()]
+        if not plain:
+            return
+        lines = [" ".join(plain[k : k + LINE_WORDS]) for k in range(0, len(plain), LINE_WORDS)]
+        text = " ".join(lines)
+        a, b = self.a(" " + text), np.concatenate(self.b.model.encode(lines, num_threads=1)).astype(np.int64)
+        if self._same(text, a.tolist(), b.tolist()):
+            self.known_a.update(zip(plain, self._words(a, self.a_begins), strict=True))
+            self.known_b.update(zip(plain, self._words(b, self.b_begins), strict=True))
+        elif len(plain) > 1:  # words that aren't given back stay unknown
+            self._learn({*plain[::2]}), self._learn({*plain[1::2]})
+
+    @staticmethod
+    def _words(ids: np.ndarray, begins: np.ndarray) -> list[bytes]:
+        starts, raw = np.flatnonzero(begins[ids]) * 4, ids.astype(np.int32).tobytes()
+        return [raw[i:j] for i, j in zip(starts.tolist(), [*starts[1:].tolist(), len(raw)], strict=True)]
+
+    def _whole(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        a, b = self.a(" " + text), self.b(text)
+        return (a, b) if self._same(text, a.tolist(), b.tolist()) else None
+
+    def __call__(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
+        """Ids of each text, None for one without tokens."""
+        split = [text.split(" ") if self.by_word else [""] for text in texts]
+        every = set().union(*split)
+        if len(self.known_a) + len(every) > CACHE:
+            self.known_a, self.known_b = {}, {}
+        self._learn(every.difference(self.known_a))
+        out = []
+        for text, words in zip(texts, split, strict=True):
+            parts = [*map(self.known_a.__getitem__, words)]
+            if None in parts:
+                out.append(self._whole(text) if text else None)
+            else:
+                out.append((np.frombuffer(b"".join(parts), np.int32), np.frombuffer(b"".join(map(self.known_b.__getitem__, words)), np.int32)))
+        return out
+
+
 class _Writer:
     """Digests of the groups, written as ``a1,a2|b1;a3|b2,b3``: each token's text stands ready with what may follow it."""
 
@@ -129,22 +192,18 @@ def _aligned(tokenizer_json: str, piece_model: bytes):
 
         a, b = ByteTokenizer(tokenizer_json), PieceTokenizer(piece_model)
         length_a, length_b = np.array(list(map(len, a.tokens))), np.array(list(map(len, b.tokens)))
-        write, width = _Writer(len(a.tokens), len(b.tokens)), len(b.tokens)
+        encode, write, width = TokenPairs(a, b), _Writer(len(a.tokens), len(b.tokens)), len(b.tokens)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in chunks(batch, "text"):
-                cut, ids_a, ids_b = [], [], []
-                for k, text in enumerate(part.column("text").to_pylist()):
-                    if not text:
-                        continue
-                    whole, own_a, own_b = b" " + text.encode(), a(" " + text), b(text)
-                    if b"".join(map(a.tokens.__getitem__, own_a.tolist())) == whole == b"".join(map(b.tokens.__getitem__, own_b.tolist())):
-                        cut.append(k), ids_a.append(own_a), ids_b.append(own_b)
+                found = encode([text or "" for text in part.column("text").to_pylist()])
+                cut = [k for k, ids in enumerate(found) if ids]
+                ids_a, ids_b = zip(*filter(None, found), strict=True) if cut else ((), ())
                 facts, digests = np.zeros((4, len(part)), np.int64), [""] * len(part)
                 pairs, times, sizes = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(part), np.int64)
                 if cut:
                     first_a, first_b = (np.cumsum([0, *map(len, ids)]) for ids in (ids_a, ids_b))
-                    all_a, all_b = np.concatenate(ids_a), np.concatenate(ids_b)
+                    all_a, all_b = (np.concatenate(ids).astype(np.int64) for ids in (ids_a, ids_b))
                     links_a, links_b, cuts = merge_lockstep(np.cumsum(length_a[all_a]), np.cumsum(length_b[all_b]), first_a)
                     group = np.cumsum(cuts) - cuts
                     group_a, group_b = np.empty_like(all_a), np.empty_like(all_b)
@@ -191,8 +250,9 @@ def align_tokenizers(docs: DataFrame, tokenizer_path: str | None = None, model_p
 
     width = len(PieceTokenizer(model).tokens)
     counts = stored(met.groupBy("pair").agg(F.sum("times").alias("count")), "pair-counts").withColumn("b", F.col("pair") % width)
-    highest = counts.groupBy("b").agg(F.max("count").alias("highest"))
-    counts = counts.join(F.broadcast(highest), "b").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))  # one row per B id
+    highest = F.broadcast(counts.groupBy("b").agg(F.max("count").alias("highest")))  # one row per B id
+    counts = counts.join(highest, "b").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
+    counts = stored(counts, "pair-ranks")  # so that Spark knows its size: it grows with the language, not with the corpus
 
     sums = met.join(counts, "pair").groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times"))).alias("n_best"), F.sum(F.col("times") * F.col("count")).alias("count_sum"))
     zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
