@@ -93,8 +93,12 @@ def windows(at: np.ndarray, number: np.ndarray, none: int) -> tuple[np.ndarray,
     return np.where(place < length[text][:, None], padded[np.minimum(at[text][:, None] + place, len(number))], none), text
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return np.tanh(x * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
+def _sigmoid(x: np.ndarray) -> None:
+    """The logistic function, in place."""
+    x *= np.float32(0.5)
+    np.tanh(x, out=x)
+    x += np.float32(1)
+    x *= np.float32(0.5)
 
 
 def _sums(of: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
@@ -120,19 +124,19 @@ class AttentiveGru:
         self.updates = 0
 
     def frozen(self) -> AttentiveGru:
-        """The network without what only training needs, and with half as many bytes in its tables."""
+        """The network without what only training needs."""
         out = object.__new__(AttentiveGru)
-        out.weights, out.tables = self.weights, {k: t.astype(np.float16) for k, t in self.tables.items()}
+        out.weights, out.tables = self.weights, self.tables
         return out
 
     def _inputs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each word's input, and one over the root of its number of letter sequences."""
         share = (1 / np.sqrt(np.maximum(1, np.bincount(words.of, minlength=len(words.rows))))).astype(np.float32)
-        parts, step = np.zeros((len(words.rows), WIDTH), np.float32), 1 << 15
+        parts, step = np.zeros((len(words.rows), WIDTH), np.float32), 1 << 12
         for k in range(0, len(words.rows), step):
             i, j = np.searchsorted(words.of, (k, k + step))
-            parts[k : k + step] = _sums(words.of[i:j] - k, self.tables["letters"][words.letters[i:j]].astype(np.float32), min(step, len(parts) - k))
-        return np.concatenate([self.tables["word"][words.rows].astype(np.float32), parts * share[:, None]], axis=1), share
+            parts[k : k + step] = _sums(words.of[i:j] - k, np.take(self.tables["letters"], words.letters[i:j], axis=0), min(step, len(parts) - k))
+        return np.concatenate([self.tables["word"][words.rows], parts * share[:, None]], axis=1), share
 
     def gates(self, words: Words) -> np.ndarray:
         """What each word adds to the gates, by direction; a last row of zeros stands for no word."""
@@ -143,24 +147,34 @@ class AttentiveGru:
     def _run(self, gates: np.ndarray, rows: np.ndarray, trail: list | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Logits, attention and values by window and place.  No word leaves an empty state empty."""
         h, out = np.zeros((2, len(rows), HIDDEN), np.float32), np.empty((2, WINDOW, len(rows), 2), np.float32)
-        for t in range(WINDOW):
-            x = np.stack([gates[0][rows[:, t]], gates[1][rows[:, WINDOW - 1 - t]]])
-            u = h @ self.weights["u"]
-            both = _sigmoid(x[..., : 2 * HIDDEN] + u[..., : 2 * HIDDEN])
+        places, x = np.ascontiguousarray(rows.T, np.intp), np.empty((2, len(rows), 3 * HIDDEN), np.float32)
+        weights = np.concatenate([self.weights["u"], self.weights["out"]], axis=-1)  # a state is read in the step behind it
+        for t in range(WINDOW + 1):
+            u = h @ weights
+            if t:
+                out[0, t - 1], out[1, WINDOW - t] = u[..., 3 * HIDDEN :]
+            if t == WINDOW:
+                break
+            np.take(gates[0], places[t], axis=0, out=x[0], mode="clip")
+            np.take(gates[1], places[WINDOW - 1 - t], axis=0, out=x[1], mode="clip")
+            both = x[..., : 2 * HIDDEN] + u[..., : 2 * HIDDEN]
+            _sigmoid(both)
             z, r = both[..., :HIDDEN], both[..., HIDDEN:]
-            new = np.tanh(x[..., 2 * HIDDEN :] + r * u[..., 2 * HIDDEN :])
-            before, h = h, new + z * (h - new)
-            read = h @ self.weights["out"]
-            out[0, t], out[1, WINDOW - 1 - t] = read
+            new = r * u[..., 2 * HIDDEN : 3 * HIDDEN]
+            new += x[..., 2 * HIDDEN :]
+            np.tanh(new, out=new)
+            before, h = h, h - new
+            h *= z
+            h += new
             if trail is not None:
-                trail.append((before, z, r, new, u[..., 2 * HIDDEN :], h))
+                trail.append((before, z, r, new, u[..., 2 * HIDDEN : 3 * HIDDEN], h))
         read = out.sum(axis=0).transpose(1, 0, 2)
         focus = np.where(rows < gates.shape[1] - 1, read[..., 0], -np.inf)
         focus = np.exp(focus - focus.max(axis=1, keepdims=True))
         focus /= focus.sum(axis=1, keepdims=True)
         return (focus * read[..., 1]).sum(axis=1) + self.weights["b"], focus, read[..., 1]
 
-    def logits(self, gates: np.ndarray, rows: np.ndarray, step: int = 2048) -> np.ndarray:
+    def logits(self, gates: np.ndarray, rows: np.ndarray, step: int = 1024) -> np.ndarray:
         """The logit of every window."""
         return np.concatenate([np.zeros(0, np.float32), *[self._run(gates, rows[k : k + step])[0] for k in range(0, len(rows), step)]])
 
