@@ -25,26 +25,19 @@ LOTS = (
 MONTHS = "portfolio_id long, month_end date, total_pay_val decimal(38,6)"
 
 
-def add_new_lots(batch: DataFrame, table_path: str, batch_id: int) -> DataFrame:
-    """Append the batch's lots that no earlier batch brought, however late they are, and return them.
-
-    A replayed batch overwrites its own partition, so every lot is kept once.
-    """
-    spark = batch.sparkSession
-    new = batch.select(*HOLDING_COLUMNS).dropDuplicates(["lot_id"])
-    known = read_changelog(spark, table_path, LOTS)
-    new = new.join(known.where(F.col(BATCH) < batch_id).select("lot_id"), "lot_id", "left_anti")
-    write_batch_partition(new, table_path, batch_id)
-    return read_changelog(spark, table_path, LOTS).where(F.col(BATCH) == batch_id).select(*HOLDING_COLUMNS)
-
-
 def start_holdings_dedup(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files_per_trigger: int | None = None
 ):
-    """Append each new lot once to the Parquet holdings table."""
+    """Append each new lot once to the Parquet holdings table, however late it is.
+
+    The lots seen so far are Spark's own keyed state, so a micro-batch looks up its own lots only.
+    """
     return (
         read_stream(spark, source, "holding_lots", max_files_per_trigger)
-        .writeStream.foreachBatch(lambda batch, batch_id: add_new_lots(batch, table_path, batch_id) and None)
+        .select(*HOLDING_COLUMNS)
+        .dropDuplicates(["lot_id"])
+        .writeStream.format("parquet")
+        .option("path", table_path)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -61,51 +54,33 @@ def holdings_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_changelog(spark, f"{base}/holdings", LOTS).drop(BATCH)
 
 
-def _ladder_batch(months: DataFrame, out: str):
-    """foreachBatch handler: record the batch's monthly contributions, then rebuild
-    the ladders of the portfolios it touched."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = add_new_lots(batch, f"{out}/lots", batch_id)
-        contrib = L.monthly_payments(batch, months)
-        write_batch_partition(contrib, f"{out}/contributions", batch_id)
-        touched = batch.select("portfolio_id").distinct()
-        all_contrib = read_changelog(spark, f"{out}/contributions", MONTHS).filter(F.col(BATCH) <= batch_id)
-        monthly = (
-            all_contrib.join(touched, "portfolio_id", "left_semi")
-            .groupBy("portfolio_id", "month_end")
-            .agg(F.sum("total_pay_val").cast("decimal(38,6)").alias("total_pay_val"))
-        )
-        ladder = L.monthly_ladder(L.ladder_frame(monthly, ["portfolio_id"]), ["portfolio_id"])
-        write_batch_partition(ladder, f"{out}/ladder", batch_id)
-
-    return handle
-
-
 def start_holdings_ladder(
     spark: SparkSession, source: str, market: Market, out: str, checkpoint: str, max_files_per_trigger: int | None = None
 ):
-    """Keep every portfolio's ladder current as lots stream in.
+    """Keep every portfolio's monthly income current as lots stream in.
 
-    Lots that no earlier batch brought are valued against the
-    static market table; each batch appends its monthly contributions and
-    rewrites the ladders of the portfolios it touched.
+    New lots are first taken into the table ``lots``; this returns when that is done.  The returned query values them
+    against the market and adds them to totals per portfolio and month, which are Spark's keyed state.  A micro-batch
+    touches only the totals that it changes and appends those to ``months``; a large portfolio is summed in many tasks.
     """
+    lots = f"{out}/lots"
+    run_until_caught_up(start_holdings_dedup(spark, source, lots, f"{checkpoint}/lots", max_files_per_trigger))
+    new = read_stream(spark, lots, "holding_lots", max_files_per_trigger)
     return (
-        read_stream(spark, source, "holding_lots", max_files_per_trigger)
-        .writeStream.foreachBatch(_ladder_batch(market.months, out))
-        .option("checkpointLocation", checkpoint)
+        L.monthly_payments(new, market.months)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda changed, batch_id: write_batch_partition(changed, f"{out}/months", batch_id))
+        .option("checkpointLocation", f"{checkpoint}/ladder")
         .trigger(availableNow=True)
         .start()
     )
 
 
 def current_ladder(spark: SparkSession, out: str) -> DataFrame:
-    """Each portfolio's ladder as last rebuilt (rows of its latest batch)."""
-    rows = read_changelog(spark, f"{out}/ladder", MONTHS)
-    latest = rows.groupBy("portfolio_id").agg(F.max(BATCH).alias(BATCH))
-    return rows.join(latest, ["portfolio_id", BATCH]).select("portfolio_id", "month_end", "total_pay_val")
+    """Each portfolio's gap-free ladder from the latest total of each of its months."""
+    changes = read_changelog(spark, f"{out}/months", MONTHS)
+    latest = changes.groupBy("portfolio_id", "month_end").agg(F.max_by("total_pay_val", BATCH).alias("total_pay_val"))
+    return L.monthly_ladder(L.ladder_frame(latest, ["portfolio_id"]), ["portfolio_id"])
 
 
 def holdings_stream_ladder(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -283,3 +283,23 @@ def test_pages_are_read_as_markup(spark):
     df = spark.createDataFrame([(k, dt.datetime(2026, 1, 1), v) for k, v in pages.items()], "auction_id long, fetched_at timestamp, html string")
     got = {r.auction_id: (r.auction_date_text, r.doc_url, r.error) for r in N.extract_auction_notices(df, BASE).collect()}
     assert got == {1: ("01.02.2026", BASE + "/n.docx?v=2", None), 2: ("5 \u2013 6", None, "no_link"), 3: (None, None, "no_table")}
+
+
+def test_counts_of_bad_cells(spark):
+    """Made-up workbooks with a known number of empty and mistyped cells in each column."""
+    cells = U.read_portfolio_workbooks(U.decode_portfolio_uploads(spark.createDataFrame([
+        _upload(1, 11, _xlsx([H + ["Note"], ["UA1", 1.5, 10, "x", None], [7, "2", None, 0.1, "n"], [None, 3.0, "9", "", None], [8, 4, 5, 0.2, None]])),
+        _upload(2, 12, _xlsx([H, ["UA1", 2.0, 10, 0.18]])),
+    ], schemas.PORTFOLIO_UPLOADS)))
+    empty = {(r.upload_id, r.header): r.empty_cells for r in I.check_empty_cells(cells).collect()}
+    assert empty == {(1, H[0]): 1, (1, H[2]): 1, (1, H[3]): 1, (1, "Note"): 3}
+    bad = {(r.upload_id, r.header): r.bad_cells for r in I.check_column_types(cells).collect()}
+    assert bad == {(1, H[0]): 2, (1, H[1]): 2, (1, H[2]): 1, (1, H[3]): 1}
+
+
+def test_workbooks_are_opened_once(spark, sf0001):
+    """The holdings of a job are planned on stored cells, not on another reading of the workbooks."""
+    from cashladder.plans.intake import intake
+
+    plan = intake(spark, sf0001).holdings._jdf.queryExecution().toString()
+    assert "MapInPandas" not in plan

@@ -14,6 +14,7 @@ from cashladder.operators import recommend as R
 from cashladder.operators import register as REG
 from cashladder.operators import scenarios as S
 from cashladder.operators import statement as ST
+from cashladder.operators.display import bond_fact_sheet
 from cashladder.plans.context import Book, Market
 from cashladder.sources import notices as N
 from tests import golden as G
@@ -115,3 +116,12 @@ def test_statements(book):
         (2, "total", "Разом", 15, 18000, 17400, -492, None, -2.7333),
     ]
     assert [r.pay_date_text for r in rows if r.portfolio_id == 1] == ["30-04-2025", "14-05-2025", None, "Погашена"]
+
+
+def test_fact_sheet(book):
+    """Bond A: 16 % left to receive; dates as people write them; redeemed and external bonds have no sheet."""
+    sheets = {r.isin: r for r in bond_fact_sheet(book.market.flows, book.market.current).collect()}
+    assert set(sheets) == {G.ISIN[k] for k in "ABCEFH"}
+    a = sheets[G.ISIN["A"]]
+    assert (a.maturity_date, a.issue_date, a.type, a.currency, a.pay_period) == ("01-01-2030", "01-01-2020", f"bond {G.ISIN['A']}", "UAH", 182)
+    assert (a.nominal, a.auk_proc, a.emit_name, a.total_bonds, a.profitability) == (1000, 10, "Treasury", 1000000, 16)
