@@ -14,15 +14,20 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cashladder.llm.patricia import PatriciaTrie
-from cashladder.llm.tables import map_batches, shuffle_partitions, texts_of
+from cashladder.llm.tables import limit_batches, map_batches, shuffle_partitions, texts_of
+from cashladder.llm.textops import chunks
 
 #: Bytes of text that a task's trie holds before it passes subtrees on.
 TRIE_BYTES = 24 << 20
 #: Bytes of text in one output batch.
 BATCH_BYTES = 4 << 20
 
+#: Where texts meet; the names leave room for any column of a table.
+_PLACE = ("text__length", "text__hash")
+
 _GROUPS = "length long, hash long, body binary, best long, n long"
 
 
@@ -110,14 +115,52 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
-def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """The rows of ``docs``, whole, one for each distinct text: that of the ``smallest`` or ``largest`` id."""
+def _first_in_task(id_col: str, text_col: str, keep: str):
+    """Rows whose text is new to the task, or whose id is better than those before; each with its length and hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = PatriciaTrie(min if keep == "smallest" else max)
+        for batch in batches:
+            for part in chunks(batch, text_col):
+                stays, lengths, hashes = [], [], []
+                for k, (id_, text) in enumerate(zip(part.column(id_col).cast(pa.int64()).to_pylist(), part.column(text_col), strict=True)):
+                    body = normalised(text.as_py())
+                    if trie.insert(body, id_):
+                        stays.append(k), lengths.append(len(body))
+                        hashes.append(int.from_bytes(hashlib.sha256(body).digest()[:8], "little", signed=True))
+                    if trie.root.weight > TRIE_BYTES:
+                        for _ in trie.spill(TRIE_BYTES // 2):
+                            pass  # a text met again is passed on again
+                rows = part.take(pa.array(stays, pa.int64()))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(lengths, pa.int64()), pa.array(hashes, pa.int64())], [*rows.schema.names, *_PLACE])
 
-    @F.arrow_udf("binary")
-    def digest(column: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(normalised(text.as_py())).digest() for text in column], pa.binary())
+    return run
 
-    texts = texts_of(docs, id_col, text_col)
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("id"), digest(F.col(text_col)).alias("sha"))
-    stays = rows.join(_groups(texts, keep), "sha").where(F.col("id").eqNullSafe(F.col("keep")))
-    return stays.dropDuplicates(["sha"]).select("doc.*")
+
+def _first_of_all(text_col: str):
+    """The first row of each text; rows come sorted by length and hash, the best id first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, trie = None, PatriciaTrie()
+        for batch in batches:
+            stays = []
+            for k, (place, text) in enumerate(zip(zip(*(batch.column(c).to_pylist() for c in _PLACE), strict=True), batch.column(text_col), strict=True)):
+                if place != last:
+                    last, trie = place, PatriciaTrie()
+                if trie.insert(normalised(text.as_py()), 0):
+                    stays.append(k)
+            yield batch.take(pa.array(stays, pa.int64())).drop_columns(list(_PLACE))
+
+    return run
+
+
+def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
+    """The rows of ``docs``, whole, one for each distinct text: that of the ``smallest`` or ``largest`` id.
+
+    Each row is shuffled once at most, with its text.  Rows without id stay only if no row with the same text has one.
+    """
+    limit_batches(docs)
+    placed = StructType([*docs.schema.fields, *(StructField(c, LongType()) for c in _PLACE)])
+    first = docs.transform(map_batches, _first_in_task(id_col, text_col, keep), placed).repartition(shuffle_partitions(docs), *_PLACE)
+    best = F.asc_nulls_last(id_col) if keep == "smallest" else F.desc_nulls_last(id_col)
+    return first.sortWithinPartitions(*_PLACE, best).transform(map_batches, _first_of_all(text_col), docs.schema)

@@ -32,6 +32,8 @@ from cashladder.llm.textops import chunks, mix, shingle_sets
 
 #: A missed pair at the threshold is less likely than this.
 MISS = 1e-9
+#: Keys of a large set, unless a low threshold needs more.
+MOST_KEYS = 100
 #: Most sets, and about the most n-grams, in a block.
 BLOCK_SETS = 2048
 BLOCK_TOKENS = 1_000_000
@@ -39,13 +41,25 @@ BLOCK_TOKENS = 1_000_000
 PIVOTS = 24
 
 
+def _key_sizes(t: float) -> tuple[int, int]:
+    """How many hashes make a key, and how many keys a large set needs so that partners within the threshold share one.
+
+    More hashes need more keys, but fewer sets meet by chance.  The fewest are taken with which two sets that are half
+    as similar as the threshold share no more than a quarter of a key on average, or as many as ``MOST_KEYS`` allow.
+    """
+    keys = lambda smallest: math.ceil(math.log(MISS) / math.log(1 - t**smallest))
+    smallest = 1
+    while keys(smallest) * (t / 2) ** smallest > 0.25 and keys(smallest + 1) <= MOST_KEYS:
+        smallest += 1
+    return smallest, keys(smallest)
+
+
 def _segment_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which sets within the threshold share at least one; see the module's text."""
     if not len(tokens):
         return tokens
     t = percent / 100
-    smallest = max(1, int(math.log(0.5) / math.log(t))) if t < 1 else 64
-    most = math.ceil(math.log(MISS) / math.log(1 - t**smallest)) if t < 1 else 1
+    smallest, most = _key_sizes(t) if t < 1 else (64, 1)
     step = math.log(1 / t) * (1 + 1e-9) if t < 1 else 1e-6
     band = int(math.log(len(tokens)) / step)
     keys = []

@@ -10,6 +10,7 @@ task, whatever the number of documents.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -25,10 +26,13 @@ from cashladder.llm.tables import map_batches, stored, texts_of
 from cashladder.llm.textops import chunks
 
 #: Distinct words, and parts of words, whose ids a task remembers.
-CACHE = 300_000
+CACHE = 600_000
 #: Marks that may close a word (no apostrophe, which can belong to it).
 _CLOSING = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
+#: A full stop or comma behind a letter or digit and before white space, which is a token of its own.
+_SENTENCE_MARK = re.compile(rb"[.,](?<=[a-z0-9].)(?=\s)")
+
 _PIECES = "id long, piece int, start long, length long, ids_crc32 long, task int, number long"
 
 #: Byte-level BPE writes bytes that are no printable Latin-1 characters as the characters from 256 on.
@@ -77,15 +81,18 @@ class WordIds:
             self.parts.update(zip(other, [raw[i:j] for i, j in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist(), strict=True)], strict=True))
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.lower().split() for text in texts]
+        split = [_SENTENCE_MARK.sub(rb" \g<0>", text.lower()).split() for text in texts]
         every = set().union(*split)
         new = every.difference(self.words)
         if len(self.words) + len(new) > CACHE:
             self.words, new = {}, every
+        plain = [*filter(bytes.isalpha, new)]  # lower-case ASCII letters only: no normalising, no splitting
+        tokenize = self.tokenizer.model.tokenize
+        self.words.update(zip(plain, [array("I", [x.id for x in tokenize(word.decode())]).tobytes() for word in plain], strict=True))
         pairs = []
-        for word in new:
+        for word in new.difference(plain):
             stem = word.rstrip(_CLOSING)
-            if stem and (stem[-1] < 128 and stem[-1:].isalnum() or stem[-1] >= 128 and stem.decode()[-1].isalpha()):
+            if stem and (stem[-1] < 128 and stem[-1:].isalnum() or stem[-1] >= 128 and stem.decode()[-1].lower()[-1].isalpha()):
                 pairs.append((word, stem, word[len(stem) :]))
             else:
                 pairs.append((word, word, b""))
@@ -120,11 +127,10 @@ def _pieces(tokenizer_json: str, capacity: int, end_id: int, keep_ids: bool):
                         rows.append((id_, piece, at // 4, length, zlib.crc32(own), task, int(seen[length])))
                         seen[length] += 1
                         if keep_ids:
-                            parts.append(own)
+                            parts.append(pa.compress(own, "zstd", asbytes=True))
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
                 if keep_ids:
-                    offsets = np.cumsum([0, *(r[3] for r in rows)]).astype(np.int32)
-                    columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), "<i4"))))
+                    columns.append(pa.array(parts, pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names + ["ids"] * keep_ids)
 
     return run
@@ -156,7 +162,12 @@ def _placed(places: dict, columns: list[str]):
                 k = np.searchsorted(first, numbers[rows], side="right") - 1
                 sequence[rows] = start[k] + numbers[rows] - first[k]
                 offset[rows] = at[k]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(sequence), pa.array(offset)], [*columns, "sequence_id", "offset"])
+            fixed = [batch.column(c) for c in columns]
+            if "ids" in columns:
+                raw = b"".join([pa.decompress(ids.as_buffer(), 4 * n, "zstd", asbytes=True) for ids, n in zip(batch.column("ids"), lengths.tolist(), strict=True)])
+                at = pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32))
+                fixed[columns.index("ids")] = pa.ListArray.from_arrays(at, pa.array(np.frombuffer(raw, "<i4")))
+            yield pa.RecordBatch.from_arrays([*fixed, pa.array(sequence), pa.array(offset)], [*columns, "sequence_id", "offset"])
 
     return run
 
@@ -173,7 +184,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
     texts = texts_of(docs, id_col, text_col)
-    pieces = stored(texts.transform(map_batches, _pieces(tokenizer, capacity, end_id, keep_ids), _PIECES + ", ids array<int>" * keep_ids), "pieces")
+    pieces = stored(texts.transform(map_batches, _pieces(tokenizer, capacity, end_id, keep_ids), _PIECES + ", ids binary" * keep_ids), "pieces")
 
     per_task = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
@@ -182,5 +193,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
 
     numbered = pieces.join(per_task, ["task", "length"]).withColumn("number", F.col("number") + F.col("before"))
     columns = ["id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
-    schema = ", ".join(f"{c} {numbered.schema[c].dataType.simpleString()}" for c in columns) + ", sequence_id long, offset long"
+    kinds = {c: numbered.schema[c].dataType.simpleString() for c in columns} | {"ids": "array<int>"}
+    schema = ", ".join(f"{c} {kinds[c]}" for c in columns) + ", sequence_id long, offset long"
     return numbered.select(*columns, "number").transform(map_batches, _placed(_places(counts, capacity), columns), schema).withColumnRenamed("id", id_col)

@@ -34,7 +34,8 @@ class PatriciaTrie:
     def __init__(self, better: Callable = min):
         self.root, self.better = Node(b"", 0), better
 
-    def insert(self, text: bytes, best: int | None, count: int = 1) -> None:
+    def insert(self, text: bytes, best: int | None, count: int = 1) -> bool:
+        """Add a string; whether it is new or ``best`` is better than its identifiers so far."""
         node, path = self.root, [self.root]
         while node.end < len(text):
             at = node.end
@@ -50,12 +51,14 @@ class PatriciaTrie:
                     child = upper
             node.below[text[at]] = node = child
             path.append(node)
-        if not node.count:
+        new, before = not node.count, node.best
+        if new:
             node.text = text
             for x in path:
                 x.weight += len(text) + 64
         node.count += count
         node.best = best if node.best is None else node.best if best is None else self.better(node.best, best)
+        return new or node.best != before
 
     def terminals(self, node: Node | None = None) -> Iterator[tuple[bytes, int | None, int]]:
         """Text, best identifier and count of every string that ends at or below ``node``."""

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cashladder.session import work_dir
 
@@ -21,15 +22,20 @@ BATCH_ROWS = 1000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def texts_of(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
-    """Columns ``id`` and ``text`` of ``docs``, and ``more``.
+def limit_batches(df: DataFrame) -> None:
+    """Keep Arrow batches of long texts small.
 
     Spark's default of 10,000 rows in an Arrow batch suits numbers; so many long texts can exhaust an executor.  If the
     session still has that default, it is lowered to ``BATCH_ROWS``.
     """
-    conf = docs.sparkSession.conf
+    conf = df.sparkSession.conf
     if conf.get(_BATCH_SETTING) == "10000":
         conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+
+
+def texts_of(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
+    """Columns ``id`` and ``text`` of ``docs``, and ``more``, in batches that suit texts."""
+    limit_batches(docs)
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *more)
 
 
@@ -41,7 +47,7 @@ def _give_back_memory() -> None:
         trim(0)
 
 
-def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` whose tasks leave no freed memory behind in their workers."""
 
     def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
