@@ -30,9 +30,14 @@ def one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word sequences; documents without id stay."""
-    groups = ngram_jaccard_components(docs, ngram=5, percent=80)
-    return docs.join(sent(groups.where("doc_id <> component_id").select("doc_id").distinct(), "similar"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group that shares four fifths of its five-word sequences.
+
+    A row is known by a hash of its id and text, so rows that share an id, or have none, are judged each by its own text.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = ngram_jaccard_components(docs.select(row.alias("row"), "text"), id_col="row", ngram=5, percent=80)
+    copies = sent(groups.where("row <> component_id").select(F.col("row").alias("copy__row")).distinct(), "similar")
+    return docs.join(copies, row == F.col("copy__row"), "left_anti").select(docs.columns)
 
 
 def first_of_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
