@@ -6,8 +6,8 @@ threshold; the result names each text's connected component.
 1. Equal sets collapse to one representative, so thousands of copies cost one set.
 2. Blocking.  A set's hashes are cut into segments by value.  Sets within the
    threshold differ in a few tokens only, so at least one segment, or its
-   smallest hashes, is the same in both.  For sets of up to about 25 / (1 -
-   threshold) n-grams this is certain; beyond, a pair is missed with a
+   smallest hashes, is the same in both.  Small sets are cut several times, as
+   that segment may be empty.  A pair at the threshold is missed with a
    probability below 1e-9.  Sets that share a segment form a family.
 3. Each family is cut into blocks of bounded size.  A signature tree per block
    finds the linked pairs.  In a family of several blocks, a few pivots visit
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,6 @@ from cashladder.llm.textops import chunks, mix, shingle_sets
 
 #: A missed pair at the threshold is less likely than this.
 MISS = 1e-9
-#: Keys of a large set, unless a low threshold needs more.
-MOST_KEYS = 100
 #: Most sets, and about the most n-grams, in a block.
 BLOCK_SETS = 2048
 BLOCK_TOKENS = 1_000_000
@@ -41,17 +40,21 @@ BLOCK_TOKENS = 1_000_000
 PIVOTS = 24
 
 
-def _key_sizes(t: float) -> tuple[int, int]:
-    """How many hashes make a key, and how many keys a large set needs so that partners within the threshold share one.
+@lru_cache(maxsize=None)
+def _rounds(segments: int, differ: int, size: int) -> int:
+    """How often a set has to be cut anew so that partners share a segment that isn't empty.
 
-    More hashes need more keys, but fewer sets meet by chance.  The fewest are taken with which two sets that are half
-    as similar as the threshold share no more than a quarter of a key on average, or as many as ``MOST_KEYS`` allow.
+    ``differ`` tokens fall into the segments at random and spoil those that they hit; the chance that all others are
+    empty is taken to the power of the rounds.
     """
-    keys = lambda smallest: math.ceil(math.log(MISS) / math.log(1 - t**smallest))
-    smallest = 1
-    while keys(smallest) * (t / 2) ** smallest > 0.25 and keys(smallest + 1) <= MOST_KEYS:
-        smallest += 1
-    return smallest, keys(smallest)
+    hit = np.zeros(segments + 1)
+    hit[0] = 1
+    for _ in range(differ):
+        hit[1:] = hit[1:] * np.arange(1, segments + 1) / segments + hit[:-1] * (segments - np.arange(segments)) / segments
+        hit[0] = 0
+    empty = (1 - 1 / segments) ** max(1, size - differ)
+    missed = float((hit * empty ** (segments - np.arange(segments + 1))).sum())
+    return math.ceil(math.log(MISS) / math.log(missed)) if missed > MISS else 1
 
 
 def _segment_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
@@ -59,19 +62,25 @@ def _segment_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     if not len(tokens):
         return tokens
     t = percent / 100
-    smallest, most = _key_sizes(t) if t < 1 else (64, 1)
+    smallest = max(1, int(math.log(0.5) / math.log(t))) if t < 1 else 64
+    most = math.ceil(math.log(MISS) / math.log(1 - t**smallest)) if t < 1 else 1
     step = math.log(1 / t) * (1 + 1e-9) if t < 1 else 1e-6
     band = int(math.log(len(tokens)) / step)
     keys = []
     for scheme in (band, band + 1):  # partners are of the same band of sizes or the next
         differ = 2 * (1 - t) / (1 + t) * math.exp(step * (scheme + 1))
         n = int(min(most, differ + 1.000001))
+        rounds = _rounds(n, int(differ + 1e-6), int(math.exp(step * (scheme - 1)))) if n < most else 1
         borders = np.array([2**64 * i // n for i in range(n)], dtype=np.uint64)
-        starts = np.searchsorted(tokens, borders)
-        ends = np.append(starts[1:], len(tokens))
-        at = starts[:, None] + np.arange(smallest)
-        taken = np.where(at < ends[:, None], mix(tokens[np.minimum(at, len(tokens) - 1)]), np.uint64(0))
-        keys.append(mix(taken.sum(axis=1, dtype=np.uint64) + np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(scheme * n)))
+        for k in range(rounds):
+            own = np.sort(mix(tokens + np.uint64(k))) if k else tokens
+            starts = np.searchsorted(own, borders)
+            ends = np.append(starts[1:], len(own))
+            full = np.flatnonzero(ends > starts)  # sets have nothing in common in an empty segment
+            at = starts[full, None] + np.arange(smallest)
+            taken = np.where(at < ends[full, None], mix(own[np.minimum(at, len(own) - 1)]), np.uint64(0))
+            place = full.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(scheme * n + (k << 40))
+            keys.append(mix(taken.sum(axis=1, dtype=np.uint64) + place))
     return np.concatenate(keys)
 
 
