@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashladder.llm.tables import map_batches, texts_of
+from cashladder.llm.tables import map_batches, releasing, texts_of
 from cashladder.llm.textops import LOWER, chunks, text_buffers
 
 #: About the most labelled texts per language that the trees are counted over.
@@ -173,10 +173,7 @@ def _predict(trees: ContextTrees, column: pa.Array) -> tuple[pa.Array, pa.Array,
 def language_of(trees: ContextTrees, text: Column) -> Column:
     """The language of a text as a column; see :func:`identify_languages`."""
 
-    @F.arrow_udf("string")
-    def predict(column: pa.Array) -> pa.Array:
-        return _predict(trees, column)[0]
-
+    predict = F.arrow_udf(releasing(lambda column: _predict(trees, column)[0]), "string")
     return predict(text)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashladder.llm.chaining import chains, stretches
-from cashladder.llm.tables import map_batches, sent, spread, stored, texts_of
+from cashladder.llm.tables import map_batches, releasing, sent, spread, stored, texts_of
 from cashladder.llm.textops import chunks, long_shingles, shingles, text_buffers, word_hashes, word_spans
 
 #: Words of a seed, and seeds of which one is kept: 31 equal words in a row always share a seed.
@@ -217,10 +217,10 @@ def _cut(text: str, spans: list[tuple[int, int]]) -> str:
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the given passages cut out of their texts; a text that consisted of them only is left blank."""
 
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([t if not s or t is None else _cut(t, [(x["start_word"], x["end_word"]) for x in s]) for t, s in zip(texts.to_pylist(), spans.to_pylist(), strict=True)], pa.string())
 
+    cut = F.arrow_udf(releasing(without), "string")
     spans = passages.groupBy(F.col(id_col).alias("id"), "version").agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("id"), F.hash(text_col).alias("version"))
     shared = rows.join(sent(spans, "passages"), ["id", "version"], "left")

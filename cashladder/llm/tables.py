@@ -47,6 +47,17 @@ def _give_back_memory() -> None:
         trim(0)
 
 
+def releasing(run: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """An Arrow function for columns that returns freed memory after each batch."""
+
+    def tidy(*columns: pa.Array) -> pa.Array:
+        out = run(*columns)
+        _give_back_memory()
+        return out
+
+    return tidy
+
+
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` whose tasks leave no freed memory behind in their workers."""
 
