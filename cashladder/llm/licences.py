@@ -1,18 +1,19 @@
-"""Licence scan: phrases of licence notices and SPDX identifier tags.
+"""Licence scan: phrases of licence notices and identifier tags.
 
-One Aho-Corasick automaton finds all phrases in a single pass over the words of
-a text.  What follows an identifier tag is read as a licence expression and
-evaluated with the shunting-yard method.
+One Aho-Corasick automaton finds all phrases and the words of identifier tags in a
+single pass over the words of a text; where there are tags, a second one finds their
+places.  What follows a tag is read as a licence expression with the shunting-yard
+method.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cashladder.llm.tables import map_batches, texts_of
 
@@ -33,27 +34,52 @@ LICENCE_PHRASES = {
     "creative commons attribution": "cc-by",
     "dedicated to the public domain": "public-domain",
 }
-TAG = "spdx-license-identifier:"
+#: Tags that a licence expression follows, in source files and in package metadata.
+TAGS = ("spdx-license-identifier:", "license-expression:")
 #: How firmly a notice phrase and an identifier tag state that a licence applies.
 PHRASE_WEIGHT, TAG_WEIGHT = 0.6, 0.9
 
 #: Bytes that end a word: ASCII without digits and letters.
 _ENDS = bytes(b if b >= 0x80 or 48 <= b < 58 or 97 <= b < 123 else 32 for b in range(256))
-_PART = re.compile(r"[()]|[a-z0-9][a-z0-9.+:-]*")
+_PART = re.compile(r"[()]|[a-z0-9](?:[a-z0-9.+:-]*[a-z0-9+])?")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 
-def evaluate_expression(text: str) -> list[frozenset[str]]:
-    """The sets of licences that satisfy an expression, each to be met as a whole; none if it has no valid start.
-
-    ``with`` binds closest, then ``and``, then ``or``.  Reading ends where the text stops being an expression, so
-    prose after a tag does no harm: ``mit or apache-2.0`` gives ``{mit}`` and ``{apache-2.0}``.
-    """
-    parts, depth, operand = [], 0, True
-    for part in _PART.findall(text):
-        if operand and part not in _BINDS and part != ")":
+@dataclass(frozen=True)
+class Expression:
+    """A licence expression: as written, and in postfix order with exceptions joined to their licences."""
+
+    text: str
+    postfix: tuple[str, ...]
+
+    @property
+    def licences(self) -> set[str]:
+        return {part for part in self.postfix if part not in _BINDS}
+
+    def met_by(self, accepted: Collection[str]) -> bool:
+        """Whether someone who accepts only these licences may use the work."""
+        values: list[bool] = []
+        for part in self.postfix:
+            if part in _BINDS:
+                right, left = values.pop(), values.pop()
+                values.append(left and right if part == "and" else left or right)
+            else:
+                values.append(part in accepted)
+        return values[0]
+
+
+def _valid_start(text: str) -> list[str]:
+    """The parts of the longest valid expression that ``text`` starts with; missing closing brackets are added."""
+    parts: list[str] = []
+    depth, operand = 0, True
+    for found in _PART.finditer(text):
+        part = found[0]
+        excepts = bool(parts) and parts[-1] == "with"
+        if operand and part not in _BINDS and part != ")" and not (excepts and part == "("):
             depth += part == "("
             operand = part == "("
+        elif not operand and part == "with" and (parts[-1] == ")" or parts[-2:-1] == ["with"]):
+            break  # an exception belongs to one licence
         elif not operand and part in _BINDS:
             operand = True
         elif not operand and part == ")" and depth:
@@ -63,45 +89,65 @@ def evaluate_expression(text: str) -> list[frozenset[str]]:
         parts.append(part)
     while parts and (parts[-1] in _BINDS or parts[-1] == "("):
         depth -= parts.pop() == "("
-    values: list[list[frozenset[str]]] = []
+    return [*parts, *[")"] * depth]
+
+
+def read_expression(text: str) -> Expression | None:
+    """The licence expression at the start of a text in lower case, or None.
+
+    ``with`` binds closest and joins one exception to one licence, then ``and``, then ``or``.  Reading ends where the
+    text stops being an expression, so prose after it does no harm.  Time grows with the length of the text only.
+    """
+    parts = _valid_start(text)
+    postfix: list[str] = []
     waiting: list[str] = []
 
-    def apply() -> None:
-        name, right, left = waiting.pop(), values.pop(), values.pop()
-        if name == "or":
-            values.append([*dict.fromkeys(left + right)])
-        elif name == "and":
-            values.append([*dict.fromkeys(a | b for a in left for b in right)])
-        else:
-            values.append([frozenset(f"{x}-with-{y}" for x in a for y in b) for a in left for b in right])
+    def settle() -> None:
+        name = waiting.pop()
+        if name == "with":
+            exception = postfix.pop()
+            name = f"{postfix.pop()}-with-{exception}"
+        postfix.append(name)
 
-    for part in [*parts, *[")"] * depth]:
+    for part in parts:
         if part == "(":
             waiting.append(part)
         elif part == ")":
-            while waiting and waiting[-1] != "(":
-                apply()
-            if waiting:
-                waiting.pop()
+            while waiting[-1] != "(":
+                settle()
+            waiting.pop()
         elif part in _BINDS:
             while waiting and _BINDS.get(waiting[-1], 0) >= _BINDS[part]:
-                apply()
+                settle()
             waiting.append(part)
         else:
-            values.append([frozenset([part])])
+            postfix.append(part)
     while waiting:
-        apply()
-    return values[0] if values else []
+        settle()
+    return Expression(" ".join(parts).replace("( ", "(").replace(" )", ")"), tuple(postfix)) if postfix else None
+
+
+def _tagged(automaton, text: str) -> Iterator[Expression]:
+    """The expressions behind all tags; each ends with its line or at the next tag."""
+    tags = [(end + 1 - length, end + 1) for end, length in automaton.iter(text)]
+    for (_, start), (limit, _) in zip(tags, [*tags[1:], (len(text), 0)], strict=True):
+        line = text.find("\n", start, limit)
+        if expression := read_expression(text[start : limit if line < 0 else line]):
+            yield expression
 
 
 def _scan(notices: dict[str, str], phrases: dict[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
 
-        automaton = ahocorasick.Automaton()
-        for phrase in {**phrases, **notices}:
+        automaton, tags = ahocorasick.Automaton(), ahocorasick.Automaton()
+        tag_words = {" ".join(re.findall("[a-z]+", tag)) for tag in TAGS}
+        for phrase in {*phrases, *notices, *tag_words}:
             automaton.add_word(f" {phrase} ", phrase)
+        for tag in TAGS:
+            tags.add_word(tag, len(tag))
         automaton.make_automaton()
+        tags.make_automaton()
         names = ["id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "expressions", "score"]
         kinds = [pa.int64()] * 5 + [pa.string()] * 2 + [pa.list_(pa.string()), pa.float64()]
         for batch in batches:
@@ -120,18 +166,12 @@ def _scan(notices: dict[str, str], phrases: dict[str, str]):
                     found.add(phrase)
                     if phrase in notices:
                         starts.append(word)
+                expressions = [*_tagged(tags, lower.decode())] if found & tag_words else []
+                found &= notices.keys() | phrases.keys()
                 base = {notices[p] for p in found if p in notices}
-                tagged, expressions = set(), []
-                if TAG.encode() in lower:
-                    for tail in lower.decode().split(TAG)[1:]:
-                        expression = tail.split("\n", 1)[0]
-                        choices = evaluate_expression(expression)
-                        if choices:
-                            expressions.append(" or ".join("(" + " and ".join(sorted(c)) + ")" for c in choices))
-                            tagged |= frozenset().union(*choices)
-                labels = base | {phrases[p] for p in found if p in phrases} | tagged
+                labels = base.union((phrases[p] for p in found if p in phrases), *(e.licences for e in expressions))
                 score = 1 - (1 - PHRASE_WEIGHT) ** len(found) * (1 - TAG_WEIGHT) ** len(expressions)
-                rows.append((id_, len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), expressions, score))
+                rows.append((id_, len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), [e.text for e in expressions], score))
             columns = zip(*rows, strict=True) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
@@ -144,8 +184,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Words are runs of letters and digits; A-Z are lower-cased and non-ASCII characters belong to words.  Returns per
     row: id, ``n_words``, ``n_base`` (all places of ``notices``), ``first_word`` and ``last_word`` (smallest and largest
     start among them, words from 0), ``base_labels`` and ``labels`` (distinct, sorted, comma-joined), ``expressions``
-    (evaluated identifier tags) and ``score`` (0 without evidence, towards 1 with more).  A null or empty text has no
-    words and no labels.  Null and repeated ids are returned as they are; other columns are ignored.
+    (what follows identifier tags, in lower case) and ``score`` (0 without evidence, towards 1 with more).  A null or
+    empty text has no words and no labels.  Null and repeated ids are returned as they are; other columns are ignored.
     """
     texts = texts_of(docs, id_col, text_col)
     schema = "id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, expressions array<string>, score double"
