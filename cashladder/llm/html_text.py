@@ -8,7 +8,8 @@ the cells of a table row stand side by side in aligned columns.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 
 from cashladder.llm.tables import map_batches, texts_of
 
-_TAG = re.compile(r"""<!--.*?-->|<!--.*|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
+#: A comment, a declaration, or a tag up to its first ">"; and a tag whose quoted attribute values may hold ">".
+_MARKUP = re.compile(r"<!--(?:.*?-->|.*)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
+_QUOTED_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -43,17 +46,22 @@ CLOSES = {
     "tfoot": (("td", "th", "tr", "thead", "tbody"), ("table",)),
     "option": (("option",), ("select",)),
 }
-#: Columns with wider cells are not padded.
-WIDEST_COLUMN = 60
+#: Cells wider than this don't widen their column, and lists nested deeper than this are not moved in further.
+WIDEST_COLUMN, DEEPEST_LIST = 60, 20
 
 
 class Lines:
-    """Text under construction: words run on within a line, blocks ask for line breaks."""
+    """Text under construction: words run on within a line, blocks ask for line breaks.
+
+    Parts may be the lines of a table or cell, so that text in nested tables is joined only once.
+    """
 
     def __init__(self):
-        self.parts: list[str] = []
+        self.parts: list[str | Lines] = []
         self.breaks = 0  # line feeds due before the next text
         self.space = False
+        self.width, self.several = 0, False  # characters so far, and whether they take several lines
+        self.last = "\n"
 
     def text(self, text: str) -> None:
         words = _SPACE.sub(" ", text)
@@ -64,33 +72,66 @@ class Lines:
         self._put(words.strip(" "), lead)
         self.space = words[-1] == " "
 
-    def exact(self, text: str) -> None:
-        if text:
+    def exact(self, text: str | Lines) -> None:
+        if text if isinstance(text, str) else text.parts:
             self._put(text, self.space)
             self.space = False
 
-    def _put(self, text: str, lead: bool) -> None:
+    def _put(self, text: str | Lines, lead: bool) -> None:
         if self.parts and self.breaks:
-            self.parts.append("\n" * self.breaks)
-        elif self.parts and lead and not self.parts[-1].endswith(("\n", " ")):
-            self.parts.append(" ")
+            self._add("\n" * self.breaks)
+        elif self.parts and lead and self.last not in "\n ":
+            self._add(" ")
         self.breaks = 0
+        self._add(text)
+
+    def _add(self, text: str | Lines) -> None:
         self.parts.append(text)
+        if isinstance(text, str):
+            self.width, self.several, self.last = self.width + len(text), self.several or "\n" in text, text[-1]
+        else:
+            self.width, self.several, self.last = self.width + text.width, self.several or text.several, text.last
 
     def new_line(self, n: int = 1) -> None:
         self.breaks, self.space = max(self.breaks, n), False
 
     def __str__(self) -> str:
-        return "".join(self.parts)
+        out, waiting = [], [iter(self.parts)]
+        while waiting:
+            part = next(waiting[-1], None)
+            if part is None:
+                waiting.pop()
+            elif isinstance(part, str):
+                out.append(part)
+            else:
+                waiting.append(iter(part.parts))
+        return "".join(out)
 
 
-def _aligned(rows: list[list[str]]) -> str:
+def _laid_out(rows: list[list[Lines]]) -> Lines:
+    """Cells of one line each stand side by side in columns; a row with longer cells has them one below the other."""
     width: dict[int, int] = {}
     for row in rows:
+        if not any(cell.several for cell in row):
+            for k, cell in enumerate(row):
+                width[k] = max(width.get(k, 0), cell.width if cell.width <= WIDEST_COLUMN else 0)
+    table = Lines()
+    for row in rows:
+        if any(cell.several for cell in row):
+            for cell in row:
+                table.new_line(2)
+                table.exact(cell)
+            table.new_line(2)
+            continue
+        table.new_line()
+        gap = 0
         for k, cell in enumerate(row):
-            width[k] = max(width.get(k, 0), len(cell))
-    lines = ("  ".join(cell.ljust(width[k]) if width[k] <= WIDEST_COLUMN else cell for k, cell in enumerate(row)).rstrip() for row in rows)
-    return "\n".join(line for line in lines if line)
+            if cell.parts:
+                table.exact(" " * gap)
+                table.exact(cell)
+                gap = 0
+            gap += max(width[k] - cell.width, 0) + 2
+    return table
 
 
 class Page:
@@ -98,19 +139,26 @@ class Page:
 
     def __init__(self):
         self.open: list[tuple[str, bool]] = []  # element and whether it hides its content
+        self.places: dict[str, list[int]] = {}  # where in ``open`` the elements of each name stand
         self.hidden = 0
         self.out = [Lines()]  # the page, and each open cell
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[list[list[Lines]]] = []
         self.lists: list[int | None] = []
 
+    def _last(self, names: Iterable[str]) -> int:
+        """Place of the innermost open element with one of these names; -1 if there is none."""
+        place = -1
+        for name in names:
+            if (places := self.places.get(name)) and places[-1] > place:
+                place = places[-1]
+        return place
+
     def start(self, tag: str, attributes: str) -> None:
         if tag in CLOSES:
             names, limits = CLOSES[tag]
-            for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] in limits:
-                    break
-                if self.open[k][0] in names and (tag != "tr" or self.open[k][0] == "tr" or not any(x[0] == "tr" for x in self.open[:k])):
-                    self._close_to(k)
+            if self._last(names) > (limit := self._last(limits)):
+                places = (self.places.get(name, ()) for name in names)
+                self._close_to(min(x[k] for x in places if (k := bisect_right(x, limit)) < len(x)))
         if tag == "br" and not self.hidden:
             self.out[-1].new_line(min(2, self.out[-1].breaks + 1))
         if tag in BLOCKS and not self.hidden:
@@ -121,6 +169,7 @@ class Page:
         if attributes and not hides and ("hidden" in (low := attributes.lower()) or "style" in low):
             values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
             hides = "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style", "")))
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, hides))
         self.hidden += hides
         if tag == "table":
@@ -136,53 +185,64 @@ class Page:
             if self.lists and self.lists[-1] is not None:
                 self.lists[-1] += 1
                 marker = f"{self.lists[-1]}."
-            self.out[-1].exact("  " * max(0, len(self.lists) - 1) + marker)
+            self.out[-1].exact("  " * min(max(0, len(self.lists) - 1), DEEPEST_LIST) + marker)
             self.out[-1].space = True
 
     def end(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                self._close_to(k)
-                return
-            if self.open[k][0] in ("td", "th", "table") and tag not in ("td", "th", "tr", "tbody", "thead", "tfoot", "table", "body", "html"):
-                return  # a stray end tag doesn't reach out of its cell
+        place = self._last([tag])
+        structure = tag in ("td", "th", "tr", "tbody", "thead", "tfoot", "table", "body", "html")
+        # a stray end tag doesn't reach out of its cell
+        if place >= 0 and (structure or place > self._last(("td", "th", "table"))):
+            self._close_to(place)
 
     def _close_to(self, k: int) -> None:
         while len(self.open) > k:
             tag, hides = self.open.pop()
+            self.places[tag].pop()
             seen = not self.hidden
             self.hidden -= hides
             if tag in ("td", "th") and self.tables:
-                cell = str(self.out.pop())
                 if not self.tables[-1]:
                     self.tables[-1].append([])
-                self.tables[-1][-1].append(_SPACE.sub(" ", cell))
+                self.tables[-1][-1].append(self.out.pop())
             elif tag == "table":
-                rows = _aligned(self.tables.pop())
-                self.out[-1].exact(rows)
+                self.out[-1].exact(_laid_out(self.tables.pop()))
             elif tag in ("ul", "ol"):
                 self.lists.pop()
             if tag in BLOCKS and seen:
                 self.out[-1].new_line(2 if tag in SPACED and not (tag in ("ul", "ol") and self.lists) else 1)
 
+    def finished(self) -> str:
+        self._close_to(0)
+        return str(self.out[0])
+
     def text(self, text: str) -> None:
         if not self.hidden and text:
             text = unescape(text) if "&" in text else text
-            if any(tag == "pre" for tag, _ in self.open):
+            if self.places.get("pre"):
                 self.out[-1].exact(text.strip("\n"))
             else:
                 self.out[-1].text(text)
 
 
 def visible_text(html: str | None) -> str:
-    """All visible text of a page; empty for a null or empty one."""
-    page, at = Page(), 0
+    """All visible text of a page; empty for a null or empty one.
+
+    From the first tag on whose quotes are never closed, quotes are not heeded any more.  Time grows with the length of
+    the page only, however deep its elements are nested and however many tags are cut off.
+    """
     html = html or ""
-    while found := _TAG.search(html, at):
+    page, at, last, quotes = Page(), 0, html.rfind(">") + 1, True
+    while found := _MARKUP.search(html, at, last):
+        if quotes and found[3] and ('"' in found[3] or "'" in found[3]):
+            whole = _QUOTED_TAG.match(html, found.start(), last)
+            found, quotes = whole or found, whole is not None
         page.text(html[at : found.start()])
         at = found.end()
-        closing, name, attributes = found.group(1, 2, 3) if found[2] else found.group(4, 5, 6)
+        closing, name, attributes = found.groups()
         if not name:
+            if html.startswith("<!--", found.start()) and not found[0].endswith("-->"):
+                return page.finished()
             continue
         name = name.lower()
         if closing:
@@ -190,13 +250,12 @@ def visible_text(html: str | None) -> str:
             continue
         page.start(name, attributes)
         if name in RAW:
-            stop = re.compile(rf"</{re.escape(name)}[^>]*>", re.I).search(html, at)
+            stop = re.compile(rf"</{re.escape(name)}[^>]*>", re.I).search(html, at, max(at, last))
             page.text(html[at : stop.start() if stop else len(html)])
             page.end(name)
             at = stop.end() if stop else len(html)
-    page.text(html[at:])
-    page._close_to(0)
-    return str(page.out[0])
+    page.text(html[at:].partition("<!--")[0])
+    return page.finished()
 
 
 def _rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
