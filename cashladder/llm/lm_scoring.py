@@ -236,7 +236,7 @@ def score_documents(docs: DataFrame, training, id_col: str = "doc_id", text_col:
     keys, n = top["key"].to_numpy().astype(np.int64).view(np.uint64), top["n"].to_numpy().astype(np.float64)
 
     docs_learned = counts.where(F.col("key") == int(_END)).agg(F.coalesce(F.max("n"), F.lit(1))).first()[0]  # each has one end mark
-    share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < min(1.0, fit_docs / docs_learned) * 1_000_000
+    share = F.pmod(F.xxhash64(F.coalesce("id", F.xxhash64("text"))), F.lit(1_000_000)) < min(1.0, fit_docs / docs_learned) * 1_000_000
     sample = learned.where(share).select("text").transform(map_batches, _keys_of, "keys array<long>").toArrow()["keys"]
     sample = [np.asarray(x.values).astype(np.int64).view(np.uint64) for x in sample]
     own = _own_words(keys)
