@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -17,7 +18,7 @@ from cashladder.llm.chaining import align, chains, common_words, stretches
 from cashladder.llm.exact_dedup import distinct_texts, exact_duplicates
 from cashladder.llm.html_text import extract_text, visible_text
 from cashladder.llm.language_id import identify_languages, learn_languages
-from cashladder.llm.licences import evaluate_expression, scan_licences
+from cashladder.llm.licences import LICENCE_PHRASES, NOTICES, read_expression, scan_licences
 from cashladder.llm.lm_scoring import score_documents
 from cashladder.llm.nearest import nearest_vectors
 from cashladder.llm.ngram_jaccard import ngram_jaccard_components
@@ -174,11 +175,34 @@ def test_licences(docs, empty):
     assert (got[1].n_words, got[1].n_base, got[1].first_word, got[1].last_word, got[1].base_labels) == (10, 4, 0, 7, "cc-by,gpl,reserved")
     assert got[2].labels == "apache-2.0,bsd-3-clause,mit" and got[2].n_base == 0 and got[2].first_word is None
     assert got[3].n_words == 0 and got[3].score == 0
-    assert evaluate_expression("gpl-2.0 with classpath-exception and mit or isc") == [frozenset({"gpl-2.0-with-classpath-exception", "mit"}), frozenset({"isc"})]
-    assert evaluate_expression("and or") == [] and evaluate_expression("(mit") == [frozenset({"mit"})]
+    assert got[2].expressions == ["mit or (apache-2.0 and bsd-3-clause)"]
     assert scan_licences(docs).count() == docs.count() and scan_licences(empty).count() == 0
 
 
+def test_licence_places_equal_those_of_a_plain_search(spark):
+    """Made-up texts of phrase words in any order, so that phrases overlap, repeat and break off."""
+    rng = random.Random(8)
+    parts = sorted({word for phrase in [*NOTICES, *LICENCE_PHRASES] for word in phrase.split()})
+    texts = [rng.choice((" ", ", ", "\n")).join(rng.choice([*NOTICES, *LICENCE_PHRASES, *parts]) for _ in range(60)) for _ in range(100)]
+    for row in scan_licences(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect():
+        words = re.findall("[a-z0-9]+", texts[row.doc_id])
+        places = [(k, label) for phrase, label in NOTICES.items() for k in range(len(words)) if words[k : k + len(phrase.split())] == phrase.split()]
+        starts = [k for k, _ in places]
+        assert (row.n_words, row.n_base) == (len(words), len(places))
+        assert (row.first_word, row.last_word) == ((min(starts), max(starts)) if starts else (None, None))
+        assert row.base_labels == ",".join(sorted({label for _, label in places}))
+
+
+def test_licence_expressions():
+    found = read_expression("gpl-2.0 with classpath-exception and mit or isc. more words")
+    assert found.licences == {"gpl-2.0-with-classpath-exception", "mit", "isc"}
+    assert found.met_by({"isc"}) and not found.met_by({"mit"}) and found.met_by({"mit", "gpl-2.0-with-classpath-exception"})
+    assert read_expression("mit and (isc or zlib)").met_by({"mit", "zlib"}) and not read_expression("mit and (isc or zlib)").met_by({"isc", "zlib"})
+    assert read_expression("and or") is None and read_expression("()") is None and read_expression("(mit").text == "(mit)"
+    pairs = read_expression(" and ".join(f"(a{k} or b{k})" for k in range(10_000)))
+    assert len(pairs.licences) == 20_000 and pairs.met_by({f"a{k}" for k in range(10_000)})
+
+
 def test_languages(spark, docs, empty):
     """Made-up languages with letters of their own frequency; a fifth of the texts is held out."""
     rng = random.Random(3)
@@ -277,7 +301,20 @@ def test_html():
     page = "<title>t</title><p>One <b>two</b>three<p>four<ul><li>a<li>b</ul><table><tr><td>1<td>22<tr><td>333<td>4</table><div hidden>no</div><div style='display: none'>no</div>end<script>'</p>'</script>&amp; x"
     assert visible_text(page) == "One twothree\n\nfour\n\n- a\n- b\n\n1    22\n333  4\n\nend& x"
     assert visible_text(None) == visible_text("") == "" and visible_text("<p a='") == "<p a='" and visible_text("a < b") == "a < b"
-    assert visible_text("<div>" * 5000 + "deep") == "deep"
+
+
+def test_html_cells_keep_their_lines():
+    page = "<table><tr><td>menu<td><p>One<p>Two<ul><li>a<li>b</ul><table><tr><td>1<td>22<tr><td>333<td>4</table><td><pre>x\n  y</pre><tr><td>a<td><td>c</table>end"
+    assert visible_text(page) == "menu\n\nOne\n\nTwo\n\n- a\n- b\n\n1    22\n333  4\n\nx\n  y\n\na    c\n\nend"
+
+
+def test_html_of_any_depth():
+    """Made-up pages with very many open or broken tags; time must not grow with the square of their number."""
+    n = 100_000
+    assert visible_text("<div>" * n + "deep") == "deep" and visible_text("<a" * n) == "<a" * n
+    assert visible_text("<a " * n + '" <b>x') == "x" and visible_text('<a ">"' * n) == '"' * n and visible_text('<a ">">' * n + "b") == "b"
+    assert visible_text("<table><tr><td>a" * n).count("a") == n and visible_text("<ul><li>x" * n).count("x") == n
+    assert visible_text("<pre>" + "<b>x\n" * n).count("x") == n and visible_text("a<!-- " * n + ">") == "a"
 
 
 def test_html_table(spark):
@@ -303,3 +340,18 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 750 and set(got) == set(range(0, 1500, 20))
     assert got[0] == list(range(1, 11))
     assert nearest_vectors(table.limit(0), table).count() == 0
+
+
+def test_nearest_vectors_beside_a_very_long_one(spark):
+    points = np.random.default_rng(2).standard_normal((2000, 12))
+    points[7] *= 10_000
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = defaultdict(set)
+    for r in nearest_vectors(table, table.where("vec_id % 20 = 0"), k=10).collect():
+        got[r.query_id].add(r.vec_id)
+    hits = 0
+    for q in range(0, 2000, 20):
+        scores = points @ points[q]
+        scores[q] = -np.inf
+        hits += len({*np.argsort(-scores)[:10].tolist()} & got[q])
+    assert hits >= 0.9 * 1000
