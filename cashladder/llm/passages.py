@@ -220,9 +220,10 @@ def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([t if not s or t is None else _cut(t, [(x["start_word"], x["end_word"]) for x in s]) for t, s in zip(texts.to_pylist(), spans.to_pylist(), strict=True)], pa.string())
 
-    cut = F.arrow_udf(releasing(without), "string")
+    # Spark would run a function it takes for repeatable once more in each filter on its result.
+    cut = F.arrow_udf(releasing(without), "string").asNondeterministic()
     spans = passages.groupBy(F.col(id_col).alias("id"), "version").agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("id"), F.hash(text_col).alias("version"))
     shared = rows.join(sent(spans, "passages"), ["id", "version"], "left")
-    new = F.when(F.col("spans").isNull(), F.col(f"doc.{text_col}")).otherwise(cut(F.col(f"doc.{text_col}"), F.col("spans")))
+    new = F.when(F.col("spans").isNull(), F.col(f"doc.{text_col}")).otherwise(cut(F.when(F.col("spans").isNotNull(), F.col(f"doc.{text_col}")), F.col("spans")))
     return shared.select(*[new.alias(c) if c == text_col else F.col(f"doc.`{c}`") for c in docs.columns])
