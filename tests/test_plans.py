@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from cashladder.operators import recommend as operators
 from cashladder.plans import ladders, portfolio, recommend, scenarios
 
 PYTHON_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython|MapInPandas|FlatMapGroupsInPandas|FlatMapCoGroupsInPandas")
@@ -53,3 +54,22 @@ def test_projection_runs_python_only_to_read_notices(spark, sf0001):
     # Offers come from the notice documents (opened in Python); the projection itself is JVM work.
     found = set(PYTHON_NODES.findall(plan_of(scenarios.projected_ladder(spark, sf0001))))
     assert found <= {"MapInPandas"}
+
+
+@pytest.mark.parametrize("name", ["gap_candidates", "horizon_candidates", "recommend_bonds"])
+def test_pairs_of_portfolio_and_bond_are_neither_shuffled_nor_sorted(spark, sf0001, name):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        getattr(recommend, name)(spark, sf0001).explain()
+    last_steps = out.getvalue().split("BroadcastHashJoin [month_end")[0]
+    assert not re.search("Exchange|Sort|Window", last_steps)
+
+
+def test_offer_flags_look_up_considered_bonds_only(spark, sf0001):
+    s = scenarios.scenarios(spark, sf0001)
+    market = s.book.market
+    everything = operators.recommend_bonds(s.book.frame, market.peaks, market.as_of)
+    considered = operators.considered_offers(s.pairs, s.offers)
+    some = operators.recommend_bonds(s.book.frame, market.peaks, market.as_of, considered)
+    wanted = everything.join(considered.select("portfolio_id", "isin").distinct(), ["portfolio_id", "isin"], "left_semi").select(some.columns)
+    assert sorted(some.collect()) == sorted(wanted.collect()) != []
