@@ -12,7 +12,9 @@ threshold; the result names each text's connected component.
 3. Each family is cut into blocks of bounded size.  A signature tree per block
    finds the linked pairs.  In a family of several blocks, a few pivots visit
    every block and gather the bulk of the family in one group; after that, only
-   sets outside that group have to meet the other blocks.
+   sets outside that group have to meet the other blocks.  In a large collection,
+   chance segments join many unrelated groups into one family without such a
+   bulk.  There, only the sets that share a segment meet.
 """
 
 from __future__ import annotations
@@ -166,7 +168,8 @@ def ngram_jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     links = stored(_links_in_blocks(at_home.union(visits.select("id", "id", key)), texts, ngram, percent), "links")
 
     if not large.isEmpty():
-        links = links.union(_links_outside_bulk(large, links, texts, ngram, percent))
+        meetings = _meetings(large, keyed, connected_components(links))
+        links = links.union(_links_in_blocks(meetings, texts, ngram, percent))
     component = connected_components(links).select(F.col("node").alias("first"), "component")
     return (
         profiles.join(first, ["one", "two", "size"], "left")
@@ -175,16 +178,38 @@ def ngram_jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     )
 
 
-def _links_outside_bulk(large: DataFrame, links: DataFrame, texts: DataFrame, ngram: int, percent: int) -> DataFrame:
-    """For families of several blocks: links of all sets that are not yet in their family's largest group."""
-    group = connected_components(links).withColumnRenamed("node", "id")
-    placed = stored(large.join(group, "id", "left").withColumn("label", F.coalesce("component", "id")), "groups")
-    sizes = placed.groupBy("family", "label").agg(F.count("*").alias("n"))
-    bulk = sizes.groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("bulk"), F.sum("n").alias("all"), F.max("n").alias("in_bulk"))
-    teams = F.ceil((F.col("all") - F.col("in_bulk")) / BLOCK_SETS)
-    placed = placed.join(bulk, "family").withColumn("teams", teams).where("teams > 0")
-    team = F.pmod(F.xxhash64("id", F.lit(2)), "teams")
-    outside = placed.where("label <> bulk").withColumn("team", team).withColumn("place", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    inside = placed.withColumn("team", F.explode(F.sequence(F.lit(0), F.col("teams") - 1))).withColumn("place", F.col("home"))
-    columns = ["id", "label", F.concat_ws(":", "family", "place", "team").alias("block")]
-    return _links_in_blocks(inside.select(columns).union(outside.select(columns)).distinct(), texts, ngram, percent)
+def _gatherings(rows: DataFrame) -> DataFrame:
+    """For each ``family`` and ``place`` of ``rows`` (also id, label, size) whose sets are not all in one group: its largest
+    group, how many blocks and teams its sets need to meet, and how many ``visits`` that takes."""
+    sizes = rows.groupBy("family", "place", "label").agg(F.count("*").alias("n"), F.sum("size").alias("tokens"), F.bit_xor(F.xxhash64("id")).alias("one"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("two"))
+    bulk = sizes.groupBy("family", "place").agg(
+        F.max_by("label", F.struct("n", "label")).alias("bulk"), F.sum("n").alias("all"), F.max("n").alias("in_bulk"),
+        F.ceil(F.greatest(F.sum("n") / BLOCK_SETS, F.sum("tokens") / BLOCK_TOKENS)).alias("blocks"), F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two"),
+    ).where("all > in_bulk")
+    outside = F.col("all") - F.col("in_bulk")
+    return bulk.withColumn("teams", F.ceil(outside / BLOCK_SETS)).withColumn("visits", outside * F.col("blocks") + F.col("all") * F.col("teams"))
+
+
+def _meetings(large: DataFrame, keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Blocks (id, label, block) in which the sets of ``large`` families meet all those they may still have to be linked with.
+
+    A family meets as a whole or, if that takes fewer visits, separately for each key that its sets share.  Keys of the
+    same sets count once.  Each set outside the largest group of its family or key meets all others there.
+    """
+    placed = large.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", "family", "size", F.coalesce("component", "id").alias("label"))
+    placed = stored(placed, "groups")
+    whole = placed.withColumn("place", F.lit(None).cast("long"))
+    by_key = placed.join(keyed.distinct(), "id").select("id", "family", "size", "label", F.col("key").alias("place"))
+    of_family = _gatherings(whole)
+    of_key = stored(_gatherings(by_key).dropDuplicates(["family", "all", "one", "two"]), "keys")
+    cost = of_key.groupBy("family").agg(F.sum("visits").alias("by_key"))
+    cheaper = of_family.join(cost, "family", "left").where("coalesce(by_key, 0) < visits").select("family")
+    chosen = of_family.join(cheaper, "family", "left_anti").union(of_key.join(cheaper, "family", "left_semi"))
+    chosen = chosen.select(F.col("family").alias("f"), F.col("place").alias("p"), "bulk", "blocks", "teams")
+    met = whole.union(by_key.select(whole.columns)).join(chosen, F.col("family").eqNullSafe(F.col("f")) & F.col("place").eqNullSafe(F.col("p")))
+
+    home, team = F.pmod(F.xxhash64("id"), "blocks"), F.pmod(F.xxhash64("id", F.lit(2)), "teams")
+    outside = met.where("label <> bulk").withColumn("team", team).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    inside = met.withColumn("team", F.explode(F.sequence(F.lit(0), F.col("teams") - 1))).withColumn("block", home)
+    columns = ["id", "label", F.concat_ws(":", "family", F.coalesce(F.col("place").cast("string"), F.lit("all")), "block", "team").alias("block")]
+    return inside.select(columns).union(outside.select(columns)).distinct()

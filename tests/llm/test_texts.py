@@ -128,6 +128,25 @@ def test_families_of_several_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == parent
 
 
+def test_large_families_without_bulk_meet_by_key(spark, monkeypatch):
+    """Sets that only chance keys join meet those they share a key with, not the whole family."""
+    from cashladder.llm import ngram_jaccard
+
+    monkeypatch.setattr(ngram_jaccard, "BLOCK_SETS", 8)
+    n = 200
+    large = spark.range(n).selectExpr("id", "0L as family", "10L as size")
+    keyed = spark.range(n).selectExpr("id", "explode(array(id, id + 1, -1 - id div 100)) as key").where("key >= 0 or id % 10 = 0")
+    groups = spark.createDataFrame([(0, 0), (1, 0)], "node long, component long")
+    rows = ngram_jaccard._meetings(large, keyed, groups).collect()
+    blocks = {}
+    for r in rows:
+        blocks.setdefault(r.block, set()).add(r.id)
+    met = {(a, b) for ids in blocks.values() for a in ids for b in ids if a < b}
+    shared = {(a, a + 1) for a in range(1, n - 1)} | {(a, b) for k in (0, 100) for a in range(k, k + 100, 10) for b in range(a + 10, k + 100, 10)}
+    assert shared <= met
+    assert len(rows) < 3 * n
+
+
 def test_byte_bpe_matches_the_tokenizer_and_decodes(docs, empty, texts):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
