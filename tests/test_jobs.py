@@ -104,3 +104,15 @@ def test_upload_to_report_job(spark, sf0001, tmp_path):
     assert all(abs(totals[p] - exact[p]) <= Decimal("0.005") for p in totals.index)
     for name in ("intake/validation", "intake/quarantine", "schedule", "ladder", "workbooks"):
         assert spark.read.parquet(f"{out}/{name}").count() > 0
+
+
+def test_only_long_schedules_are_ordered_to_split_them(spark, monkeypatch):
+    from cashladder.operators import workbooks
+
+    split, seen = workbooks._in_several_files, []
+    monkeypatch.setattr(workbooks, "_in_several_files", lambda rows, n: seen.append(rows) or split(rows, n))
+    rows = [(p, f"2027-01-{d:02}", "UA1", d) for p, days in ((1, 2), (2, 3), (3, 7)) for d in range(1, days + 1)]
+    schedule = spark.createDataFrame(rows, "portfolio_id long, pay_date string, isin string, row_no int")
+    got = {(r.portfolio_id, r.row_no): r.part for r in workbooks._in_files(schedule, 3).collect()}
+    assert got == {(p, d): 1 if p < 3 else (d - 1) // 3 + 1 for p, _, _, d in rows}
+    assert {r.portfolio_id for r in seen[0].collect()} == {3}
