@@ -116,3 +116,10 @@ def test_only_long_schedules_are_ordered_to_split_them(spark, monkeypatch):
     got = {(r.portfolio_id, r.row_no): r.part for r in workbooks._in_files(schedule, 3).collect()}
     assert got == {(p, d): 1 if p < 3 else (d - 1) // 3 + 1 for p, _, _, d in rows}
     assert {r.portfolio_id for r in seen[0].collect()} == {3}
+
+
+def test_schedule_is_made_from_stored_flows(spark, sf0001, tmp_path, monkeypatch):
+    make, seen = portfolio.S.payment_schedule, []
+    monkeypatch.setattr(portfolio.S, "payment_schedule", lambda flows: seen.append(flows) or make(flows))
+    portfolio.run_portfolio_reports(spark, portfolio.book(spark, sf0001), str(tmp_path))
+    assert all(str(tmp_path / "flows") in path for path in seen[0].inputFiles())
