@@ -84,3 +84,14 @@ def test_sketches_within_their_bounds(spark, sf001):
         target = math.ceil(r.p * len(values))
         ranks = [i + 1 for i, v in enumerate(values) if v == r.value]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(values)
+
+
+def above_shuffles(df, capsys) -> str:
+    """The part of the plan that runs after the last shuffle."""
+    df.explain()
+    return capsys.readouterr().out.split("Exchange")[0]
+
+
+def test_projected_months_are_not_shuffled(spark, sf0001, capsys):
+    s = SC.scenarios(spark, sf0001)
+    assert above_shuffles(S.ladder_comparison(s.projection), capsys).count("Generate") == 1
