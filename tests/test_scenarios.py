@@ -95,3 +95,9 @@ def above_shuffles(df, capsys) -> str:
 def test_projected_months_are_not_shuffled(spark, sf0001, capsys):
     s = SC.scenarios(spark, sf0001)
     assert above_shuffles(S.ladder_comparison(s.projection), capsys).count("Generate") == 1
+
+
+def test_grid_months_are_not_shuffled(spark, sf0001, capsys):
+    s = SC.scenarios(spark, sf0001)
+    grid = S.grid_projection(s.pairs, s.offers, s.auction_flows, s.book.frame)
+    assert above_shuffles(grid, capsys).count("Generate") == 2  # months and amounts
