@@ -2,10 +2,10 @@
 
 Both are iterative per (portfolio, auction) pair, which Spark's built-in
 operators cannot express, so they run as grouped ``applyInPandas``.  Spark
-first builds, with joins, one row per pair, offer and month of the pair's
-projection holding the baseline value and the value of one bond of the
-offer; a group is therefore one pair's offers times its months, bounded by
-the auction's offer list and the payment calendar.  Different pairs run in
+first builds, with joins, one row per pair and offer holding the baseline and
+the value of one bond of the offer in each month of the pair's projection; a
+group is therefore one pair's offers times its months, bounded by the
+auction's offer list and the payment calendar.  Different pairs run in
 parallel on different tasks.
 """
 
@@ -18,32 +18,22 @@ from pyspark.sql import functions as F
 
 from cashladder.config import PURCHASE_MAX, PURCHASE_STEP
 from cashladder.operators.joins import spread_for_python
-from cashladder.operators.scenarios import pair_offer_months
+from cashladder.operators.scenarios import pair_offers
 
 def _search_rows(pairs: DataFrame, offers: DataFrame, auction_flows: DataFrame, frame: DataFrame) -> DataFrame:
-    """Long rows per pair (with a ladder), offer and month of the pair's zero-amount
-    projection without its final padding month: baseline and one-bond values."""
-    rows = pair_offer_months(pairs, offers, auction_flows, frame, pad_months=0)
+    """Rows per pair (with a ladder) and offer: baseline and one-bond values over the months of
+    the pair's zero-amount projection without its final padding month."""
+    rows = pair_offers(pairs, offers, auction_flows, frame, pad_months=0)
     return rows.filter(F.col("target").isNotNull()).select(
-        "portfolio_id", "auction_id", "isin", "offer_pos", "has_flows", "target", "month_end",
-        F.col("base").cast("double").alias("base"), F.col("unit").cast("double").alias("unit"),
+        "portfolio_id", "auction_id", "isin", "offer_pos", "has_flows", "target",
+        F.col("base").cast("array<double>").alias("base"), F.col("unit").cast("array<double>").alias("unit"),
     )
 
 
-def _pivot(pdf: pd.DataFrame):
+def _by_position(pdf: pd.DataFrame):
     """Per pair: offers in order, the baseline by month and each offer's one-bond values."""
-    months, m_idx = np.unique(pdf["month_end"].to_numpy(), return_inverse=True)
-    positions, p_idx = np.unique(pdf["offer_pos"].to_numpy(), return_inverse=True)
-    units = np.zeros((len(positions), len(months)))
-    units[p_idx, m_idx] = pdf["unit"].to_numpy(dtype=float)
-    base = np.zeros(len(months))
-    base[m_idx] = pdf["base"].to_numpy(dtype=float)
-    offers = (
-        pdf.drop_duplicates("offer_pos")
-        .sort_values("offer_pos")[["portfolio_id", "auction_id", "isin", "offer_pos", "has_flows"]]
-        .reset_index(drop=True)
-    )
-    return offers, base, list(units), float(pdf["target"].iloc[0])
+    offers = pdf.sort_values("offer_pos").reset_index(drop=True)
+    return offers, np.array(offers["base"].iloc[0]), np.stack(offers["unit"].to_list()), float(offers["target"].iloc[0])
 
 
 GREEDY_SCHEMA = "portfolio_id long, auction_id long, isin string, amount long, shortfall double"
@@ -61,7 +51,7 @@ def _shortfall(totals: np.ndarray, income: int, months: int) -> int:
 
 def greedy_amounts(pdf: pd.DataFrame, budget: int, step: int = PURCHASE_STEP, cap: int = PURCHASE_MAX) -> pd.DataFrame:
     """Greedy search for one pair: add ``step`` bonds of the offer that lowers the shortfall most."""
-    offers, base, units, target = _pivot(pdf)
+    offers, base, units, target = _by_position(pdf)
     eligible = list(offers["has_flows"])
     amounts = [0] * len(offers)
     totals, units = _exact(base), [_exact(unit) for unit in units]
@@ -119,9 +109,8 @@ SMOOTHING_SCHEMA = (
 
 def smoothing_amounts(pdf: pd.DataFrame, budget: float, step: int = PURCHASE_STEP, cap: int = PURCHASE_MAX) -> pd.DataFrame:
     """Budgeted search for one pair: add ``step`` bonds of the offer that most reduces the spread."""
-    offers, base, units, _ = _pivot(pdf)
-    cost_by_pos = pdf.drop_duplicates("offer_pos").set_index("offer_pos")["unit_cost"]
-    costs = [None if pd.isna(cost_by_pos[p]) else float(cost_by_pos[p]) for p in offers["offer_pos"]]
+    offers, base, units, _ = _by_position(pdf)
+    costs = [None if pd.isna(cost) else float(cost) for cost in offers["unit_cost"]]
     eligible = [bool(h) and c is not None and c > 0 for h, c in zip(offers["has_flows"], costs)]
     amounts = [0] * len(offers)
     totals = base.copy()
@@ -130,10 +119,10 @@ def smoothing_amounts(pdf: pd.DataFrame, budget: float, step: int = PURCHASE_STE
     spent = 0.0
     while True:
         best, best_gain = None, 0.0
-        for i, unit in enumerate(units):
+        gains = current - np.std(totals + step * units, axis=1)
+        for i, gain in enumerate(gains.tolist()):
             if not eligible[i] or amounts[i] + step > cap or spent + step * costs[i] > budget:
                 continue
-            gain = current - float(np.std(totals + step * unit))
             if gain > best_gain:
                 best, best_gain = i, gain
         if best is None:

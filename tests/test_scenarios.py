@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cashladder.operators import analytics as AN
+from cashladder.operators import optimize as O
 from cashladder.operators import scenarios as S
 from cashladder.operators import statement as ST
 from cashladder.operators.optimize import greedy_gap_fill
@@ -101,3 +102,9 @@ def test_grid_months_are_not_shuffled(spark, sf0001, capsys):
     s = SC.scenarios(spark, sf0001)
     grid = S.grid_projection(s.pairs, s.offers, s.auction_flows, s.book.frame)
     assert above_shuffles(grid, capsys).count("Generate") == 2  # months and amounts
+
+
+def test_searches_read_one_row_per_offer(spark, sf0001):
+    s = SC.scenarios(spark, sf0001)
+    rows = O._search_rows(s.pairs, s.offers, s.auction_flows, s.book.frame).select("portfolio_id", "auction_id", "isin").collect()
+    assert rows and len(rows) == len(set(rows))
