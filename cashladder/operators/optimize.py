@@ -41,12 +41,12 @@ GREEDY_SCHEMA = "portfolio_id long, auction_id long, isin string, amount long, s
 
 def _exact(amounts: np.ndarray) -> np.ndarray:
     """Hryvnia amounts as whole millionths, without an upper limit."""
-    return np.array([round(x * 1_000_000) for x in amounts.tolist()], dtype=object)
+    return np.array([round(x * 1_000_000) for x in amounts.ravel().tolist()], dtype=object).reshape(amounts.shape)
 
 
-def _shortfall(totals: np.ndarray, income: int, months: int) -> int:
-    """How far the months fall below the mean ``income / months``, times ``months`` so that it stays whole."""
-    return sum(max(0, income - months * x) for x in totals)
+def _shortfall(totals: np.ndarray, income: int, months: int):
+    """How far the months fall below the mean ``income / months``, times ``months`` so that it stays whole; per row of ``totals``."""
+    return np.maximum(income - months * totals, 0).sum(axis=-1)
 
 
 def greedy_amounts(pdf: pd.DataFrame, budget: int, step: int = PURCHASE_STEP, cap: int = PURCHASE_MAX) -> pd.DataFrame:
@@ -54,24 +54,27 @@ def greedy_amounts(pdf: pd.DataFrame, budget: int, step: int = PURCHASE_STEP, ca
     offers, base, units, target = _by_position(pdf)
     eligible = list(offers["has_flows"])
     amounts = [0] * len(offers)
-    totals, units = _exact(base), [_exact(unit) for unit in units]
+    totals, units = _exact(base), _exact(units)
     income = sum(totals)
     months = round(income / 1_000_000 / target) if target else 1
-    current = _shortfall(totals, income, months)
+    largest = max(abs(totals)) + (budget + step) * abs(units).max()
+    if len(totals) * (abs(income) + months * largest) < 2**62:  # machine integers hold every sum
+        totals, units = totals.astype("int64"), units.astype("int64")
+    current = int(_shortfall(totals, income, months))
     spent = 0
     while spent + step <= budget:
         best, best_gain = None, 0
-        for i, unit in enumerate(units):
+        for i, left in enumerate(_shortfall(totals + step * units, income, months).tolist()):
             if not eligible[i] or amounts[i] + step > cap:
                 continue
-            gain = current - _shortfall(totals + step * unit, income, months)
+            gain = current - left
             if gain > best_gain:
                 best, best_gain = i, gain
         if best is None:
             break
         amounts[best] += step
         totals = totals + step * units[best]
-        current = _shortfall(totals, income, months)
+        current = int(_shortfall(totals, income, months))
         spent += step
     return pd.DataFrame(
         {
