@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cashladder.operators import analytics as AN
+from cashladder.operators import holdings as H
 from cashladder.operators import optimize as O
 from cashladder.operators import scenarios as S
 from cashladder.operators import statement as ST
@@ -108,3 +109,20 @@ def test_searches_read_one_row_per_offer(spark, sf0001):
     s = SC.scenarios(spark, sf0001)
     rows = O._search_rows(s.pairs, s.offers, s.auction_flows, s.book.frame).select("portfolio_id", "auction_id", "isin").collect()
     assert rows and len(rows) == len(set(rows))
+
+
+def test_tasks_grow_with_the_lots(spark, sf0001, monkeypatch):
+    lots = InputTables(spark, sf0001).holding_lots
+    monkeypatch.setattr(H, "TASK_LOTS", 200)
+    tasks = -(-lots.count() // 200)
+    assert tasks > 8
+    assert H.distinct_lots(lots).rdd.getNumPartitions() == tasks
+
+
+def test_positions_and_sketches_are_made_in_enough_tasks(spark, sf0001, monkeypatch, capsys):
+    monkeypatch.setattr(H, "TASK_LOTS", 200)
+    tables = InputTables(spark, sf0001)
+    tasks = H.lot_tasks(tables.holding_lots)
+    for result in (Book.from_holding_lots(Market(tables)).positions,):
+        result.explain()
+        assert f", {tasks})" in capsys.readouterr().out.split("lot_id")[0]
