@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cashladder.functions import ratio
 from cashladder.operators.cashflows import AMOUNT
+from cashladder.operators.holdings import lot_tasks
 
 PROFITABILITY_PERCENTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -95,9 +96,14 @@ def portfolio_maturity_profile(lots: DataFrame, flows: DataFrame, redemptions: D
 
 
 def approx_holders_per_bond(holding_lots: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct portfolios per ISIN as typed (HyperLogLog++, ``rsd`` relative error)."""
+    """Approximate distinct portfolios per ISIN as typed (HyperLogLog++, ``rsd`` relative error).
+
+    A sketch takes 13 KB, so each task first gets the lots of few ISINs.  The
+    lots of one ISIN are dealt to up to eight tasks, as some are held by many.
+    """
     return (
-        holding_lots.filter(F.col("isin").isNotNull())
+        holding_lots.filter(F.col("isin").isNotNull()).select("isin", "portfolio_id")
+        .repartition(lot_tasks(holding_lots), "isin", F.pmod("portfolio_id", F.lit(8)))
         .groupBy("isin")
         .agg(F.approx_count_distinct("portfolio_id", rsd).alias("holders"))
     )

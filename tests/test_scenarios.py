@@ -123,6 +123,6 @@ def test_positions_and_sketches_are_made_in_enough_tasks(spark, sf0001, monkeypa
     monkeypatch.setattr(H, "TASK_LOTS", 200)
     tables = InputTables(spark, sf0001)
     tasks = H.lot_tasks(tables.holding_lots)
-    for result in (Book.from_holding_lots(Market(tables)).positions,):
+    for result in (Book.from_holding_lots(Market(tables)).positions, AN.approx_holders_per_bond(tables.holding_lots)):
         result.explain()
         assert f", {tasks})" in capsys.readouterr().out.split("lot_id")[0]
