@@ -60,7 +60,7 @@ def portfolio_currency_exposure(lots: DataFrame, summary: DataFrame) -> DataFram
 def market_monthly_receipts(lots: DataFrame, months: DataFrame) -> DataFrame:
     """What all portfolios together receive per month and currency, with contributor counts."""
     m = months.select("isin", "month_end", "currency", "unit_value")
-    joined = DataFrame.join(lots, m, ["isin"], "inner")
+    joined = DataFrame.join(lots, F.broadcast(m), ["isin"], "inner")
     # Lots are distinct and pay once a month here, so counting rows counts lots.
     of_portfolio = joined.groupBy("month_end", "currency", "portfolio_id").agg(
         F.sum((F.col("quantity") * F.col("unit_value")).cast(AMOUNT)).cast(AMOUNT).alias("received"),
