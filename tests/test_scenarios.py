@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -111,16 +112,25 @@ def test_searches_read_one_row_per_offer(spark, sf0001):
     assert rows and len(rows) == len(set(rows))
 
 
-def test_tasks_grow_with_the_lots(spark, sf0001, monkeypatch):
+@pytest.fixture
+def small_scans(spark):
+    """Tables are read in many small parts, as large tables are."""
+    sizes = {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "0"}
+    for name, size in sizes.items():
+        spark.conf.set(name, size)
+    yield
+    for name in sizes:
+        spark.conf.unset(name)
+
+
+def test_tasks_grow_with_the_lots(spark, sf0001, small_scans):
     lots = InputTables(spark, sf0001).holding_lots
-    monkeypatch.setattr(H, "TASK_LOTS", 200)
-    tasks = -(-lots.count() // 200)
-    assert tasks > 8
-    assert H.distinct_lots(lots).rdd.getNumPartitions() == tasks
+    parts = lots.rdd.getNumPartitions()
+    assert parts > 1
+    assert H.distinct_lots(lots).rdd.getNumPartitions() == parts * H.TASKS_PER_SCAN
 
 
-def test_positions_and_sketches_are_made_in_enough_tasks(spark, sf0001, monkeypatch, capsys):
-    monkeypatch.setattr(H, "TASK_LOTS", 200)
+def test_positions_and_sketches_are_made_in_enough_tasks(spark, sf0001, small_scans, capsys):
     tables = InputTables(spark, sf0001)
     tasks = H.lot_tasks(tables.holding_lots)
     for result in (Book.from_holding_lots(Market(tables)).positions, AN.approx_holders_per_bond(tables.holding_lots)):
