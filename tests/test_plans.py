@@ -73,3 +73,22 @@ def test_offer_flags_look_up_considered_bonds_only(spark, sf0001):
     some = operators.recommend_bonds(s.book.frame, market.peaks, market.as_of, considered)
     wanted = everything.join(considered.select("portfolio_id", "isin").distinct(), ["portfolio_id", "isin"], "left_semi").select(some.columns)
     assert sorted(some.collect()) == sorted(wanted.collect()) != []
+
+
+def simple_plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_pairs_come_bond_by_bond_in_more_tasks_for_more_bonds(spark, monkeypatch):
+    monkeypatch.setattr(operators, "PORTFOLIO_GROUPS", 1)
+    monkeypatch.setattr(operators, "BONDS_PER_TASK", 2)
+    months = spark.createDataFrame([(p, m) for p in range(5) for m in "ab"], "portfolio_id long, month_end string")
+    bonds = spark.createDataFrame([(f"{m}{k}", m) for m in "ab" for k in range(3)], "isin string, month_end string")
+    pairs = operators.pairs_by_bond(months, bonds)
+    assert pairs.rdd.getNumPartitions() == 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = [(r.isin, r.portfolio_id) for r in pairs.collect()]
+    assert sorted(found) == [(f"{m}{k}", p) for m in "ab" for k in range(3) for p in range(5)]
+    assert all(len({isin for isin, _ in found[i : i + 5]}) == 1 for i in range(0, 30, 5))
