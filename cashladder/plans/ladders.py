@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashladder.config import DEFAULT_AS_OF
 from cashladder.operators import ladder as L
+from cashladder.operators.holdings import INCOME_COLUMNS
 from cashladder.plans.context import Book, Market, as_date
 from cashladder.sources.tables import InputTables
 
 
 def book(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Book:
-    return Book.from_holding_lots(Market(InputTables(spark, data_dir), as_date(as_of)))
+    return Book.by_portfolio(Market(InputTables(spark, data_dir), as_date(as_of)), INCOME_COLUMNS)
 
 
 def monthly_payments(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -92,3 +92,10 @@ def test_pairs_come_bond_by_bond_in_more_tasks_for_more_bonds(spark, monkeypatch
     found = [(r.isin, r.portfolio_id) for r in pairs.collect()]
     assert sorted(found) == [(f"{m}{k}", p) for m in "ab" for k in range(3) for p in range(5)]
     assert all(len({isin for isin, _ in found[i : i + 5]}) == 1 for i in range(0, 30, 5))
+
+
+@pytest.mark.parametrize("name", ["monthly_ladder"])
+def test_income_takes_one_shuffle_of_lots(spark, sf0001, name):
+    plan = simple_plan(getattr(ladders, name)(spark, sf0001))
+    by_portfolio = re.findall(r"hashpartitioning\((?:portfolio_id|lot_id)[^)]*\)", plan)
+    assert len(by_portfolio) == 1
