@@ -94,7 +94,7 @@ def test_pairs_come_bond_by_bond_in_more_tasks_for_more_bonds(spark, monkeypatch
     assert all(len({isin for isin, _ in found[i : i + 5]}) == 1 for i in range(0, 30, 5))
 
 
-@pytest.mark.parametrize("name", ["monthly_ladder", "ladder_stats"])
+@pytest.mark.parametrize("name", ["monthly_ladder", "ladder_stats", "annual_receipts"])
 def test_income_takes_one_shuffle_of_lots(spark, sf0001, name):
     plan = simple_plan(getattr(ladders, name)(spark, sf0001))
     by_portfolio = re.findall(r"hashpartitioning\((?:portfolio_id|lot_id)[^)]*\)", plan)
