@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashladder.config import DEFAULT_AS_OF
 from cashladder.operators import returns, valuation
+from cashladder.operators.holdings import INCOME_COLUMNS
 from cashladder.plans.context import Book, Market, as_date
 from cashladder.plans.output import write_partition
 from cashladder.session import work_dir
@@ -58,4 +59,4 @@ def portfolio_reinvestment_plan(spark: SparkSession, data_dir: str, as_of: dt.da
     m = _market(spark, data_dir, as_of)
     days = valuation.month_ends(m.as_of, months)
     buys = valuation.best_buys(m.domestic, _yields(m), m.as_of, days)
-    return valuation.portfolio_reinvestment_plan(Book.from_holding_lots(m).monthly, buys, days)
+    return valuation.portfolio_reinvestment_plan(Book.by_portfolio(m, INCOME_COLUMNS).monthly, buys, days)
