@@ -99,7 +99,9 @@ def portfolio_reconciliation(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
 
 def missing_fx_positions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Active positions in currencies without a supported rate."""
-    return S.missing_fx_positions(book(spark, data_dir, as_of).positions)
+    m = Market(InputTables(spark, data_dir), as_date(as_of))
+    unrated = m.summary.filter(F.col("exchange_rate").isNull())
+    return S.missing_fx_positions(Book.by_portfolio(m, bonds=unrated).positions)
 
 
 def duplicate_lots(spark: SparkSession, data_dir: str) -> DataFrame:

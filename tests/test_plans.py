@@ -99,3 +99,8 @@ def test_income_takes_one_shuffle_of_lots(spark, sf0001, name):
     plan = simple_plan(getattr(ladders, name)(spark, sf0001))
     by_portfolio = re.findall(r"hashpartitioning\((?:portfolio_id|lot_id)[^)]*\)", plan)
     assert len(by_portfolio) == 1
+
+
+def test_only_lots_of_unrated_bonds_are_shuffled_to_find_their_positions(spark, sf0001):
+    plan = simple_plan(portfolio.missing_fx_positions(spark, sf0001))
+    assert "LeftSemi" in plan.split("hashpartitioning(portfolio_id")[1]
