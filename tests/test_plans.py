@@ -104,3 +104,14 @@ def test_income_takes_one_shuffle_of_lots(spark, sf0001, name):
 def test_only_lots_of_unrated_bonds_are_shuffled_to_find_their_positions(spark, sf0001):
     plan = simple_plan(portfolio.missing_fx_positions(spark, sf0001))
     assert "LeftSemi" in plan.split("hashpartitioning(portfolio_id")[1]
+
+
+@pytest.mark.parametrize("name", ["portfolio_cashflows", "payment_schedule", "portfolio_reconciliation"])
+def test_lots_stay_in_their_tasks_to_meet_payments(spark, sf0001, name):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = simple_plan(getattr(portfolio, name)(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not re.search(r"SortMergeJoin \[isin", plan)
