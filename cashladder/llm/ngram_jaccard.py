@@ -40,6 +40,8 @@ BLOCK_SETS = 2048
 BLOCK_TOKENS = 1_000_000
 #: Sets of a family that visit all its blocks first.
 PIVOTS = 24
+#: A family whose sets visit no more blocks than this on average meets as a whole.
+EASY_VISITS = 4
 
 
 @lru_cache(maxsize=None)
@@ -105,13 +107,14 @@ def _profiles(ngram: int, percent: int):
 
 
 def _tree_links(ngram: int, percent: int):
-    """Links within each task's blocks; a tree takes several small blocks at once."""
+    """Links within each task's blocks, each from a set to the first of its group; a tree takes several small blocks at once."""
 
     def link(ids: list[int], labels: list[int], sets: list[np.ndarray], blocks: list[str]) -> pa.RecordBatch:
         order = sorted(range(len(ids)), key=lambda i: (blocks[i], len(sets[i]), ids[i]))
         groups = Groups(np.array([labels[i] for i in order]))
         found = SignatureTree([sets[i] for i in order], percent).links(groups)
-        return pa.RecordBatch.from_arrays([pa.array([ids[order[k]] for k, _ in found], pa.int64()), pa.array([ids[order[k]] for _, k in found], pa.int64())], ["a", "b"])
+        linked = sorted({k for pair in found for k in pair})
+        return pa.RecordBatch.from_arrays([pa.array([ids[order[k]] for k in linked], pa.int64()), pa.array([ids[order[groups.find(k)]] for k in linked], pa.int64())], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, labels, sets, blocks, tokens = [], [], [], [], 0
@@ -193,20 +196,25 @@ def _gatherings(rows: DataFrame) -> DataFrame:
 def _meetings(large: DataFrame, keyed: DataFrame, groups: DataFrame) -> DataFrame:
     """Blocks (id, label, block) in which the sets of ``large`` families meet all those they may still have to be linked with.
 
-    A family meets as a whole or, if that takes fewer visits, separately for each key that its sets share.  Keys of the
-    same sets count once.  Each set outside the largest group of its family or key meets all others there.
+    A family meets as a whole if that takes few visits.  Else it does so only if its sets would not meet with fewer
+    visits separately for each key that they share.  Keys of the same sets count once.  Each set outside the largest
+    group of its family or key meets all others there.
     """
     placed = large.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", "family", "size", F.coalesce("component", "id").alias("label"))
     placed = stored(placed, "groups")
     whole = placed.withColumn("place", F.lit(None).cast("long"))
-    by_key = placed.join(keyed.distinct(), "id").select("id", "family", "size", "label", F.col("key").alias("place"))
-    of_family = _gatherings(whole)
-    of_key = stored(_gatherings(by_key).dropDuplicates(["family", "all", "one", "two"]), "keys")
-    cost = of_key.groupBy("family").agg(F.sum("visits").alias("by_key"))
-    cheaper = of_family.join(cost, "family", "left").where("coalesce(by_key, 0) < visits").select("family")
-    chosen = of_family.join(cheaper, "family", "left_anti").union(of_key.join(cheaper, "family", "left_semi"))
+    of_family = stored(_gatherings(whole), "gatherings")
+    costly = of_family.where(F.col("visits") > EASY_VISITS * F.col("all"))
+    rows, chosen = whole, of_family
+    if not costly.isEmpty():
+        by_key = placed.join(costly.select("family"), "family", "left_semi").join(keyed.distinct(), "id").select("id", "family", "size", "label", F.col("key").alias("place"))
+        of_key = stored(_gatherings(by_key).dropDuplicates(["family", "all", "one", "two"]), "keys")
+        cost = of_key.groupBy("family").agg(F.sum("visits").alias("by_key"))
+        cheaper = costly.join(cost, "family", "left").where("coalesce(by_key, 0) < visits").select("family")
+        rows = whole.union(by_key.select(whole.columns))
+        chosen = of_family.join(cheaper, "family", "left_anti").union(of_key.join(cheaper, "family", "left_semi"))
     chosen = chosen.select(F.col("family").alias("f"), F.col("place").alias("p"), "bulk", "blocks", "teams")
-    met = whole.union(by_key.select(whole.columns)).join(chosen, F.col("family").eqNullSafe(F.col("f")) & F.col("place").eqNullSafe(F.col("p")))
+    met = rows.join(chosen, F.col("family").eqNullSafe(F.col("f")) & F.col("place").eqNullSafe(F.col("p")))
 
     home, team = F.pmod(F.xxhash64("id"), "blocks"), F.pmod(F.xxhash64("id", F.lit(2)), "teams")
     outside = met.where("label <> bulk").withColumn("team", team).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

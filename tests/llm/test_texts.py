@@ -147,6 +147,34 @@ def test_large_families_without_bulk_meet_by_key(spark, monkeypatch):
     assert len(rows) < 3 * n
 
 
+def test_large_families_with_bulk_meet_as_a_whole(spark, monkeypatch):
+    """Where few sets are outside the largest group, keys aren't looked up: there may be hundreds for each set."""
+    from cashladder.llm import ngram_jaccard
+
+    monkeypatch.setattr(ngram_jaccard, "BLOCK_SETS", 64)
+    large = spark.range(200).selectExpr("id", "0L as family", "10L as size")
+    groups = spark.range(190).selectExpr("id as node", "0L as component")
+    keyed = spark.range(200).selectExpr("id", "raise_error('looked up') as key")
+    blocks = {}
+    for r in ngram_jaccard._meetings(large, keyed.withColumn("key", keyed.key.cast("long")), groups).collect():
+        blocks.setdefault(r.block, set()).add(r.id)
+    met = {(a, b) for ids in blocks.values() for a in ids for b in ids if a < b}
+    assert {(a, b) for b in range(190, 200) for a in range(b)} <= met
+
+
+def test_components_of_few_edges_take_one_task_a_step(spark, monkeypatch):
+    """Steps over a small graph don't start a task for each of the session's partitions; results are those of many tasks."""
+    from cashladder.llm import graph
+
+    edges = spark.range(300).selectExpr("id as a", "id + if(id % 50 = 49, 0, 1) as b")
+    expected = {i: i // 50 * 50 for i in range(300)}
+    few = graph.connected_components(edges)
+    assert len(few.inputFiles()) == 1
+    assert {r.node: r.component for r in few.collect()} == expected
+    monkeypatch.setattr(graph, "TASK_EDGES", 100)
+    assert {r.node: r.component for r in graph.connected_components(edges).collect()} == expected
+
+
 def test_byte_bpe_matches_the_tokenizer_and_decodes(docs, empty, texts):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
