@@ -14,7 +14,11 @@ LEAST_UPDATES = 300
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """In place, as the steps are many and their arrays small."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 def lanes(lengths: np.ndarray, n: int) -> list[list[int]]:
@@ -37,9 +41,25 @@ class ClassModel:
         draw = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
         #: Input weights by class (the last row stands before a text), recurrent and output weights.
         self.weights = {"x": draw(classes + 1, 3 * hidden), "u": draw(hidden, 3 * hidden), "v": draw(hidden, classes), "b": np.zeros(classes, np.float32)}
+        self.rooms: dict[str, np.ndarray] = {}
+
+    def _room(self, name: str, *shape: int) -> np.ndarray:
+        """An array that is used again for each window: new memory for large ones takes longer than what is done in them."""
+        if name not in self.rooms or self.rooms[name].shape != shape:
+            self.rooms[name] = np.empty(shape, np.float32)
+        return self.rooms[name]
+
+    def _sums_by_class(self, classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Sum of the ``rows`` of each class, and of those before a text."""
+        sums = np.zeros((self.classes + 1, rows.shape[1]), np.float32)
+        order = np.argsort(classes, kind="stable")
+        ordered = np.take(rows, order, axis=0, out=self._room("ordered", *rows.shape), mode="clip")
+        found, starts = np.unique(classes[order], return_index=True)
+        sums[found] = np.add.reduceat(ordered, starts, axis=0)
+        return sums
 
     def _step(self, seen: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-        n, x, u = self.hidden, self.weights["x"][seen], h @ self.weights["u"]
+        n, x, u = self.hidden, self.weights["x"].take(seen, axis=0), h @ self.weights["u"]
         gates = _sigmoid(x[:, : 2 * n] + u[:, : 2 * n])
         z, r = gates[:, :n], gates[:, n:]
         new = np.tanh(x[:, 2 * n :] + r * u[:, 2 * n :])
@@ -77,7 +97,9 @@ class ClassModel:
                     h = np.where(first[:, None], np.float32(0), h)
                 h = self._step(seen[t, :k], h)[0]
                 states.append(h)
-            out = np.concatenate(states) @ self.weights["v"] + self.weights["b"]
+            states = np.concatenate(states)
+            out = np.matmul(states, self.weights["v"], out=self._room("out", WINDOW * target.shape[1], self.classes)[: len(states)])
+            out += self.weights["b"]
             goal = np.minimum(target[at : at + WINDOW, :k], self.classes - 1).ravel()
             own = out[np.arange(len(out)), goal]
             np.exp(out, out=out)
@@ -87,6 +109,7 @@ class ClassModel:
             ends = np.cumsum([len(texts[i]) for i in lane])
             for i, end in zip(lane, ends.tolist(), strict=True):
                 result[i] = scores[end - len(texts[i]) : end, k].sum(dtype=np.float64)
+        self.rooms.clear()
         return result
 
     def fit(self, texts: list[np.ndarray], epochs: int = 3, n: int = 128, rate: float = 0.01) -> None:
@@ -120,6 +143,7 @@ class ClassModel:
                     m += 0.1 * (g - m)
                     v += 0.01 * (g * g - v)
                     self.weights[k] -= (speed * m / (1 - 0.9**updates) / (np.sqrt(v / (1 - 0.99**updates)) + 1e-6)).astype(np.float32)
+        self.rooms.clear()  # a model is sent to tasks without them
 
     def _gradient(self, target: np.ndarray, seen: np.ndarray, h: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         trail = []
@@ -127,26 +151,36 @@ class ClassModel:
             before = np.where((row == self.classes)[:, None], np.float32(0), h)
             h, *gates = self._step(row, before)
             trail.append((before, *gates, h))
-        states = np.concatenate([t[-1] for t in trail])
-        error = states @ self.weights["v"] + self.weights["b"]
-        error = np.exp(error - error.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
+        n, size = self.hidden, seen.size
+        states = np.concatenate([t[-1] for t in trail], out=self._room("states", size, n))
+        error = np.matmul(states, self.weights["v"], out=self._room("error", size, self.classes))
+        error += self.weights["b"]
+        error -= error.max(axis=1, keepdims=True)
+        np.exp(error, out=error)
         goal = target.ravel()
         real = goal < self.classes
-        error[np.flatnonzero(real), goal[real]] -= 1
-        error *= real[:, None] / np.float32(max(1, real.sum()))
-        back = (error @ self.weights["v"].T).reshape(len(target), -1, self.hidden)
-        into, du, down = [], np.zeros_like(self.weights["u"]), np.float32(0)
+        share = real / np.float32(max(1, real.sum()))
+        error *= (share / error.sum(axis=1)).astype(np.float32)[:, None]
+        error[np.flatnonzero(real), goal[real]] -= share.max()
+        back = np.matmul(error, self.weights["v"].T, out=self._room("back", size, n)).reshape(*seen.shape, n)
+        into, inner = self._room("into", *seen.shape, 3 * n), self._room("inner", *seen.shape, 3 * n)
+        u, down, du = np.ascontiguousarray(self.weights["u"].T), np.float32(0), np.zeros_like(self.weights["u"])
+        going_on = (seen != self.classes).astype(np.float32)[:, :, None]
         for t in range(len(target) - 1, -1, -1):
             before, z, r, new, recurrent, _ = trail[t]
-            d = back[t] + down
-            dn = d * (1 - z) * (1 - new * new)
-            dz = d * (before - new) * z * (1 - z)
-            dr = dn * recurrent * r * (1 - r)
-            inner = np.concatenate([dz, dr, dn * r], axis=1)
-            into.append(np.concatenate([dz, dr, dn], axis=1))
-            du += before.T @ inner
-            down = np.where((seen[t] == self.classes)[:, None], np.float32(0), d * z + inner @ self.weights["u"].T)
-        one = np.zeros((seen.size, self.classes + 1), dtype=np.float32)
-        one[np.arange(seen.size), seen[::-1].ravel()] = 1
-        return {"x": one.T @ np.concatenate(into), "u": du, "v": states.T @ error, "b": error.sum(axis=0)}, h
+            d = back[t]
+            d += down
+            kept = d * z
+            d -= kept
+            dn = d * (1 - new * new)
+            np.multiply(d * (before - new), z, out=inner[t, :, :n])
+            dr = dn * r
+            inner[t, :, 2 * n :] = dr
+            np.multiply(dr * recurrent, 1 - r, out=inner[t, :, n : 2 * n])
+            into[t] = inner[t]
+            into[t, :, 2 * n :] = dn
+            du += before.T @ inner[t]
+            down = inner[t] @ u
+            down += kept
+            down *= going_on[t]
+        return {"x": self._sums_by_class(seen.ravel(), into.reshape(size, -1)), "u": du, "v": states.T @ error, "b": error.sum(axis=0)}, h

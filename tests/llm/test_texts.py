@@ -301,6 +301,43 @@ def test_language_model_learns_from_all_documents(spark):
     assert model.log_likelihood(held).sum() > 0.5 * before
 
 
+def test_language_network_gradient():
+    """The gradient is the slope of the loss, and later windows use the large arrays of earlier ones again."""
+    import tracemalloc
+
+    from cashladder.llm.recurrent import ClassModel
+
+    rng = np.random.default_rng(2)
+    model = ClassModel(128)
+    target, seen, _ = model._laid_out([rng.integers(0, 128, n) for n in rng.integers(1, 60, 400)], 128)
+    target, seen, h = target[:32], seen[:32], np.zeros((128, 32), np.float32)
+    gradient = {k: g.copy() for k, g in model._gradient(target, seen, h)[0].items()}
+
+    def loss() -> float:
+        states, total = h, 0.0
+        for goal, row in zip(target, seen, strict=True):
+            states = model._step(row, np.where((row == 128)[:, None], np.float32(0), states))[0]
+            out = (states @ model.weights["v"] + model.weights["b"]).astype(np.float64)
+            real = goal < 128
+            total -= (out[real, goal[real]] - np.log(np.exp(out[real]).sum(axis=1))).sum()
+        return total / (target < 128).sum()
+
+    for name, g in gradient.items():
+        way = np.sign(g) * np.float32(1e-3)
+        model.weights[name] += way
+        above = loss()
+        model.weights[name] -= 2 * way
+        slope = (above - loss()) / 2e-3
+        model.weights[name] += way
+        assert slope == pytest.approx(np.abs(g).sum(), rel=0.02)
+
+    tracemalloc.start()
+    model._gradient(target, seen, h)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 7e6
+
+
 def test_passages(docs, empty, texts):
     found = repeated_passages(docs)
     spans = {(r.doc_id, r.source_id): (r.start_word, r.end_word) for r in found.collect()}
